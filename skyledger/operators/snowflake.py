@@ -212,11 +212,15 @@ def snowflake_monthly_utilization(utilization: DataFrame, dim_day: DataFrame, di
     snowflake requires.  The daily fact is summed per (aircraft, month) first,
     so the month dimension joins an aggregated frame.
     """
+    # An event can run past the last activity day, beyond the calendar of the
+    # day dimension; such days keep their own month key rather than vanish.
     monthly = (
-        utilization.join(dim_day, "date")
+        utilization.join(dim_day, "date", "left")
+        .withColumn("month_id", F.coalesce(F.col("month_id"), month_id("date")))
         .groupBy("aircraft_registration", "month_id")
         .agg(*[F.sum(c).alias(c) for c in SNOWFLAKE_MEASURES])
-        .join(dim_month, "month_id")
+        .join(dim_month, "month_id", "left")
+        .withColumn("year", F.coalesce(F.col("year"), F.substring("month_id", 1, 4).cast("int")))
     )
     y, mo = F.col("year"), F.substring("month_id", 6, 2).cast("int")
     dis = days_in_month(y, mo) - (F.col("scheduled_out_of_service") + F.col("unscheduled_out_of_service"))

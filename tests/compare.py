@@ -44,7 +44,8 @@ def rows_of_spark(df) -> list[tuple]:
 
 
 def rows_of_duck(con, sql: str, columns: list[str]) -> list[tuple]:
-    res = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})").fetchall()
+    quoted = ", ".join(f'"{c}"' for c in columns)
+    res = con.execute(f"SELECT {quoted} FROM ({sql})").fetchall()
     return [tuple(_norm(v) for v in r) for r in res]
 
 
