@@ -78,7 +78,7 @@ def dim_time(days: DataFrame) -> DataFrame:
     )
 
 
-def fact_flight(flights: DataFrame) -> DataFrame:
+def fact_flight(flights: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per flight record, with durations in whole seconds.
 
     ``flight_seconds`` is actual arrival minus actual departure and
@@ -87,6 +87,7 @@ def fact_flight(flights: DataFrame) -> DataFrame:
     (a delay code and strictly between 15 minutes and 6 hours); ``departed``
     tells whether the flight has an actual departure.  The day is the
     scheduled departure date and the airport the departure airport.
+    ``keep`` names source columns to carry along (such as ``loaded_at``).
     """
     delay = seconds_between("scheduled_departure", "actual_departure")
     return flights.select(
@@ -102,6 +103,7 @@ def fact_flight(flights: DataFrame) -> DataFrame:
             F.lit(False),
         ).alias("delayed"),
         F.col("actual_departure").isNotNull().alias("departed"),
+        *keep,
     )
 
 

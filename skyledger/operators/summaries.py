@@ -7,10 +7,10 @@ joins the small aggregated result to the aircraft dimension afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions import days_in_month, key_day, key_month, key_year, ratio
+from skyledger.functions import days_in_month, differs, key_day, key_month, key_year, ratio
 from skyledger.operators.star import DELAY_MAX_SECONDS, DELAY_MIN_SECONDS
 
 DAILY_COLUMNS = [
@@ -45,15 +45,20 @@ MONTHLY_COLUMNS = [
 ]
 
 
-def daily_flight_measures() -> list:
-    """Aggregates of the daily summary over fact_flight rows (SQL delay rule)."""
+def daily_flight_measures(only: Column | None = None) -> list:
+    """Aggregates of the daily summary over fact_flight rows (SQL delay rule).
+
+    ``only`` restricts every measure to the rows meeting it, so several
+    versions of the summary can come out of one aggregation.
+    """
+    keep = F.lit(True) if only is None else only
     in_band = F.col("delay_seconds").between(DELAY_MIN_SECONDS, DELAY_MAX_SECONDS)
     return [
-        (F.sum("flight_seconds") / 3600).alias("flight_hours"),
-        F.count_if(~F.col("cancelled")).alias("total_operations"),
-        F.count_if(F.col("cancelled")).alias("cn"),
-        F.count_if(in_band).alias("dy"),
-        (F.sum(F.when(in_band, F.col("delay_seconds")).otherwise(F.lit(0))) / 60).alias("tdd"),
+        (F.sum(F.when(keep, F.col("flight_seconds"))) / 3600).alias("flight_hours"),
+        F.count_if(keep & ~F.col("cancelled")).alias("total_operations"),
+        F.count_if(keep & F.col("cancelled")).alias("cn"),
+        F.count_if(keep & in_band).alias("dy"),
+        (F.sum(F.when(keep, F.when(in_band, F.col("delay_seconds")).otherwise(F.lit(0)))) / 60).alias("tdd"),
     ]
 
 
@@ -239,3 +244,45 @@ def marep_by_person(fact_logbook: DataFrame, daily: DataFrame) -> DataFrame:
         "mrrh",
         "mrrc",
     )
+
+
+def _same(a: Column, b: Column, approximate: bool) -> Column:
+    both_null = a.isNull() & b.isNull()
+    if approximate:
+        return both_null | (a.isNotNull() & b.isNotNull() & ~differs(a, b))
+    return a.eqNullSafe(b)
+
+
+def stale_daily_rows(fact_flight: DataFrame, dim_aircraft: DataFrame, stored_before: Column) -> DataFrame:
+    """Rows of a stored daily summary that a rebuild would change, both ways.
+
+    The stored summary is the one built from the fact rows meeting
+    ``stored_before`` (rows loaded before a cutoff); the rebuild uses every
+    row.  Both versions come from a single aggregation with conditional
+    measures, so the facts are read and shuffled once.  Side 'stale' lists
+    stored rows with no identical rebuilt row, side 'missing' rebuilt rows
+    with no identical stored row; doubles are equal within 1e-9 relative.
+    """
+    old = [m.alias("old_" + n) for m, n in zip(daily_flight_measures(stored_before), DAILY_COLUMNS[5:])]
+    both = fact_flight.groupBy("aircraft_registration", "time_id").agg(
+        *daily_flight_measures(), *old, F.count_if(stored_before).alias("_old_rows")
+    )
+    both = both.join(dim_aircraft.select("aircraft_registration", "model"), "aircraft_registration")
+    measures = DAILY_COLUMNS[5:]
+    approximate = {"flight_hours", "tdd"}
+    same = F.lit(True)
+    for m in measures:
+        same = same & _same(F.col(m), F.col("old_" + m), m in approximate)
+    old_exists = F.col("_old_rows") > 0
+    keys = [
+        "aircraft_registration",
+        "model",
+        key_year("time_id").alias("year"),
+        key_month("time_id").alias("month"),
+        key_day("time_id").alias("day"),
+    ]
+    stale = both.where(old_exists & ~same).select(
+        F.lit("stale").alias("side"), *keys, *[F.col("old_" + m).alias(m) for m in measures]
+    )
+    missing = both.where(~old_exists | ~same).select(F.lit("missing").alias("side"), *keys, *measures)
+    return stale.unionByName(missing)

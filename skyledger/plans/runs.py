@@ -9,7 +9,11 @@ and return what the stored tables hold.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.operators import flight_id, quality, star, summaries
+from skyledger.plans import quality_jobs
+from skyledger.plans.storage import new_run_dir
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources import scans
 from skyledger.sources.tables import Sources
@@ -123,3 +127,79 @@ def run_all_slots(spark: SparkSession, root: str) -> DataFrame:
 def run_all_work_orders(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
     return scans.all_work_orders(s.logbook_orders, s.forecasted_orders)
+
+
+# -- data quality -------------------------------------------------------------
+def run_split_flight_id(spark: SparkSession, root: str) -> DataFrame:
+    return flight_id.split_flight_id(Sources(spark, root).flights)
+
+
+def run_check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(Sources(spark, root).all())
+
+
+def run_check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_primary_key(Sources(spark, root).all())
+
+
+def run_check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_foreign_key(Sources(spark, root).all())
+
+
+def run_check_domain(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_domain(Sources(spark, root).all())
+
+
+def run_check_width(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_width(Sources(spark, root).all())
+
+
+def run_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return quality.completeness(Sources(spark, root).all())
+
+
+def run_accuracy_fleet_models(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return quality.accuracy_fleet_models(s.fleet, s.airframe_masters)
+
+
+def run_timeliness(spark: SparkSession, root: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+    return quality.timeliness(Sources(spark, root).all(), as_of)
+
+
+def run_consistency_flights(spark: SparkSession, root: str) -> DataFrame:
+    return quality.consistency_flights(Sources(spark, root).flights)
+
+
+def run_consistency_work_orders(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return quality.consistency_work_orders(wh.src.logbook_orders, wh.src.forecasted_orders, wh.dim_people)
+
+
+def run_impute_missing_passengers(spark: SparkSession, root: str) -> DataFrame:
+    return quality.impute_missing_passengers(Sources(spark, root).flights)
+
+
+def run_stale_summary_rows(spark: SparkSession, root: str, cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
+    s = Sources(spark, root)
+    ff = star.fact_flight(s.flights, keep=("loaded_at",))
+    before = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
+    return summaries.stale_daily_rows(ff, star.dim_aircraft(s.fleet), before)
+
+
+def run_flights_validated(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_dir(spark, "flights_validated")
+    return quality_jobs.load_flights_validated(spark, Sources(spark, root).flights, out)
+
+
+def run_maintenance_ops_validated(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    out = new_run_dir(spark, "maintenance_ops_validated")
+    return quality_jobs.load_maintenance_ops_validated(
+        spark, s.maintenance_events, s.operation_interruptions, s.logbook_orders, out
+    )
+
+
+def run_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_dir(spark, "quality_scorecard")
+    return quality_jobs.store_quality_scorecard(spark, Sources(spark, root), out)
