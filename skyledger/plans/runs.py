@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import flight_id, quality, star, summaries
+from skyledger.operators import cube, flight_id, quality, reconcile, star, summaries
 from skyledger.plans import quality_jobs
 from skyledger.plans.storage import new_run_dir
 from skyledger.plans.warehouse import Warehouse
@@ -203,3 +203,39 @@ def run_maintenance_ops_validated(spark: SparkSession, root: str) -> DataFrame:
 def run_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "quality_scorecard")
     return quality_jobs.store_quality_scorecard(spark, Sources(spark, root), out)
+
+
+# -- cube operations and reconciliation ----------------------------------------
+def run_rollup_by_model_month(spark: SparkSession, root: str) -> DataFrame:
+    return cube.rollup_by_model_month(_wh(spark, root).kpi_reliability)
+
+
+def run_rollup_by_manufacturer_year(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return cube.rollup_by_manufacturer_year(wh.kpi_reliability, wh.dim_aircraft)
+
+
+def run_rollup_all_levels(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return cube.rollup_all_levels(wh.kpi_reliability, wh.dim_aircraft)
+
+
+def run_densify_aircraft_months(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    # The activity range is one aggregated row: two dates, not data.
+    first, last = wh.activity_range.first()
+    return cube.densify_aircraft_months(wh.monthly_summary, wh.dim_aircraft, str(first), str(last))
+
+
+def run_change_base_to_serial(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return cube.change_base_to_serial(wh.monthly_summary, wh.src.fleet)
+
+
+def run_check_summarizability(spark: SparkSession, root: str) -> DataFrame:
+    return cube.check_summarizability(Sources(spark, root).fleet)
+
+
+def run_star_snowflake_comparison(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return reconcile.star_snowflake_comparison(wh.monthly_summary, wh.snowflake_monthly_utilization)
