@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import cube, flight_id, quality, reconcile, star, summaries
-from skyledger.plans import quality_jobs
+from skyledger.plans import loads, quality_jobs, refresh, upserts
 from skyledger.plans.storage import new_run_dir
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources import scans
-from skyledger.sources.tables import Sources
+from skyledger.sources.tables import LoadedBefore, LoadedSince, Sources
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
@@ -239,3 +239,46 @@ def run_check_summarizability(spark: SparkSession, root: str) -> DataFrame:
 def run_star_snowflake_comparison(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return reconcile.star_snowflake_comparison(wh.monthly_summary, wh.snowflake_monthly_utilization)
+
+
+# -- stored loads and refreshes -------------------------------------------------------
+def run_star_schema_load(spark: SparkSession, root: str) -> DataFrame:
+    return loads.load_star_schema(_wh(spark, root), new_run_dir(spark, "star_schema_load"))
+
+
+def run_snowflake_schema_load(spark: SparkSession, root: str) -> DataFrame:
+    return loads.load_snowflake_schema(_wh(spark, root), new_run_dir(spark, "snowflake_schema_load"))
+
+
+def run_nightly_refresh_full(spark: SparkSession, root: str) -> DataFrame:
+    return loads.nightly_refresh_full(_wh(spark, root), new_run_dir(spark, "nightly_refresh_full"))
+
+
+def run_refresh_incremental(spark: SparkSession, root: str, cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Build the warehouse as of ``cutoff``, then apply every row loaded since."""
+    out = new_run_dir(spark, "refresh_incremental")
+    loads.nightly_refresh_full(Warehouse(LoadedBefore(spark, root, cutoff)), out)
+    return refresh.refresh_incremental(spark, LoadedSince(spark, root, cutoff), out, f"since-{cutoff[:10]}")
+
+
+def run_refresh_utilization_incremental(
+    spark: SparkSession, root: str, cutoff: str = "2024-07-01 00:00:00"
+) -> DataFrame:
+    """Store the daily utilization fact as of ``cutoff``, then apply later loads."""
+    path = new_run_dir(spark, "refresh_utilization_incremental") + "/fact_aircraft_utilization"
+    loads.write_utilization(Warehouse(LoadedBefore(spark, root, cutoff)).fact_aircraft_utilization, path)
+    return refresh.refresh_utilization_incremental(
+        spark, Sources(spark, root), LoadedSince(spark, root, cutoff), path, f"since-{cutoff[:10]}"
+    )
+
+
+# -- current-state merges ------------------------------------------------------------
+def run_flights_merge_by_id(spark: SparkSession, root: str) -> DataFrame:
+    target = new_run_dir(spark, "flights_merge_by_id") + "/flights_current"
+    return upserts.merge_flights_in_load_order(spark, Sources(spark, root).flights, target)
+
+
+def run_maintenance_events_merge(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    target = new_run_dir(spark, "maintenance_events_merge") + "/events_current"
+    return upserts.merge_events_in_load_order(spark, s.maintenance_events, s.operation_interruptions, target)
