@@ -408,6 +408,57 @@ def impute_missing_passengers(flights: DataFrame) -> DataFrame:
     )
 
 
+def impute_missing(
+    df: DataFrame, col: str, by: list[str], strategy: str = "mean", accuracy: int = 100000
+) -> DataFrame:
+    """Fill NULLs of ``col`` with a per-group statistic and flag the filled rows.
+
+    ``strategy`` is ``mean``, ``median`` or ``mode``.  The median is
+    ``percentile_approx`` (a bounded-memory sketch, rank error at most
+    1/``accuracy``), so no group is ever held whole in one task; the mode is a
+    two-level count (per group and value, then per group), ties to the lowest
+    value.  Adds ``{col}_filled`` and ``{col}_imputed``.
+    """
+    present = df.where(F.col(col).isNotNull())
+    if strategy == "mean":
+        stats = present.groupBy(*by).agg(F.avg(col).alias("_fill"))
+    elif strategy == "median":
+        stats = present.groupBy(*by).agg(F.percentile_approx(col, 0.5, accuracy).alias("_fill"))
+    elif strategy == "mode":
+        counts = present.groupBy(*by, col).agg(F.count("*").alias("_n"))
+        stats = _mode_by(counts, by, col)
+    else:
+        raise ValueError(f"unknown strategy {strategy!r}")
+    j = df.join(stats, by, "left")
+    filled = F.coalesce(F.col(col).cast(j.schema["_fill"].dataType), F.col("_fill"))
+    return j.withColumn(f"{col}_filled", filled).withColumn(
+        f"{col}_imputed", F.col(col).isNull() & F.col("_fill").isNotNull()
+    ).drop("_fill")
+
+
+def _mode_by(counts: DataFrame, by: list[str], col: str) -> DataFrame:
+    """Most frequent value per group (ties to the lowest) from (group, value, count) rows."""
+    from pyspark.sql import Window
+
+    rank = Window.partitionBy(*by).orderBy(F.desc("_n"), F.asc(col))
+    return (
+        counts.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") == 1).select(*by, F.col(col).alias("_fill"))
+    )
+
+
+def check_containment(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Rows of each result missing from the other, as bags (repeats count).
+
+    ``side`` is 'only_in_first' or 'only_in_second'.  Both results must have
+    the same columns; comparison is exact, so use it on keys and counts.
+    """
+    cols = first.columns
+    a, b = first.select(*cols), second.select(*cols)
+    return a.exceptAll(b).select(F.lit("only_in_first").alias("side"), *cols).unionByName(
+        b.exceptAll(a).select(F.lit("only_in_second").alias("side"), *cols)
+    )
+
+
 def validation_reason(checks: list[tuple[str, Column]]) -> Column:
     """The first failed rule's name, or NULL when a row passes every rule."""
     reason = F.lit(None).cast("string")

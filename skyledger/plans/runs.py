@@ -282,3 +282,25 @@ def run_maintenance_events_merge(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
     target = new_run_dir(spark, "maintenance_events_merge") + "/events_current"
     return upserts.merge_events_in_load_order(spark, s.maintenance_events, s.operation_interruptions, target)
+
+
+def run_impute_missing_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Estimate missing event durations with the median duration of the same kind."""
+    events = _wh(spark, root).events
+    filled = quality.impute_missing(events, "duration_seconds", ["kind"], "median")
+    return filled.select(
+        "maintenance_id",
+        "aircraft_registration",
+        "kind",
+        "start_time",
+        "loaded_at",
+        "is_interruption",
+        F.col("duration_seconds_filled").alias("duration_filled"),
+        F.col("duration_seconds_imputed").alias("imputed"),
+    )
+
+
+def run_check_containment(spark: SparkSession, root: str, cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Logbook-reporting counts stored at ``cutoff`` against a rebuild from all rows."""
+    stored = Warehouse(LoadedBefore(spark, root, cutoff)).fact_logbook_reporting
+    return quality.check_containment(stored, _wh(spark, root).fact_logbook_reporting)
