@@ -1,11 +1,12 @@
 """Warehouse loads that store tables: star schema, snowflake schema, nightly refresh.
 
-Facts are stored partitioned by year and month of their day key, so a query
-on a time range reads only its months (partition pruning), and each file is
-sorted by day (Parquet min/max statistics skip the rest).  Before writing,
-rows are range-partitioned on (day, aircraft): every task writes one
-contiguous stretch of time, so a busy month is spread over many tasks
-instead of landing whole in one.
+Facts and summaries are stored partitioned by year and month of their day
+key, so a query on a time range reads only its months (partition pruning),
+and each file is sorted by day (Parquet min/max statistics skip the rest).
+Facts are written straight from the scan with a local sort (no shuffle);
+aggregated summaries are range-partitioned on (year, month, day, aircraft)
+before writing, so every task writes one contiguous stretch of time and a
+busy month is spread over many tasks instead of landing whole in one.
 
 Each job writes its tables with overwrite semantics, so a rerun over the
 same sources replaces earlier output and returns the same counts.  Summaries
@@ -31,9 +32,16 @@ def with_time_partitions(df: DataFrame, time_id: str = "time_id") -> DataFrame:
     return df.withColumn("year", key_year(time_id)).withColumn("month", key_month(time_id))
 
 
-def write_fact(df: DataFrame, path: str, order_by: tuple[str, ...] = ("time_id", "aircraft_registration")) -> None:
-    """Store a fact partitioned by year and month, each file sorted by day."""
-    laid_out = with_time_partitions(df).repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+def write_fact(df: DataFrame, path: str) -> None:
+    """Store a fact partitioned by year and month, each file sorted by day.
+
+    A fact is a one-to-one projection of its source, so it is written without
+    a shuffle: each task sorts its rows by month and day and writes one file
+    per month it holds.  Extracts arrive in load order, which follows the
+    operational day, so a task holds few months.  (A range repartition would
+    first run a sampling pass over the whole input, reading the sources twice.)
+    """
+    laid_out = with_time_partitions(df).sortWithinPartitions("year", "month", "time_id", "aircraft_registration")
     write_table(laid_out, path, partition_by=PARTITION_COLUMNS)
 
 

@@ -125,14 +125,21 @@ def replace_partitions(
     from its staged copy.
     """
     log = CommitLog(spark, f"{table_path}_log")
-    states = log.states(batch_id)
-    if "committed" in states:
+    if "committed" in log.states(batch_id):
         return
     staged = f"{table_path}_staging/batch={batch_id}"
-    if "staged" not in states:
+    # A staged copy is readable only once its write job committed, so it is
+    # the record of the staged state; an interrupted staging write leaves
+    # nothing readable and is simply redone.
+    if not table_exists(spark, staged):
         existing = read_table(spark, table_path) if table_exists(spark, table_path) else None
         write_table(build(existing), staged)
-        log.record(batch_id, "staged")
+    swap_in(spark, staged, table_path, partition_cols)
+    log.record(batch_id, "committed")
+
+
+def swap_in(spark: SparkSession, staged: str, table_path: str, partition_cols: list[str]) -> None:
+    """Overwrite the partitions present in ``staged`` with its rows; others stay."""
     (
         read_table(spark, staged)
         .write.mode("overwrite")
@@ -140,7 +147,6 @@ def replace_partitions(
         .partitionBy(*partition_cols)
         .parquet(table_path)
     )
-    log.record(batch_id, "committed")
 
 
 def touched_partitions(df: DataFrame, partition_cols: list[str]) -> list[tuple]:

@@ -4,7 +4,7 @@ import pytest
 
 from skyledger.operators.summaries import DAILY_COLUMNS, MONTHLY_COLUMNS
 from skyledger.plans import loads, refresh
-from skyledger.plans.storage import CommitLog
+from skyledger.plans import storage
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources.tables import LoadedBefore, LoadedSince, Sources
 from tests.compare import assert_same_rows, rows_of_spark
@@ -30,19 +30,20 @@ def test_incremental_equals_full_and_repeats_harmlessly(spark, odd, scratch):
 
 def test_incremental_resumes_after_a_stop(spark, odd, scratch, monkeypatch):
     loads.nightly_refresh_full(Warehouse(LoadedBefore(spark, odd, CUTOFF)), scratch)
-    original = CommitLog.record
+    original = storage.swap_in
     stopped = []
 
-    def stop_after_staging(self, batch_id, state):
-        original(self, batch_id, state)
-        if state == "staged" and batch_id.startswith("daily-") and not stopped:
-            stopped.append(batch_id)
+    def stop_before_swap(spark_, staged, table_path, cols):
+        if "daily_summary" in table_path and not stopped:
+            stopped.append(staged)
             raise RuntimeError("stopped between staging and swap")
+        original(spark_, staged, table_path, cols)
 
-    monkeypatch.setattr(CommitLog, "record", stop_after_staging)
+    monkeypatch.setattr(storage, "swap_in", stop_before_swap)
     with pytest.raises(RuntimeError):
         refresh.refresh_incremental(spark, LoadedSince(spark, odd, CUTOFF), scratch, "b2")
-    monkeypatch.setattr(CommitLog, "record", original)
+    assert stopped
+    monkeypatch.setattr(storage, "swap_in", original)
     refresh.refresh_incremental(spark, LoadedSince(spark, odd, CUTOFF), scratch, "b2")
     full = Warehouse(Sources(spark, odd))
     _assert_frames(loads.stored_monthly(spark, scratch), full.monthly_summary.select(*MONTHLY_COLUMNS))
