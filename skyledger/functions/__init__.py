@@ -6,6 +6,7 @@ from skyledger.functions.columns import (
     day_start,
     days_in_month,
     differs,
+    interval_seconds,
     key_day,
     key_month,
     key_year,
@@ -24,6 +25,7 @@ __all__ = [
     "day_start",
     "days_in_month",
     "differs",
+    "interval_seconds",
     "key_day",
     "key_month",
     "key_year",

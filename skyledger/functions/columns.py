@@ -70,6 +70,15 @@ def plus_seconds(ts: ColumnOrName, seconds: ColumnOrName) -> Column:
     return F.timestamp_add("SECOND", _col(seconds), _col(ts))
 
 
+def interval_seconds(c: ColumnOrName) -> Column:
+    """Whole seconds of a day-time interval (36 hours -> 129600).
+
+    Casting an interval to a number yields its last unit, so it is first
+    widened to ``interval day to second``.
+    """
+    return _col(c).cast("interval day to second").cast("bigint")
+
+
 def day_start(d: ColumnOrName) -> Column:
     """Midnight at the start of a date, as ``timestamp_ntz``."""
     return _col(d).cast("timestamp_ntz")

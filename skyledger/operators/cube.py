@@ -40,23 +40,41 @@ def with_manufacturer(kpi_rows: DataFrame, dim_aircraft: DataFrame) -> DataFrame
     return kpi_rows.join(dim_aircraft.select("aircraft_registration", "manufacturer"), "aircraft_registration", "left")
 
 
+def roll_up(rows: DataFrame, by: list[str], count_distinct: str | None = "aircraft_registration") -> DataFrame:
+    """Answer a coarser question from per-aircraft monthly rows.
+
+    Sums the additive measures per group of ``by`` (NULL is a group of its
+    own) and recomputes every ratio from the sums.  ``aircraft`` counts the
+    distinct members contributing to a group.
+    """
+    extra = [] if count_distinct is None else [F.count_distinct(count_distinct).alias("aircraft")]
+    head = by + ([] if count_distinct is None else ["aircraft"])
+    return rows.groupBy(*by).agg(*extra, *_sums()).select(*head, *ROLLUP_MEASURES, *_rollup_ratios())
+
+
 def rollup_by_model_month(kpi_rows: DataFrame) -> DataFrame:
     """Reliability per (model, year, month) from per-aircraft monthly rows."""
-    return (
-        kpi_rows.groupBy("model", "year", "month")
-        .agg(F.count_distinct("aircraft_registration").alias("aircraft"), *_sums())
-        .select("model", "year", "month", "aircraft", *ROLLUP_MEASURES, *_rollup_ratios())
-    )
+    return roll_up(kpi_rows, ["model", "year", "month"])
 
 
 def rollup_by_manufacturer_year(kpi_rows: DataFrame, dim_aircraft: DataFrame) -> DataFrame:
     """Reliability per (manufacturer, year) from per-aircraft monthly rows."""
-    return (
-        with_manufacturer(kpi_rows, dim_aircraft)
-        .groupBy("manufacturer", "year")
-        .agg(F.count_distinct("aircraft_registration").alias("aircraft"), *_sums())
-        .select("manufacturer", "year", "aircraft", *ROLLUP_MEASURES, *_rollup_ratios())
-    )
+    return roll_up(with_manufacturer(kpi_rows, dim_aircraft), ["manufacturer", "year"])
+
+
+def drill_across(cubes: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Put cubes of the same grain side by side, keeping cells present in any.
+
+    Each cube has one row per key and its own measure columns.  The cubes are
+    stacked (missing columns NULL) and reduced with one ``groupBy``: one
+    shuffle, where chained full outer joins would need one per cube.  A
+    measure is NULL where its cube has no cell.
+    """
+    stacked = cubes[0]
+    for c in cubes[1:]:
+        stacked = stacked.unionByName(c, allowMissingColumns=True)
+    measures = [c for c in stacked.columns if c not in keys]
+    return stacked.groupBy(*keys).agg(*[F.max(m).alias(m) for m in measures])
 
 
 AIRCRAFT_LEVELS = {
