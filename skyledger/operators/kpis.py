@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import days_in_month, key_month, key_year, positive_ratio, ratio, seconds_between
-from skyledger.operators.star import DELAY_MAX_SECONDS, DELAY_MIN_SECONDS
 
 
 def delay_rate(dy, to):

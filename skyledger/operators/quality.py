@@ -132,17 +132,21 @@ def check_primary_key(tables: dict[str, DataFrame], identifiers: dict[str, str]
     """Identifier values held by two or more rows, and NULL identifiers.
 
     ``rows`` counts the rows holding the value; ``distinct_rows`` the distinct
-    whole rows among them (NULLs equal), so 1 means exact repeats only.  Whole
-    rows are first counted per distinct row, then per key: two aggregations,
-    each with a map-side combine.
+    whole rows among them (NULLs equal), so 1 means exact repeats only.
+    Repeated keys are found first with a key-only aggregation; only the rows
+    holding them (a semi join, broadcast when the key set is small) go
+    through the whole-row count, so a table with few repeats never shuffles
+    its full rows.
     """
     frames = []
     for name, key in identifiers.items():
         df = tables[name]
-        per_row = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+        repeated = df.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") >= 2).select(key)
+        suspects = df.join(repeated, key, "left_semi").unionByName(df.where(F.col(key).isNull()))
+        per_row = suspects.groupBy(*df.columns).agg(F.count("*").alias("_n"))
         per_key = per_row.groupBy(key).agg(F.sum("_n").alias("rows"), F.count("*").alias("distinct_rows"))
         frames.append(
-            per_key.where((F.col("rows") >= 2) | F.col(key).isNull()).select(
+            per_key.select(
                 F.lit(name).alias("table_name"), _as_text(key).alias("key_value"), "rows", "distinct_rows"
             )
         )
