@@ -111,7 +111,7 @@ def refresh_summaries(spark: SparkSession, out_dir: str) -> DataFrame:
         paths["daily_summary"],
         partition_by=PARTITION_COLUMNS,
     )
-    stored_daily = read_table(spark, paths["daily_summary"]).select(*summaries.DAILY_COLUMNS)
+    stored_daily = read_time_partitioned(spark, paths["daily_summary"], summaries.DAILY_COLUMNS)
     monthly = summaries.monthly_summary(stored_daily, star.fact_maintenance, star.fact_logbook, star.dim_aircraft)
     write_table(
         range_laid_out(monthly, "year", "month", "aircraft_registration"),
@@ -128,12 +128,21 @@ def nightly_refresh_full(wh: Warehouse, out_dir: str) -> DataFrame:
     return refresh_summaries(wh.src.spark, out_dir)
 
 
+def with_declared_partitions(df: DataFrame) -> DataFrame:
+    """Give year and month, read back from folder names, their declared type."""
+    return df.withColumn("year", F.col("year").cast("smallint")).withColumn("month", F.col("month").cast("smallint"))
+
+
+def read_time_partitioned(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    return with_declared_partitions(read_table(spark, path)).select(*columns)
+
+
 def stored_monthly(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_table(spark, summary_paths(out_dir)["monthly_summary"]).select(*summaries.MONTHLY_COLUMNS)
+    return read_time_partitioned(spark, summary_paths(out_dir)["monthly_summary"], summaries.MONTHLY_COLUMNS)
 
 
 def stored_daily(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_table(spark, summary_paths(out_dir)["daily_summary"]).select(*summaries.DAILY_COLUMNS)
+    return read_time_partitioned(spark, summary_paths(out_dir)["daily_summary"], summaries.DAILY_COLUMNS)
 
 
 # -- snowflake schema -----------------------------------------------------------------

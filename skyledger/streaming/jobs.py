@@ -25,6 +25,7 @@ from skyledger.functions import key_day, key_month, key_year, month_id, person_i
 from skyledger.operators import star
 from skyledger.operators.summaries import DAILY_COLUMNS, daily_flight_measures
 from skyledger.plans import upserts
+from skyledger.plans.loads import with_declared_partitions
 from skyledger.plans.storage import read_table, replace_partitions, rows_in_partitions, touched_partitions
 from skyledger.sources.schemas import FLIGHTS, LOGBOOK_ORDERS, MAINTENANCE_EVENTS, OPERATION_INTERRUPTIONS
 from skyledger.sources.scans import all_maintenance_events
@@ -107,7 +108,7 @@ def stream_daily_summary(
         rows.unpersist()
 
     _run(per_day, checkpoint, sink, "update")
-    return read_table(spark, target).select(*DAILY_COLUMNS)
+    return with_declared_partitions(read_table(spark, target)).select(*DAILY_COLUMNS)
 
 
 def stream_logbook_reporting(
