@@ -178,17 +178,42 @@ def _outside(c: str, domain: list[str] | str) -> Column:
     return col.isNotNull() & ~inside
 
 
+def violations_by_value(
+    tables: dict[str, DataFrame], checks: list[tuple[str, str, Column, Column]]
+) -> DataFrame:
+    """Count offending values with one scan and one shuffle per table.
+
+    ``checks`` lists (table, column name, failing condition, value shown).
+    Each row yields the array of its failures, which is exploded and counted
+    by (table, column, value); rows without failures are filtered out first.
+    """
+    frames = []
+    for table in dict.fromkeys(t for t, _, _, _ in checks):
+        mine = [(c, cond, val) for t, c, cond, val in checks if t == table]
+        failures = F.filter(
+            F.array(
+                *[
+                    F.when(F.coalesce(cond, F.lit(False)), F.struct(F.lit(c).alias("column_name"), val.alias("value")))
+                    for c, cond, val in mine
+                ]
+            ),
+            lambda x: x.isNotNull(),
+        )
+        any_failure = reduce(lambda a, b: a | b, [F.coalesce(cond, F.lit(False)) for _, cond, _ in mine])
+        frames.append(
+            tables[table]
+            .where(any_failure)
+            .select(F.explode(failures).alias("f"))
+            .groupBy("f.column_name", "f.value")
+            .agg(F.count("*").alias("rows"))
+            .select(F.lit(table).alias("table_name"), "column_name", "value", "rows")
+        )
+    return union_all(frames)
+
+
 def check_domain(tables: dict[str, DataFrame], domains=DOMAINS) -> DataFrame:
     """Values outside declared enumerations and code formats, compared exactly."""
-    frames = [
-        tables[t]
-        .where(_outside(c, d))
-        .groupBy(c)
-        .agg(F.count("*").alias("rows"))
-        .select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), _as_text(c).alias("value"), "rows")
-        for t, c, d in domains
-    ]
-    return union_all(frames)
+    return violations_by_value(tables, [(t, c, _outside(c, d), _as_text(c)) for t, c, d in domains])
 
 
 def too_wide(c: str, width: int) -> Column:
@@ -196,30 +221,20 @@ def too_wide(c: str, width: int) -> Column:
     return F.char_length(F.rtrim(F.col(c))) > width
 
 
+def delay_too_large() -> Column:
+    """Flight delay, in minutes, beyond what the declared NUMBER(5,2) holds."""
+    return F.abs(seconds_between("scheduled_departure", "actual_departure") / 60) > MAX_DELAY_MINUTES
+
+
 def check_width(tables: dict[str, DataFrame], widths=WIDTHS) -> DataFrame:
-    """Values too long for declared widths, and delays too large for NUMBER(5,2)."""
-    frames = [
-        tables[t]
-        .where(too_wide(c, w))
-        .groupBy(c)
-        .agg(F.count("*").alias("rows"))
-        .select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("value"), "rows")
-        for t, c, w in widths
-    ]
-    delay_minutes = seconds_between("scheduled_departure", "actual_departure") / 60
-    frames.append(
-        tables["flights"]
-        .where(F.abs(delay_minutes) > MAX_DELAY_MINUTES)
-        .groupBy("flight_id")
-        .agg(F.count("*").alias("rows"))
-        .select(
-            F.lit("flights").alias("table_name"),
-            F.lit("delay_minutes").alias("column_name"),
-            F.col("flight_id").alias("value"),
-            "rows",
-        )
-    )
-    return union_all(frames)
+    """Values too long for declared widths, and delays too large for NUMBER(5,2).
+
+    An oversized delay is reported under column 'delay_minutes' with the
+    flight id as its value.
+    """
+    checks = [(t, c, too_wide(c, w), F.col(c)) for t, c, w in widths]
+    checks.append(("flights", "delay_minutes", delay_too_large(), F.col("flight_id")))
+    return violations_by_value(tables, checks)
 
 
 # -- quality dimensions -------------------------------------------------------------
@@ -558,42 +573,67 @@ CHECKED_TABLES: dict[str, list[str]] = {
 }
 
 
-def quality_scorecard(
-    tables: dict[str, DataFrame],
-    not_null: DataFrame,
-    primary_key: DataFrame,
-    foreign_key: DataFrame,
-    domain: DataFrame,
-    width: DataFrame,
-    consistency: DataFrame,
-) -> DataFrame:
+def _table_counts(name: str, df: DataFrame, rule_sets: dict[str, dict[str, Column]]) -> DataFrame:
+    """Rows, NULL, domain, width and rule violations of one table in one scan."""
+    null_terms = [F.count_if(F.col(c).isNull()) for c in NOT_NULL_COLUMNS.get(name, [])]
+    domain_terms = [F.count_if(F.coalesce(_outside(c, d), F.lit(False))) for t, c, d in DOMAINS if t == name]
+    width_terms = [F.count_if(F.coalesce(too_wide(c, w), F.lit(False))) for t, c, w in WIDTHS if t == name]
+    if name == "flights":
+        width_terms.append(F.count_if(F.coalesce(delay_too_large(), F.lit(False))))
+    rules = rule_sets.get(name)
+    rule_terms = []
+    if rules:
+        every = reduce(lambda a, b: a & b, [F.coalesce(c, F.lit(True)) for c in rules.values()])
+        rule_terms = [F.count_if(~every)]
+
+    def total(terms):
+        return reduce(lambda a, b: a + b, terms) if terms else F.lit(None).cast("bigint")
+
+    return df.agg(
+        F.count("*").alias("total_rows"),
+        total(null_terms).alias("not_null"),
+        total(domain_terms).alias("domain"),
+        total(width_terms).alias("width"),
+        total(rule_terms).alias("consistency"),
+    ).select(F.lit(name).alias("table_name"), "*")
+
+
+def quality_scorecard(tables: dict[str, DataFrame], dim_people: DataFrame) -> DataFrame:
     """Violations per (table, check) with the table's row count.
 
-    A check that inspects a table and finds nothing reports 0.
+    A check that inspects a table and finds nothing reports 0.  NULL, domain,
+    width and business-rule violations and the row count come from a single
+    aggregation per table; only identifier and reference checks need passes
+    of their own.  The counts equal the sums of the individual checks' rows.
     """
-    spark = not_null.sparkSession
-    violations = union_all(
+    roles = dim_people.select("person_id", "role")
+    scanned = dict(tables)
+    scanned["logbook_orders"] = (
+        tables["logbook_orders"].withColumn("person_id", person_id("reporter_id")).join(roles, "person_id", "left")
+    )
+    rule_sets = {"flights": flight_rules(), "logbook_orders": logbook_rules(), "forecasted_orders": forecast_rules()}
+    counts = union_all([_table_counts(n, df, rule_sets) for n, df in scanned.items()])
+    scalar = counts.unpivot(
+        ["table_name", "total_rows"], ["not_null", "domain", "width", "consistency"], "check", "v"
+    )
+    keyed = union_all(
         [
-            not_null.groupBy("table_name").agg(F.sum("null_rows").alias("v")).withColumn("check", F.lit("not_null")),
-            primary_key.groupBy("table_name").agg(F.sum("rows").alias("v")).withColumn("check", F.lit("primary_key")),
-            foreign_key.groupBy(F.col("child_table").alias("table_name"))
+            check_primary_key(tables).groupBy("table_name").agg(F.sum("rows").alias("v")).withColumn(
+                "check", F.lit("primary_key")
+            ),
+            check_foreign_key(tables)
+            .groupBy(F.col("child_table").alias("table_name"))
             .agg(F.sum("rows").alias("v"))
             .withColumn("check", F.lit("foreign_key")),
-            domain.groupBy("table_name").agg(F.sum("rows").alias("v")).withColumn("check", F.lit("domain")),
-            width.groupBy("table_name").agg(F.sum("rows").alias("v")).withColumn("check", F.lit("width")),
-            consistency.where(F.col("rule") == "all")
-            .select("table_name", (F.col("checked") - F.col("passing")).alias("v"))
-            .withColumn("check", F.lit("consistency")),
         ]
     )
+    spark = counts.sparkSession
     pairs = spark.createDataFrame(
         [(t, c) for c, ts in CHECKED_TABLES.items() for t in ts], "table_name string, check string"
     )
-    totals = union_all(
-        [df.agg(F.count("*").alias("total_rows")).select(F.lit(n).alias("table_name"), "total_rows") for n, df in tables.items()]
-    )
+    totals = counts.select("table_name", "total_rows")
     return (
-        pairs.join(violations, ["table_name", "check"], "left")
+        pairs.join(scalar.select("table_name", "check", "v").unionByName(keyed), ["table_name", "check"], "left")
         .join(totals, "table_name", "left")
         .select(
             "table_name",

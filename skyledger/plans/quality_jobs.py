@@ -89,26 +89,9 @@ def load_maintenance_ops_validated(
     )
 
 
-def scorecard_inputs(wh: Warehouse) -> dict[str, DataFrame]:
-    tables = wh.src.all()
-    flights_rules = quality.consistency_flights(tables["flights"])
-    consistency = flights_rules.select(F.lit("flights").alias("table_name"), *flights_rules.columns).unionByName(
-        quality.consistency_work_orders(tables["logbook_orders"], tables["forecasted_orders"], wh.dim_people)
-    )
-    return {
-        "not_null": quality.check_not_null(tables),
-        "primary_key": quality.check_primary_key(tables),
-        "foreign_key": quality.check_foreign_key(tables),
-        "domain": quality.check_domain(tables),
-        "width": quality.check_width(tables),
-        "consistency": consistency,
-    }
-
-
 def store_quality_scorecard(spark: SparkSession, sources: Sources, out_dir: str) -> DataFrame:
     """Write the scorecard stamped with the run time; return its rows."""
-    wh = Warehouse(sources)
-    card = quality.quality_scorecard(sources.all(), **scorecard_inputs(wh))
+    card = quality.quality_scorecard(sources.all(), Warehouse(sources).dim_people)
     run_at = datetime.now(timezone.utc).replace(tzinfo=None)
     path = f"{out_dir}/quality_scorecard"
     write_table(card.withColumn("run_at", F.lit(run_at)).coalesce(1), path)
