@@ -135,6 +135,10 @@ WORK_PACKAGES = _s(
     ("execution_place", S),
 )
 
+# Files attached to a maintenance event; declared by the maintenance system
+# but not part of the extracts this library reads.
+ATTACHMENTS = _s(("file", S), ("event", S))
+
 SOURCE_SCHEMAS: dict[str, StructType] = {
     "fleet": FLEET,
     "airframe_masters": AIRFRAME_MASTERS,
