@@ -5,13 +5,21 @@ file source (new files are picked up in arrival order) and writes through
 ``foreachBatch`` into a stored table, rewriting only the partitions a
 micro-batch touches.
 
+Aggregating streams keep no state store.  Each micro-batch is aggregated on
+its own and its totals are added into the stored table, partition by
+partition, so the stored table is the running state and its size is not
+bounded by executor memory.  Totals are kept as exact integers (seconds,
+counts); hours and minutes are derived when the table is read, so the
+result does not depend on the order in which rows arrive.
+
 Durability comes from two places.  The query's checkpoint records which
-files each micro-batch read and, for aggregations, the running state; the
-target's commit log records which micro-batches were applied.  A restart
-from the checkpoint re-runs at most the last unfinished micro-batch, and
-the commit log makes that replay harmless, so no row is lost or counted
-twice.  No watermark is set: late rows are never dropped, they update the
-day or month they belong to.
+files each micro-batch read; the target's commit log records which
+micro-batches were applied, and each merged partition is staged before it
+is swapped in.  A restart from the checkpoint re-runs at most the last
+unfinished micro-batch: if it was committed it is skipped, if it was staged
+its staged copy is swapped in again, so no row is lost or counted twice.
+No watermark is set: late rows are never dropped, they update the day or
+month they belong to.
 """
 
 from __future__ import annotations
@@ -23,7 +31,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import key_day, key_month, key_year, month_id, person_id
 from skyledger.operators import star
-from skyledger.operators.summaries import DAILY_COLUMNS, daily_flight_measures
+from skyledger.operators.star import DELAY_MAX_SECONDS, DELAY_MIN_SECONDS
 from skyledger.plans import upserts
 from skyledger.plans.loads import with_declared_partitions
 from skyledger.plans.storage import read_table, replace_partitions, rows_in_partitions, touched_partitions
@@ -55,60 +63,85 @@ def _run(stream: DataFrame, checkpoint: str, sink, output_mode: str) -> None:
         raise q.exception()
 
 
-def _upsert_keys(spark: SparkSession, target: str, batch: DataFrame, keys: list[str], parts_cols: list[str], tag: str):
-    """Replace the rows of ``batch``'s keys in their partitions of ``target``."""
-    parts = touched_partitions(batch, parts_cols)
+def _add_into(
+    spark: SparkSession,
+    target: str,
+    delta: DataFrame,
+    keys: list[str],
+    sums: list[str],
+    parts_cols: list[str],
+    tag: str,
+) -> None:
+    """Add a micro-batch's totals into their partitions of ``target``.
+
+    A sum of NULL terms stays NULL, so a total is NULL only if every row that
+    ever contributed to it was NULL.
+    """
+    parts = touched_partitions(delta, parts_cols)
     if not parts:
         return
 
     def build(existing: DataFrame | None) -> DataFrame:
-        if existing is None:
-            return batch
-        kept = rows_in_partitions(existing, parts_cols, parts).join(batch.select(*keys), keys, "left_anti")
-        return kept.unionByName(batch.select(*kept.columns))
+        rows = delta if existing is None else rows_in_partitions(existing, parts_cols, parts).unionByName(delta)
+        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
 
     replace_partitions(spark, target, tag, build, parts_cols)
 
 
+DAILY_KEYS = ["aircraft_registration", "model", "year", "month", "day"]
+DAILY_TOTALS = ["flight_seconds", "total_operations", "cn", "dy", "delay_seconds"]
+
+
+def daily_totals(fact_flight: DataFrame, dim: DataFrame) -> DataFrame:
+    """Additive daily totals (seconds and counts) of known aircraft."""
+    in_band = F.col("delay_seconds").between(DELAY_MIN_SECONDS, DELAY_MAX_SECONDS)
+    per_day = fact_flight.groupBy("aircraft_registration", "time_id").agg(
+        F.sum("flight_seconds").alias("flight_seconds"),
+        F.count_if(~F.col("cancelled")).alias("total_operations"),
+        F.count_if(F.col("cancelled")).alias("cn"),
+        F.count_if(in_band).alias("dy"),
+        F.sum(F.when(in_band, F.col("delay_seconds")).otherwise(F.lit(0))).alias("delay_seconds"),
+    )
+    return per_day.join(dim, "aircraft_registration").select(
+        "aircraft_registration",
+        "model",
+        key_year("time_id").alias("year"),
+        key_month("time_id").alias("month"),
+        key_day("time_id").alias("day"),
+        *DAILY_TOTALS,
+    )
+
+
+def daily_summary_from_totals(totals: DataFrame) -> DataFrame:
+    """The daily summary's columns from stored additive totals."""
+    return with_declared_partitions(totals).select(
+        *DAILY_KEYS,
+        (F.col("flight_seconds") / 3600).alias("flight_hours"),
+        "total_operations",
+        "cn",
+        "dy",
+        (F.col("delay_seconds") / 60).alias("tdd"),
+    )
+
+
 def stream_daily_summary(
     spark: SparkSession, landing: str, fleet: DataFrame, target: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Keep the daily summary current from a stream of flight records.
 
-    A streaming aggregation holds per aircraft-day running measures in the
-    state store; each micro-batch emits the aircraft-days it changed (update
-    mode), which replace their rows in the stored summary.
+    Each micro-batch's flights are reduced to per aircraft-day totals, which
+    are added into the stored totals of the months they touch.
     """
     flights = read_landing(spark, landing, FLIGHTS, files_per_batch)
     dim = star.dim_aircraft(fleet).select("aircraft_registration", "model")
-    per_day = (
-        star.fact_flight(flights)
-        .join(dim, "aircraft_registration")
-        .groupBy("aircraft_registration", "model", "time_id")
-        .agg(*daily_flight_measures())
-    )
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select(
-            "aircraft_registration",
-            "model",
-            key_year("time_id").alias("year"),
-            key_month("time_id").alias("month"),
-            key_day("time_id").alias("day"),
-            *DAILY_COLUMNS[5:],
-        ).persist()
-        _upsert_keys(
-            spark,
-            target,
-            rows,
-            ["aircraft_registration", "year", "month", "day"],
-            ["year", "month"],
-            _batch_tag(checkpoint, epoch),
-        )
-        rows.unpersist()
+        delta = daily_totals(star.fact_flight(batch), dim).persist()
+        _add_into(spark, target, delta, DAILY_KEYS, DAILY_TOTALS, ["year", "month"], _batch_tag(checkpoint, epoch))
+        delta.unpersist()
 
-    _run(per_day, checkpoint, sink, "update")
-    return with_declared_partitions(read_table(spark, target)).select(*DAILY_COLUMNS)
+    _run(flights, checkpoint, sink, "append")
+    return daily_summary_from_totals(read_table(spark, target))
 
 
 def stream_logbook_reporting(
@@ -117,30 +150,24 @@ def stream_logbook_reporting(
     """Keep report counts per aircraft, month and person current from a stream."""
     reports = read_landing(spark, landing, LOGBOOK_ORDERS, files_per_batch)
     known = star.dim_aircraft(fleet).select("aircraft_registration")
-    counts = (
-        reports.join(known, "aircraft_registration", "left_semi")
-        .groupBy(
-            "aircraft_registration",
-            month_id("reporting_date").alias("month_id"),
-            person_id("reporter_id").alias("person_id"),
-        )
-        .agg(F.count("*").alias("counter"))
-    )
+    keys = ["aircraft_registration", "month_id", "person_id"]
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        rows = batch.persist()
-        _upsert_keys(
-            spark,
-            target,
-            rows,
-            ["aircraft_registration", "month_id", "person_id"],
-            ["month_id"],
-            _batch_tag(checkpoint, epoch),
+        delta = (
+            batch.groupBy(
+                "aircraft_registration",
+                month_id("reporting_date").alias("month_id"),
+                person_id("reporter_id").alias("person_id"),
+            )
+            .agg(F.count("*").alias("counter"))
+            .join(known, "aircraft_registration", "left_semi")
+            .persist()
         )
-        rows.unpersist()
+        _add_into(spark, target, delta, keys, ["counter"], ["month_id"], _batch_tag(checkpoint, epoch))
+        delta.unpersist()
 
-    _run(counts, checkpoint, sink, "update")
-    return read_table(spark, target).select("aircraft_registration", "month_id", "person_id", "counter")
+    _run(reports, checkpoint, sink, "append")
+    return read_table(spark, target).select(*keys, "counter")
 
 
 def stream_flight_upsert(
