@@ -97,6 +97,28 @@ def summary_paths(out_dir: str) -> dict[str, str]:
     return {n: f"{out_dir}/{n}" for n in SUMMARY_NAMES}
 
 
+def store_daily_summary(spark: SparkSession, daily: DataFrame, out_dir: str) -> DataFrame:
+    """Write the daily summary partitioned by year and month; return the stored rows."""
+    path = summary_paths(out_dir)["daily_summary"]
+    write_table(
+        range_laid_out(daily, "year", "month", "day", "aircraft_registration"), path, partition_by=PARTITION_COLUMNS
+    )
+    return read_time_partitioned(spark, path, summaries.DAILY_COLUMNS)
+
+
+def store_monthly_summary(spark: SparkSession, monthly: DataFrame, out_dir: str) -> DataFrame:
+    """Write the monthly summary partitioned by year and month; return the stored rows."""
+    path = summary_paths(out_dir)["monthly_summary"]
+    write_table(range_laid_out(monthly, "year", "month", "aircraft_registration"), path, partition_by=PARTITION_COLUMNS)
+    return read_time_partitioned(spark, path, summaries.MONTHLY_COLUMNS)
+
+
+def store_marep_rate_summary(spark: SparkSession, marep: DataFrame, out_dir: str) -> DataFrame:
+    path = summary_paths(out_dir)["marep_rate_summary"]
+    write_table(marep, path)
+    return read_table(spark, path)
+
+
 def refresh_summaries(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rebuild the three summaries from the stored star, in dependency order.
 
@@ -104,22 +126,18 @@ def refresh_summaries(spark: SparkSession, out_dir: str) -> DataFrame:
     summaries read the stored daily summary back.
     """
     star = StoredStar(spark, out_dir)
-    paths = summary_paths(out_dir)
-    daily = summaries.daily_summary(star.fact_flight, star.dim_aircraft)
-    write_table(
-        range_laid_out(daily, "year", "month", "day", "aircraft_registration"),
-        paths["daily_summary"],
-        partition_by=PARTITION_COLUMNS,
-    )
-    stored_daily = read_time_partitioned(spark, paths["daily_summary"], summaries.DAILY_COLUMNS)
-    monthly = summaries.monthly_summary(stored_daily, star.fact_maintenance, star.fact_logbook, star.dim_aircraft)
-    write_table(
-        range_laid_out(monthly, "year", "month", "aircraft_registration"),
-        paths["monthly_summary"],
-        partition_by=PARTITION_COLUMNS,
+    daily = store_daily_summary(spark, summaries.daily_summary(star.fact_flight, star.dim_aircraft), out_dir)
+    store_monthly_summary(
+        spark, summaries.monthly_summary(daily, star.fact_maintenance, star.fact_logbook, star.dim_aircraft), out_dir
     )
-    write_table(summaries.marep_rate_summary(star.fact_logbook, stored_daily), paths["marep_rate_summary"])
-    return row_counts(spark, paths)
+    store_marep_rate_summary(spark, summaries.marep_rate_summary(star.fact_logbook, daily), out_dir)
+    return row_counts(spark, summary_paths(out_dir))
+
+
+def store_fact(spark: SparkSession, fact: DataFrame, path: str) -> DataFrame:
+    """Write a star fact by year and month; return its stored rows on its own columns."""
+    write_fact(fact, path)
+    return read_table(spark, path).select(*fact.columns)
 
 
 def nightly_refresh_full(wh: Warehouse, out_dir: str) -> DataFrame:
@@ -170,6 +188,37 @@ def write_utilization(df: DataFrame, path: str) -> None:
     write_table(laid_out, path, partition_by=["part_month"])
 
 
+def snowflake_paths(out_dir: str) -> dict[str, str]:
+    names = [
+        "dim_month",
+        "dim_day",
+        "dim_aircraft_from_masters",
+        "dim_aircraft",
+        "dim_people",
+        "fact_aircraft_utilization",
+        "fact_logbook_reporting",
+    ]
+    return {n: f"{out_dir}/{n}" for n in names}
+
+
+def store_utilization_with_dimensions(wh: Warehouse, out_dir: str) -> DataFrame:
+    """Write the daily utilization fact with its day, month and aircraft dimensions."""
+    spark, paths = wh.src.spark, snowflake_paths(out_dir)
+    write_table(wh.dim_day.coalesce(1), paths["dim_day"])
+    write_table(wh.dim_month.coalesce(1), paths["dim_month"])
+    write_table(wh.dim_aircraft, paths["dim_aircraft"])
+    write_utilization(wh.fact_aircraft_utilization, paths["fact_aircraft_utilization"])
+    return read_table(spark, paths["fact_aircraft_utilization"]).select(*UTILIZATION_COLUMNS)
+
+
+def store_logbook_reporting_with_people(wh: Warehouse, out_dir: str) -> DataFrame:
+    """Write the logbook-reporting fact with the people dimension."""
+    spark, paths = wh.src.spark, snowflake_paths(out_dir)
+    write_table(wh.dim_people, paths["dim_people"])
+    write_table(wh.fact_logbook_reporting, paths["fact_logbook_reporting"])
+    return read_table(spark, paths["fact_logbook_reporting"])
+
+
 def load_snowflake_schema(wh: Warehouse, out_dir: str) -> DataFrame:
     """Store the four snowflake dimensions and two facts; return their row counts."""
     spark = wh.src.spark

@@ -33,27 +33,40 @@ def run_dim_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_fact_flight(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).fact_flight
+    """Flight fact, stored partitioned by year and month."""
+    path = new_run_dir(spark, "fact_flight") + "/fact_flight"
+    return loads.store_fact(spark, _wh(spark, root).fact_flight, path)
 
 
 def run_fact_maintenance(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).fact_maintenance
+    """Maintenance fact, stored partitioned by year and month."""
+    path = new_run_dir(spark, "fact_maintenance") + "/fact_maintenance"
+    return loads.store_fact(spark, _wh(spark, root).fact_maintenance, path)
 
 
 def run_fact_logbook(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).fact_logbook
+    """Logbook fact, stored partitioned by year and month."""
+    path = new_run_dir(spark, "fact_logbook") + "/fact_logbook"
+    return loads.store_fact(spark, _wh(spark, root).fact_logbook, path)
 
 
 def run_daily_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).daily_summary
+    """Daily summary, stored partitioned by year and month."""
+    return loads.store_daily_summary(spark, _wh(spark, root).daily_summary, new_run_dir(spark, "daily_summary"))
 
 
 def run_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).monthly_summary
+    """Monthly summary computed from the stored daily summary, then stored itself."""
+    wh, out = _wh(spark, root), new_run_dir(spark, "monthly_summary")
+    daily = loads.store_daily_summary(spark, wh.daily_summary, out)
+    return loads.store_monthly_summary(spark, wh.monthly_summary_from(daily), out)
 
 
 def run_marep_rate_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).marep_rate_summary
+    """Maintenance-report rates computed from the stored daily summary, then stored."""
+    wh, out = _wh(spark, root), new_run_dir(spark, "marep_rate_summary")
+    daily = loads.store_daily_summary(spark, wh.daily_summary, out)
+    return loads.store_marep_rate_summary(spark, summaries.marep_rate_summary(wh.fact_logbook, daily), out)
 
 
 def run_marep_by_person(spark: SparkSession, root: str) -> DataFrame:
@@ -103,11 +116,13 @@ def run_out_of_service_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_fact_aircraft_utilization(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).fact_aircraft_utilization
+    """Daily utilization fact, stored with its day, month and aircraft dimensions."""
+    return loads.store_utilization_with_dimensions(_wh(spark, root), new_run_dir(spark, "fact_aircraft_utilization"))
 
 
 def run_fact_logbook_reporting(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).fact_logbook_reporting
+    """Logbook-reporting fact, stored with the people dimension."""
+    return loads.store_logbook_reporting_with_people(_wh(spark, root), new_run_dir(spark, "fact_logbook_reporting"))
 
 
 def run_snowflake_monthly_utilization(spark: SparkSession, root: str) -> DataFrame:
