@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions import month_id
+from skyledger.functions import month_id, plus_seconds
 from skyledger.operators import snowflake, star, summaries
 from skyledger.operators.quality import union_all
 from skyledger.plans import loads
@@ -154,11 +154,16 @@ def refresh_utilization_incremental(
     lo, hi = f"{months[0]}-01", f"{months[-1]}-01"
 
     full = Warehouse(everything)
-    window = (F.col("scheduled_departure") >= F.lit(lo).cast("timestamp_ntz")) & (
-        F.col("scheduled_departure") < F.add_months(F.lit(hi).cast("date"), 1).cast("timestamp_ntz")
-    )
+    start = F.lit(lo).cast("timestamp_ntz")
+    end = F.add_months(F.lit(hi).cast("date"), 1).cast("timestamp_ntz")
+    window = (F.col("scheduled_departure") >= start) & (F.col("scheduled_departure") < end)
     flights = star.fact_flight(full.src.flights.where(window))
-    fresh = snowflake.fact_aircraft_utilization(flights, full.out_of_service_by_day, full.dim_aircraft).join(
+    # Only events overlapping the touched months can contribute to them.
+    overlapping = full.events.where(
+        (F.col("start_time") < end) & (plus_seconds("start_time", "duration_seconds") > start)
+    )
+    pieces = snowflake.out_of_service_by_day(overlapping)
+    fresh = snowflake.fact_aircraft_utilization(flights, pieces, full.dim_aircraft).join(
         touched.select(*UTILIZATION_KEY), UTILIZATION_KEY, "left_semi"
     ).withColumn("part_month", month_id("date"))
 
