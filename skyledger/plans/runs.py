@@ -25,10 +25,12 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
 
 # -- star schema and summaries ------------------------------------------------
 def run_dim_aircraft(spark: SparkSession, root: str) -> DataFrame:
+    """Aircraft dimension: one row per registration with its most frequent model and manufacturer."""
     return _wh(spark, root).dim_aircraft
 
 
 def run_dim_time(spark: SparkSession, root: str) -> DataFrame:
+    """Star calendar: every day of the activity range with its yyyyMMdd key."""
     return _wh(spark, root).dim_time
 
 
@@ -70,48 +72,59 @@ def run_marep_rate_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_marep_by_person(spark: SparkSession, root: str) -> DataFrame:
+    """Maintenance reports per reporter and aircraft against lifetime hours and departures."""
     return _wh(spark, root).marep_by_person
 
 
 # -- KPIs ---------------------------------------------------------------------
 def run_kpi_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Flight hours and cycles (both rules) per aircraft and day."""
     return _wh(spark, root).kpi_utilization
 
 
 def run_kpi_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly reliability KPIs per aircraft (SQL delay rule)."""
     return _wh(spark, root).kpi_reliability
 
 
 def run_kpi_reliability_spec(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly delay KPIs per aircraft under the prose delay rule."""
     return _wh(spark, root).kpi_reliability_spec
 
 
 def run_kpi_report_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly logbook and pilot report rates per aircraft."""
     return _wh(spark, root).kpi_report_rates
 
 
 def run_adis_from_slots(spark: SparkSession, root: str) -> DataFrame:
+    """Days in service per aircraft-month from planned maintenance slots."""
     return _wh(spark, root).adis_from_slots
 
 
 # -- snowflake schema ---------------------------------------------------------
 def run_dim_day(spark: SparkSession, root: str) -> DataFrame:
+    """Snowflake day dimension with its month key."""
     return _wh(spark, root).dim_day
 
 
 def run_dim_month(spark: SparkSession, root: str) -> DataFrame:
+    """Snowflake month dimension with its year."""
     return _wh(spark, root).dim_month
 
 
 def run_dim_people(spark: SparkSession, root: str) -> DataFrame:
+    """People dimension: reporter key, home airport and role."""
     return _wh(spark, root).dim_people
 
 
 def run_dim_aircraft_from_masters(spark: SparkSession, root: str) -> DataFrame:
+    """Fleet registrations resolved to model and master file through serial numbers."""
     return _wh(spark, root).dim_aircraft_from_masters
 
 
 def run_out_of_service_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-service events split into the calendar days they touch."""
     return _wh(spark, root).out_of_service_by_day
 
 
@@ -126,76 +139,93 @@ def run_fact_logbook_reporting(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_snowflake_monthly_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly utilization and reliability from the snowflake daily fact."""
     return _wh(spark, root).snowflake_monthly_utilization
 
 
 # -- parent scans -------------------------------------------------------------
 def run_all_maintenance_events(spark: SparkSession, root: str) -> DataFrame:
+    """Maintenance events including interruptions, on the parent's columns."""
     return _wh(spark, root).events
 
 
 def run_all_slots(spark: SparkSession, root: str) -> DataFrame:
+    """All aircraft time slots including flights and maintenance slots."""
     s = Sources(spark, root)
     return scans.all_slots(s.slots, s.flights, s.maintenance_slots)
 
 
 def run_all_work_orders(spark: SparkSession, root: str) -> DataFrame:
+    """All work orders: logbook and forecasted orders."""
     s = Sources(spark, root)
     return scans.all_work_orders(s.logbook_orders, s.forecasted_orders)
 
 
 # -- data quality -------------------------------------------------------------
 def run_split_flight_id(spark: SparkSession, root: str) -> DataFrame:
+    """Flight ids split into their parts and checked against each row."""
     return flight_id.split_flight_id(Sources(spark, root).flights)
 
 
 def run_check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the columns the warehouse load depends on."""
     return quality.check_not_null(Sources(spark, root).all())
 
 
 def run_check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    """Identifier values held by several rows, and NULL identifiers."""
     return quality.check_primary_key(Sources(spark, root).all())
 
 
 def run_check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan references to fleet, flights and work packages."""
     return quality.check_foreign_key(Sources(spark, root).all())
 
 
 def run_check_domain(spark: SparkSession, root: str) -> DataFrame:
+    """Values outside declared enumerations and code formats."""
     return quality.check_domain(Sources(spark, root).all())
 
 
 def run_check_width(spark: SparkSession, root: str) -> DataFrame:
+    """Values too long for declared widths, and oversized delays."""
     return quality.check_width(Sources(spark, root).all())
 
 
 def run_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Share of present values per column and of complete rows, per table."""
     return quality.completeness(Sources(spark, root).all())
 
 
 def run_accuracy_fleet_models(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of fleet models against the manufacturers' masters."""
     s = Sources(spark, root)
     return quality.accuracy_fleet_models(s.fleet, s.airframe_masters)
 
 
 def run_timeliness(spark: SparkSession, root: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Freshness of each time-stamped table at ``as_of``: mean age, score, late rows."""
     return quality.timeliness(Sources(spark, root).all(), as_of)
 
 
 def run_consistency_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Share of flight rows meeting each business rule."""
     return quality.consistency_flights(Sources(spark, root).flights)
 
 
 def run_consistency_work_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Share of work-order rows meeting the maintenance rules."""
     wh = _wh(spark, root)
     return quality.consistency_work_orders(wh.src.logbook_orders, wh.src.forecasted_orders, wh.dim_people)
 
 
 def run_impute_missing_passengers(spark: SparkSession, root: str) -> DataFrame:
+    """Missing passenger counts filled with the route mean, flagged."""
     return quality.impute_missing_passengers(Sources(spark, root).flights)
 
 
 def run_stale_summary_rows(spark: SparkSession, root: str, cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Daily-summary rows a rebuild changes, against one stored from rows loaded before ``cutoff``."""
     s = Sources(spark, root)
     ff = star.fact_flight(s.flights, keep=("loaded_at",))
     before = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
@@ -203,11 +233,13 @@ def run_stale_summary_rows(spark: SparkSession, root: str, cutoff: str = "2024-0
 
 
 def run_flights_validated(spark: SparkSession, root: str) -> DataFrame:
+    """Typed flight load: accepted rows returned, rejected rows quarantined."""
     out = new_run_dir(spark, "flights_validated")
     return quality_jobs.load_flights_validated(spark, Sources(spark, root).flights, out)
 
 
 def run_maintenance_ops_validated(spark: SparkSession, root: str) -> DataFrame:
+    """Typed maintenance load: the quarantined rows with their reason."""
     s = Sources(spark, root)
     out = new_run_dir(spark, "maintenance_ops_validated")
     return quality_jobs.load_maintenance_ops_validated(
@@ -216,26 +248,31 @@ def run_maintenance_ops_validated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Violation counts per table and check, stored with the run time."""
     out = new_run_dir(spark, "quality_scorecard")
     return quality_jobs.store_quality_scorecard(spark, Sources(spark, root), out)
 
 
 # -- cube operations and reconciliation ----------------------------------------
 def run_rollup_by_model_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly reliability per model, ratios recomputed from sums."""
     return cube.rollup_by_model_month(_wh(spark, root).kpi_reliability)
 
 
 def run_rollup_by_manufacturer_year(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly reliability per manufacturer, ratios recomputed from sums."""
     wh = _wh(spark, root)
     return cube.rollup_by_manufacturer_year(wh.kpi_reliability, wh.dim_aircraft)
 
 
 def run_rollup_all_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Summed measures at every aircraft and time level at once."""
     wh = _wh(spark, root)
     return cube.rollup_all_levels(wh.kpi_reliability, wh.dim_aircraft)
 
 
 def run_densify_aircraft_months(spark: SparkSession, root: str) -> DataFrame:
+    """Every aircraft in every month of the range, idle months marked."""
     wh = _wh(spark, root)
     # The activity range is one aggregated row: two dates, not data.
     first, last = wh.activity_range.first()
@@ -243,29 +280,35 @@ def run_densify_aircraft_months(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_change_base_to_serial(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly summary re-keyed to serial numbers, one-to-one pairs only."""
     wh = _wh(spark, root)
     return cube.change_base_to_serial(wh.monthly_summary, wh.src.fleet)
 
 
 def run_check_summarizability(spark: SparkSession, root: str) -> DataFrame:
+    """Where the registration-model-manufacturer hierarchy is not disjoint or complete."""
     return cube.check_summarizability(Sources(spark, root).fleet)
 
 
 def run_star_snowflake_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Aircraft-months where star and snowflake measures disagree."""
     wh = _wh(spark, root)
     return reconcile.star_snowflake_comparison(wh.monthly_summary, wh.snowflake_monthly_utilization)
 
 
 # -- stored loads and refreshes -------------------------------------------------------
 def run_star_schema_load(spark: SparkSession, root: str) -> DataFrame:
+    """Store the star dimensions and facts; return their row counts."""
     return loads.load_star_schema(_wh(spark, root), new_run_dir(spark, "star_schema_load"))
 
 
 def run_snowflake_schema_load(spark: SparkSession, root: str) -> DataFrame:
+    """Store the snowflake dimensions and facts; return their row counts."""
     return loads.load_snowflake_schema(_wh(spark, root), new_run_dir(spark, "snowflake_schema_load"))
 
 
 def run_nightly_refresh_full(spark: SparkSession, root: str) -> DataFrame:
+    """Load the star schema and rebuild the three stored summaries."""
     return loads.nightly_refresh_full(_wh(spark, root), new_run_dir(spark, "nightly_refresh_full"))
 
 
@@ -289,11 +332,13 @@ def run_refresh_utilization_incremental(
 
 # -- current-state merges ------------------------------------------------------------
 def run_flights_merge_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """Current-state flights: load-year batches merged by flight id."""
     target = new_run_dir(spark, "flights_merge_by_id") + "/flights_current"
     return upserts.merge_flights_in_load_order(spark, Sources(spark, root).flights, target)
 
 
 def run_maintenance_events_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Current-state events: load-year batches merged by event id."""
     s = Sources(spark, root)
     target = new_run_dir(spark, "maintenance_events_merge") + "/events_current"
     return upserts.merge_events_in_load_order(spark, s.maintenance_events, s.operation_interruptions, target)
