@@ -32,17 +32,32 @@ def with_time_partitions(df: DataFrame, time_id: str = "time_id") -> DataFrame:
     return df.withColumn("year", key_year(time_id)).withColumn("month", key_month(time_id))
 
 
-def write_fact(df: DataFrame, path: str) -> None:
-    """Store a fact partitioned by year and month, each file sorted by day.
+FULL_LOAD = "full"
+
+
+def write_fact(df: DataFrame, path: str, batch: str | None = None) -> None:
+    """Store a fact partitioned by year, month and load batch, each file sorted by day.
 
     A fact is a one-to-one projection of its source, so it is written without
     a shuffle: each task sorts its rows by month and day and writes one file
     per month it holds.  Extracts arrive in load order, which follows the
     operational day, so a task holds few months.  (A range repartition would
     first run a sampling pass over the whole input, reading the sources twice.)
+
+    Without ``batch`` the whole table is replaced (a full load).  With it,
+    the rows are added as that batch's own partitions by dynamic partition
+    overwrite, so older data is never rewritten and writing the same batch
+    again replaces exactly what it wrote before.
     """
-    laid_out = with_time_partitions(df).sortWithinPartitions("year", "month", "time_id", "aircraft_registration")
-    write_table(laid_out, path, partition_by=PARTITION_COLUMNS)
+    laid_out = (
+        with_time_partitions(df)
+        .withColumn("load_batch", F.lit(batch or FULL_LOAD))
+        .sortWithinPartitions("year", "month", "time_id", "aircraft_registration")
+    )
+    w = laid_out.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS, "load_batch")
+    if batch is not None:
+        w = w.option("partitionOverwriteMode", "dynamic")
+    w.parquet(path)
 
 
 def range_laid_out(df: DataFrame, *cols: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Incremental refresh of the stored star facts, summaries and daily utilization.
 
 New source rows (an increment of loads) touch a small set of aircraft-months
-(or aircraft-days).  Only those are recomputed, and only the storage
+(or aircraft-days).  Their fact rows are added as partitions of their own
+load batch.  Only the touched keys are recomputed, and only the summary
 partitions holding them are rewritten, through ``storage.replace_partitions``:
 the new partition contents are staged and logged before being swapped in.
 Applying the same increment again is skipped by the commit log, and a run
@@ -31,19 +32,9 @@ from skyledger.sources.tables import Sources
 KEY = ["aircraft_registration", "year", "month"]
 
 
-def _append_fact(spark: SparkSession, path: str, new_rows: DataFrame, batch_id: str) -> None:
-    """Add an increment's fact rows to the partitions they belong to."""
-    new_rows = loads.with_time_partitions(new_rows)
-    parts = touched_partitions(new_rows, loads.PARTITION_COLUMNS)
-    if not parts:
-        return
-
-    def build(existing: DataFrame | None) -> DataFrame:
-        if existing is None:
-            return new_rows
-        return rows_in_partitions(existing, loads.PARTITION_COLUMNS, parts).unionByName(new_rows)
-
-    replace_partitions(spark, path, f"facts-{batch_id}", build, loads.PARTITION_COLUMNS)
+def _append_fact(path: str, new_rows: DataFrame, batch_id: str) -> None:
+    """Add an increment's fact rows as the batch's own partitions."""
+    loads.write_fact(new_rows, path, batch=batch_id)
 
 
 def _replace_keys(
@@ -63,7 +54,8 @@ def _replace_keys(
 def refresh_incremental(spark: SparkSession, increment: Sources, out_dir: str, batch_id: str) -> DataFrame:
     """Apply an increment of new source rows to a warehouse built by the nightly refresh.
 
-    1. The increment's fact rows join the stored facts, touched months only.
+    1. The increment's fact rows are added to the stored facts as partitions
+       of their own load batch; older fact files are never rewritten.
     2. Aircraft-months touched by any new fact row are recomputed from the
        stored facts (only those months are read) and swapped into the daily
        and monthly summaries.
@@ -80,7 +72,7 @@ def refresh_incremental(spark: SparkSession, increment: Sources, out_dir: str, b
         "fact_logbook": new.fact_logbook,
     }
     for name, rows in new_facts.items():
-        _append_fact(spark, paths[name], rows, f"{name}-{batch_id}")
+        _append_fact(paths[name], rows, batch_id)
 
     affected = union_all(
         [loads.with_time_partitions(df).select(*KEY) for df in new_facts.values()]
