@@ -132,21 +132,26 @@ def replace_partitions(
     # the record of the staged state; an interrupted staging write leaves
     # nothing readable and is simply redone.
     if not table_exists(spark, staged):
-        existing = read_table(spark, table_path) if table_exists(spark, table_path) else None
-        write_table(build(existing), staged)
+        if not table_exists(spark, table_path):
+            # Nothing stored yet: the new rows depend on no stored data, so
+            # they go straight in; repeating this write gives the same table.
+            _overwrite_partitions(build(None), table_path, partition_cols)
+            log.record(batch_id, "committed")
+            return
+        write_table(build(read_table(spark, table_path)), staged)
     swap_in(spark, staged, table_path, partition_cols)
     log.record(batch_id, "committed")
 
 
+def _overwrite_partitions(df: DataFrame, table_path: str, partition_cols: list[str]) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(
+        table_path
+    )
+
+
 def swap_in(spark: SparkSession, staged: str, table_path: str, partition_cols: list[str]) -> None:
     """Overwrite the partitions present in ``staged`` with its rows; others stay."""
-    (
-        read_table(spark, staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(table_path)
-    )
+    _overwrite_partitions(read_table(spark, staged), table_path, partition_cols)
 
 
 def touched_partitions(df: DataFrame, partition_cols: list[str]) -> list[tuple]:
