@@ -117,12 +117,14 @@ def replace_partitions(
 
     ``build(existing)`` receives the stored table (or ``None`` when it does not
     exist yet) and returns the complete new contents of every partition it
-    touches.  The result is staged, logged, then swapped in with a dynamic
-    partition overwrite; partitions not in the result stay as they are.
+    touches.  The result is staged, then swapped in with a dynamic partition
+    overwrite, then the batch is logged as committed; partitions not in the
+    result stay as they are.  The first write of a table needs no staging,
+    since its rows depend on no stored data.
 
     A batch already committed is skipped, so replaying it changes nothing.  A
     batch staged but not committed (a stop during the swap) is swapped in again
-    from its staged copy.
+    from its staged copy, never rebuilt from a half-replaced table.
     """
     log = CommitLog(spark, f"{table_path}_log")
     if "committed" in log.states(batch_id):
