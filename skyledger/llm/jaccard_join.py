@@ -17,10 +17,10 @@ whole corpus, and two similar sets must share some of their rarest elements:
 
 Elements that occur in one document only are dropped before anything is
 joined, which settles most documents.  Documents with equal sets are one
-class.  Where many classes meet in one list, each is first compared with the
-list's first class; only classes that are not yet in one group are then
-compared with each other, so large groups of copies cost a comparison per
-copy, not per pair, and no link between groups is lost.
+class.  Where many classes meet in one list, each is first compared with a
+few of the others; only classes that are not yet in one group are then all
+compared with each other, so large groups of copies cost a few comparisons
+per copy, not one per pair, and no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -29,13 +29,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.components import connected_components
 from skyledger.llm.scratch import Scratch
-from skyledger.llm.words import LOWER, SPACED, Words, chunks, joined, mix, parts_by_group, running
+from skyledger.llm.words import LOWER, SPACED, Words, chunks, columns_of, joined, mix, one_list, parts_by_group, running
 
 SHINGLE_WORDS = 5
 #: Similarity threshold in hundredths.
@@ -45,6 +46,12 @@ CODE_BITS = 48
 #: Text bytes whose elements one grouping task takes.
 PART_BYTES = 24 << 20
 LEAST_PARTS = 256
+#: Sets that each set of a list is compared with first.
+LEADERS = 3
+#: Open pairs per member from which a list is compared in blocks.
+CROWDED = 16
+#: Elements in one block of sets.
+BLOCK_CODES = 4 << 20
 
 _SPREAD = "part int, chunk long, low binary, high binary, step binary, ids array<long>, sizes array<long>, digests array<long>"
 _SHARED = "chunk long, text binary, low binary, high binary, spread binary, ids array<long>, sizes array<long>, digests array<long>"
@@ -66,18 +73,6 @@ def shingle_codes(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return (keys >> np.uint64(CODE_BITS)).astype(np.int64), keys & np.uint64((1 << CODE_BITS) - 1)
 
 
-def _lists(values: np.ndarray, rows: int) -> pa.Array:
-    """``values`` as the only filled row, the first, of a list column."""
-    return pa.ListArray.from_arrays(pa.array([0] + [len(values)] * rows, pa.int32()), values)
-
-
-def _columns(schema: str, rows: int, **given: pa.Array) -> pa.RecordBatch:
-    """A record batch of ``schema``; columns not given are NULL."""
-    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
-    fields = [f.strip().split(" ") for f in schema.split(",")]
-    return pa.RecordBatch.from_arrays([given.get(n, pa.nulls(rows, kinds[k])) for n, k in fields], [n for n, _ in fields])
-
-
 def _spread(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Deal every shingle of every text out by its code, a few bytes each."""
     number = TaskContext.get().partitionId() << 32
@@ -94,15 +89,15 @@ def _spread(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Record
                 part, parts, low=rest.astype(np.uint32), high=(rest >> np.uint64(32)).astype(np.uint8), step=texts.astype(np.uint16)
             )
             rows = len(blobs["part"])
-            yield _columns(_SPREAD, rows, chunk=pa.array(np.full(rows, number)), **blobs)
-            yield _columns(
+            yield columns_of(_SPREAD, rows, chunk=pa.array(np.full(rows, number)), **blobs)
+            yield columns_of(
                 _SPREAD,
                 1,
                 part=pa.array([number % parts], pa.int32()),
                 chunk=pa.array([number]),
-                ids=_lists(batch.column("doc_id").slice(first, len(offsets) - 1), 1),
-                sizes=_lists(pa.array(np.diff(edges)), 1),
-                digests=_lists(pa.array(digests), 1),
+                ids=one_list(batch.column("doc_id").slice(first, len(offsets) - 1), 1),
+                sizes=one_list(pa.array(np.diff(edges)), 1),
+                digests=one_list(pa.array(digests), 1),
             )
 
 
@@ -110,7 +105,7 @@ def _shared(table: pa.Table, parts: int) -> pa.Table:
     """Of the shingles dealt to one part, those of two texts or more, sent back to their chunks."""
     listed = table.filter(table["ids"].is_valid())
     blobs = table.filter(table["low"].is_valid())
-    out = [_columns(_SHARED, len(listed), chunk=listed["chunk"].combine_chunks(), **{n: listed[n].combine_chunks().cast(pa.list_(pa.int64())) for n in ("ids", "sizes", "digests")})]
+    out = [columns_of(_SHARED, len(listed), chunk=listed["chunk"].combine_chunks(), **{n: listed[n].combine_chunks().cast(pa.list_(pa.int64())) for n in ("ids", "sizes", "digests")})]
     if len(blobs):
         low, high = joined(blobs["low"], "u4"), joined(blobs["high"], "u1")
         text = joined(blobs["step"], "u2")
@@ -133,7 +128,7 @@ def _shared(table: pa.Table, parts: int) -> pa.Table:
             spread=np.minimum(often, 65535).astype(np.uint16),
         )
         chunk = blobs["chunk"].to_numpy()[back.pop("part").to_numpy()]
-        out.append(_columns(_SHARED, len(chunk), chunk=pa.array(chunk), **back))
+        out.append(columns_of(_SHARED, len(chunk), chunk=pa.array(chunk), **back))
     return pa.Table.from_batches(out)
 
 
@@ -213,6 +208,116 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _open_lists(signatures: DataFrame, groups: DataFrame) -> DataFrame:
+    """The signatures' rows, with their groups, where one signature still joins several groups."""
+    placed = signatures.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = placed.groupBy("sig").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    return placed.join(several.select("sig"), "sig", "left_semi")
+
+
+def _crowded(lists: DataFrame) -> DataFrame:
+    """(sig, largest): lists with far more pairs left to compare than members, and their largest group."""
+    inside = lists.groupBy("sig", "component").agg(F.count("*").alias("n"))
+    per_list = inside.groupBy("sig").agg(
+        F.sum("n").alias("members"), F.sum(F.col("n") * F.col("n")).alias("within"), F.max(F.struct("n", "component")).alias("most")
+    )
+    apart = F.col("members") * F.col("members") - F.col("within")
+    return per_list.where(apart > CROWDED * F.col("members")).select("sig", F.col("most.component").alias("largest"))
+
+
+def _fits(a: str, b: str) -> Column:
+    """Whether two sizes are close enough for the sets to be similar."""
+    return (100 * F.col(a) >= SIMILARITY * F.col(b)) & (100 * F.col(b) >= SIMILARITY * F.col(a))
+
+
+def _pairs_with_leaders(lists: DataFrame) -> DataFrame:
+    """Each set paired with a few sets that are the same for everyone in its list."""
+    drawn = [F.min(F.struct(F.xxhash64("node", F.lit(k)).alias("draw"), "node", "n_shingles")) for k in range(LEADERS)]
+    leaders = lists.groupBy("sig").agg(F.array(*drawn).alias("leaders")).select("sig", F.explode("leaders").alias("l"))
+    leaders = leaders.select("sig", F.col("l.node").alias("a"), F.col("l.n_shingles").alias("n")).distinct()
+    met = lists.join(leaders, "sig").where((F.col("node") != F.col("a")) & _fits("n_shingles", "n"))
+    return met.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+
+
+def _pairs_left(lists: DataFrame) -> DataFrame:
+    """All pairs of sets from different groups that share a signature."""
+    side = lambda name: lists.select(
+        "sig", F.col("node").alias(name), F.col("component").alias(f"c_{name}"), F.col("n_shingles").alias(f"n_{name}")
+    )
+    apart = (F.col("c_a") < F.col("c_b")) & _fits("n_a", "n_b")
+    return side("a").join(side("b"), "sig").where(apart).select("a", "b").distinct()
+
+
+def _compared(block: pa.Table) -> pa.Table:
+    """Similar pairs (a, b) of strays and other sets, by counting common elements over inverted lists."""
+    queries, others = block.filter(block["stray"]), block.filter(pc.invert(block["stray"]))
+
+    def flat(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        codes = table["codes"].combine_chunks()
+        return table["node"].to_numpy(), table["n_shingles"].to_numpy(), codes.flatten().to_numpy(), codes.value_lengths().to_numpy()
+
+    found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    if len(queries) and len(others):
+        node_a, size_a, codes, lengths = flat(queries)
+        order = np.argsort(codes)
+        codes, owner = codes[order], np.repeat(np.arange(len(node_a)), lengths)[order]
+        node_b, size_b, probes, lengths = flat(others)
+        low, high = np.searchsorted(codes, probes), np.searchsorted(codes, probes, side="right")
+        edges, read = running(lengths), running(high - low)
+        row = 0
+        while row < len(node_b):
+            budget = read[edges[row]] + (4 << 20)
+            last = max(row + 1, min(row + 1 + (8 << 20) // len(node_a), int(np.searchsorted(read[edges], budget, side="right")) - 1))
+            span = slice(edges[row], edges[last])
+            count = (high - low)[span]
+            at = np.arange(count.sum()) - np.repeat(running(count)[:-1], count) + np.repeat(low[span], count)
+            probe = np.repeat(np.repeat(np.arange(last - row), lengths[row:last]), count)
+            both = np.bincount(probe * len(node_a) + owner[at], minlength=(last - row) * len(node_a)).reshape(last - row, -1)
+            b, a = np.nonzero(both * (100 + SIMILARITY) >= SIMILARITY * (size_b[row:last, None] + size_a[None, :]))
+            found_a.append(node_a[a])
+            found_b.append(node_b[row:last][b])
+            row = last
+    a, b = np.concatenate(found_a), np.concatenate(found_b)
+    return pa.table({"a": a[a != b], "b": b[a != b]})
+
+
+def _links_in_crowds(lists: DataFrame, crowded: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links of the sets outside the largest group of a crowded list, with any set of such lists.
+
+    Two sets of different groups are never both in the largest, so this meets
+    every pair.  Both sides are dealt out in blocks of bounded size.
+    """
+    met = lists.join(crowded, "sig").groupBy("node").agg(F.max(F.col("component") != F.col("largest")).alias("stray"))
+    members = sets.join(met, "node").select("node", "n_shingles", "codes", "stray", F.size("codes").alias("n"))
+    total = members.agg(F.sum(F.when(F.col("stray"), F.col("n"))), F.sum("n")).first()
+    across, down = (int((x or 0) // BLOCK_CODES) + 1 for x in total)
+    block = lambda n, salt: F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    members = members.select("node", "n_shingles", "codes", "stray")
+    queries = members.where("stray").withColumn("x", block(across, 1)).withColumn("y", every(down))
+    others = members.withColumn("stray", F.lit(False)).withColumn("x", every(across)).withColumn("y", block(down, 2))
+    return queries.unionByName(others).groupBy("x", "y").applyInArrow(_compared, "a long, b long")
+
+
+def _groups(scratch: Scratch, signatures: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, component) of all sets that have a similar one.
+
+    First each set is compared with a few sets of its lists, which joins most
+    of a group of copies.  Then every pair is compared that shares a list but
+    no group, so no link between groups is missed.
+    """
+    leading = scratch.store(_links(_pairs_with_leaders(signatures), sets), "links")
+    groups = scratch.store(connected_components(scratch, leading), "groups")
+    lists = scratch.store(_open_lists(signatures, groups), "open")
+    crowded = scratch.store(_crowded(lists), "crowded")
+    rest = _links(_pairs_left(lists.join(crowded, "sig", "left_anti")), sets)
+    more = scratch.store(rest.union(_links_in_crowds(lists, crowded, sets)), "links")
+    known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    merged = scratch.store(connected_components(scratch, known.union(more)), "groups")
+    scratch.drop(leading, groups, lists, crowded, more)
+    return merged
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``documents`` (doc_id, text, ...).
 
@@ -236,26 +341,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sets = scratch.store(rows.where("rare > 0").dropDuplicates(["node"]), "sets")
     signatures = scratch.store(_signatures(sets, _boundary(sets)), "signatures")
 
-    first = signatures.groupBy("sig").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a <> last")
-    pairs = signatures.join(first, "sig").where("node <> a").select("a", F.col("node").alias("b")).distinct()
-    tested = scratch.store(pairs, "pairs")
-    links = scratch.store(_links(tested, sets), "links")
-    groups = scratch.store(connected_components(scratch, links), "groups")
-
-    placed = signatures.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("sig").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("sig")
-    open_rows = scratch.store(placed.join(mixed, "sig", "left_semi"), "open")
-    side = lambda name: open_rows.select("sig", F.col("node").alias(name), F.col("component").alias(f"c_{name}"), F.col("n_shingles").alias(f"n_{name}"))
-    apart = (
-        (F.col("c_a") < F.col("c_b"))
-        & (100 * F.col("n_a") >= SIMILARITY * F.col("n_b"))
-        & (100 * F.col("n_b") >= SIMILARITY * F.col("n_a"))
-    )
-    left = side("a").join(side("b"), "sig").where(apart).select("a", "b").distinct()
-    more = scratch.store(_links(left, sets), "links")
-    if not more.isEmpty():
-        groups = scratch.store(connected_components(scratch, links.union(more)), "groups")
-    scratch.drop(signatures, tested, open_rows, sets)
+    groups = _groups(scratch, signatures, sets)
+    scratch.drop(signatures, sets)
 
     placed = rows.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))

@@ -184,3 +184,15 @@ def joined(column: pa.ChunkedArray, dtype: str) -> np.ndarray:
             ends = np.frombuffer(offsets, np.int32)[[chunk.offset, chunk.offset + len(chunk)]]
             parts.append(np.frombuffer(data, np.uint8)[ends[0] : ends[1]].view(dtype))
     return np.concatenate(parts)
+
+
+def one_list(values: np.ndarray, rows: int) -> pa.Array:
+    """``values`` as the only filled row, the first, of a list column."""
+    return pa.ListArray.from_arrays(pa.array([0] + [len(values)] * rows, pa.int32()), values)
+
+
+def columns_of(schema: str, rows: int, **given: pa.Array) -> pa.RecordBatch:
+    """A record batch of ``schema``; columns not given are NULL."""
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
+    fields = [f.strip().split(" ") for f in schema.split(",")]
+    return pa.RecordBatch.from_arrays([given.get(n, pa.nulls(rows, kinds[k])) for n, k in fields], [n for n, _ in fields])
