@@ -44,7 +44,7 @@ SIMILARITY = 75
 #: Elements are hashed to 48 bits; chance matches stay rare inside a pair of sets, and only pairs decide.
 CODE_BITS = 48
 #: Text bytes whose elements one grouping task takes.
-PART_BYTES = 24 << 20
+PART_BYTES = 12 << 20
 LEAST_PARTS = 256
 #: Sets that each set of a list is compared with first.
 LEADERS = 3
@@ -359,4 +359,4 @@ def keep_one_per_group(documents: DataFrame) -> DataFrame:
     """
     found = near_duplicates(documents)
     dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return documents.join(dropped.hint("merge"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])

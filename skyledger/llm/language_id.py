@@ -39,14 +39,15 @@ def sequences(words: Words) -> np.ndarray:
 
 
 def _count(batch: pa.RecordBatch, totals) -> None:
-    languages = np.array(batch.column("lang").to_pylist(), object)
+    coded = batch.column("lang").dictionary_encode()
+    codes, names = coded.indices.to_numpy(), coded.dictionary.to_pylist()
     for first, data, offsets in chunks(batch.column("text")):
         words = Words(data, offsets, ALPHANUMERIC, LOWER)
-        slots, text = sequences(words), np.repeat(np.arange(len(words.count)), np.diff(offsets))
-        here = languages[first : first + len(words.count)]
-        for language in set(here):
-            chosen = (here == language)[text] & words.inside
-            totals(language)[:] += np.bincount(slots[chosen], minlength=SLOTS)
+        language = np.repeat(codes[first : first + len(words.count)].astype(np.int64), np.diff(offsets))
+        both = (language * SLOTS + sequences(words))[words.inside]
+        counts = np.bincount(both, minlength=len(names) * SLOTS).reshape(-1, SLOTS)
+        for name, row in zip(names, counts):
+            totals(name)[:] += row
 
 
 def learn_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
@@ -57,37 +58,51 @@ def learn_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     return languages, np.array(tables or np.zeros((0, SLOTS)), np.float32).reshape(len(languages), SLOTS)
 
 
-def _estimate(likelihood: np.ndarray, text: np.ndarray, first: np.ndarray, mix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Proportions of each text and its log-likelihood, from ``mix`` on; texts without words keep theirs."""
-    words = np.maximum(1, np.diff(first))[:, None]
+def _estimate(likelihood: np.ndarray, counts: np.ndarray, mix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Proportions (language by text) and log-likelihood of texts of ``counts`` words, all above 0, from ``mix`` on."""
+    first = running(counts)[:-1]
     for _ in range(STEPS):
-        joint = likelihood * mix[text]
-        total = joint.sum(axis=1)
-        joint /= total[:, None]
-        sums = np.zeros((len(joint) + 1, joint.shape[1]))
-        np.cumsum(joint, axis=0, out=sums[1:])
-        shares = (sums[first[1:]] - sums[first[:-1]]) / words
-        mix = np.where(np.diff(first)[:, None] > 0, np.maximum(shares, 0), mix)
-    return mix, np.bincount(text, np.log(total), minlength=len(mix))
+        joint = likelihood * np.repeat(mix, counts, axis=1)
+        total = joint.sum(axis=0)
+        joint /= total
+        mix = np.add.reduceat(joint, first, axis=1) / counts
+    return mix, np.add.reduceat(np.log(total), first)
+
+
+def _fewest(likelihood: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Proportions (language by text) over the language set with the best penalised likelihood."""
+    languages, texts = len(likelihood), len(counts)
+    mix, best = _estimate(likelihood, counts, np.full((languages, texts), 1 / languages))
+    penalty = PENALTY * np.log(np.maximum(2, counts))
+    # One language alone needs no estimation, and settles most texts.
+    top = mix.argmax(axis=0)
+    alone = np.add.reduceat(np.log(likelihood[np.repeat(top, counts), np.arange(counts.sum())]), running(counts)[:-1])
+    single = alone + (languages - 1) * penalty >= best
+    mix[:, single] = np.arange(languages)[:, None] == top[single]
+    rest = np.flatnonzero(~single)
+    if len(rest):
+        likelihood, counts, penalty = likelihood[:, np.repeat(~single, counts)], counts[rest], penalty[rest]
+        now, best = mix[:, rest], best[rest]
+        for _ in range(languages - 2):
+            fewer = now.copy()
+            fewer[np.where(now > 0, now, 2).argmin(axis=0), np.arange(len(rest))] = 0
+            fewer, reached = _estimate(likelihood, counts, fewer / fewer.sum(axis=0))
+            drop = reached + penalty >= best
+            now[:, drop], best[drop] = fewer[:, drop], reached[drop]
+        mix[:, rest] = now
+    return mix
 
 
 def mixtures(words: Words, table: np.ndarray) -> np.ndarray:
-    """Language proportions of each text (one row each); dropped languages have none."""
-    slots, text = sequences(words), words.text
-    scores = np.stack([np.diff(running(row[slots].astype(np.float64))[np.stack([words.start, words.end], 1)], axis=1)[:, 0] for row in table], 1)
-    likelihood = np.exp(np.maximum(scores - scores.max(axis=1, initial=-np.inf, keepdims=True), -60))
-    languages = len(table)
-    mix, best = _estimate(likelihood, text, words.first, np.full((len(words.count), languages), 1 / languages))
-    penalty = PENALTY * np.log(np.maximum(2, words.count))
-    for _ in range(languages - 1):
-        several = (mix > 0).sum(axis=1) > 1
-        weakest = np.where(mix > 0, mix, 2).argmin(axis=1)
-        fewer = mix.copy()
-        fewer[np.flatnonzero(several), weakest[several]] = 0
-        fewer /= fewer.sum(axis=1, keepdims=True)
-        fewer, reached = _estimate(likelihood, text, words.first, fewer)
-        drop = several & (reached + penalty >= best)
-        mix[drop], best[drop] = fewer[drop], reached[drop]
+    """Language proportions of each text, one row each; other languages and texts without words have none."""
+    slots = sequences(words)
+    sums = (running(row[slots].astype(np.float64)) for row in table)
+    scores = np.stack([s[words.end] - s[words.start] for s in sums])
+    likelihood = np.exp(np.maximum(scores - scores.max(axis=0, initial=-np.inf), -60))
+    mix = np.zeros((len(words.count), len(table)))
+    filled = words.count > 0
+    if filled.any():
+        mix[filled] = _fewest(likelihood, words.count[filled]).T
     return mix
 
 

@@ -29,7 +29,7 @@ WINDOW_WORDS = 50
 PREFIX_WORDS = 2
 PREFIX_SLOTS = 4096
 #: Suffixes that one group holds.
-GROUP_SUFFIXES = 3 << 20
+GROUP_SUFFIXES = 3 << 19
 
 _SUFFIXES = "part int, chunk long, low binary, mid binary, high binary, at binary, block binary, doc binary, ids array<long>, versions array<long>, firsts array<long>"
 _LATER = "chunk long, at binary, block binary, ids array<long>, versions array<long>, firsts array<long>"
@@ -215,7 +215,7 @@ def without_repeats(documents: DataFrame, with_text: bool = True) -> DataFrame:
     scratch = Scratch(documents.sparkSession, "repeats")
     spans = scratch.store(repeated_spans(documents), "spans").dropDuplicates(["doc_id", "version"])
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    joined_up = texts.withColumn("version", F.xxhash64("text")).join(spans, ["doc_id", "version"], "left")
+    joined_up = texts.withColumn("version", F.xxhash64("text")).join(spans.hint("merge"), ["doc_id", "version"], "left")
     columns = "doc_id long, n_words long, n_removed long, kept_sha256 string"
     cut = joined_up.select("doc_id", "text", "spans").mapInArrow(_cut, f"{columns}, kept_text string")
     if with_text:

@@ -107,7 +107,7 @@ def mask_live_secrets(documents: DataFrame) -> DataFrame:
     values = live.groupBy("doc_id", "version").agg(F.collect_set("s.value").alias("values"))
     longest = F.sort_array(F.transform("values", lambda v: F.struct(F.length(v).alias("n"), v.alias("v"))), asc=False)
     values = values.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), longest.alias("_secrets"))
-    met = documents.join(values, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left")
+    met = documents.join(values.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left")
     masked = F.aggregate("_secrets", F.col("text"), lambda text, s: F.replace(text, s["v"], F.lit(MASK)))
     text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked)
     return met.select(*[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns])

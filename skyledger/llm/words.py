@@ -1,7 +1,7 @@
 """Words of many texts at once, as numpy arrays of positions and 64-bit hashes.
 
 Texts arrive as Arrow string columns.  ``chunks`` cuts a column into runs of
-whole texts of a few megabytes, so memory stays bounded however many texts a
+whole texts of about a megabyte, so memory stays bounded however many texts a
 batch holds, and ``Words`` finds every word of a chunk without a Python loop.
 Hashes of words and of word sequences are differences of running sums of a
 polynomial, modulo 2**64, so a window of any length costs the same.
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
