@@ -131,12 +131,14 @@ def densify_aircraft_months(
     Each aircraft row expands in place to its months with ``sequence`` (a
     narrow generator, no cartesian join); the monthly summary is then left
     joined on the key.  Missing measures become 0 and ADIS the whole month
-    minus ADOS; ``phantom`` marks pairs the summary did not have.
+    minus ADOS; ``phantom`` marks pairs the summary did not have.  Both ends
+    may be any day of their month.
     """
+    month_of = lambda day: F.trunc(F.lit(day).cast("date"), "month")
     months = dim_aircraft.select(
         "aircraft_registration",
         F.explode(
-            F.sequence(F.lit(first_month).cast("date"), F.lit(last_month).cast("date"), F.expr("INTERVAL 1 MONTH"))
+            F.sequence(month_of(first_month), month_of(last_month), F.expr("INTERVAL 1 MONTH"))
         ).alias("_m"),
     ).select(
         "aircraft_registration",

@@ -1,58 +1,34 @@
--- Monthly summary per aircraft and month, written as a key list of the three
--- parts (flights, maintenance by start month, logbook) with left joins.
-WITH pairs AS (
-    SELECT nullif(trim(aircraft_reg_code), '') AS reg, nullif(trim(aircraft_model), '') AS model,
-           nullif(trim(manufacturer), '') AS manu, count(*) AS n
-    FROM fleet GROUP BY 1, 2, 3
-), dim AS (
-    SELECT reg AS aircraft_registration, model FROM (
-        SELECT *, row_number() OVER (PARTITION BY reg ORDER BY n DESC, model ASC NULLS LAST, manu ASC NULLS LAST) AS rk
-        FROM pairs) WHERE rk = 1
-), f AS (
-    SELECT aircraft_registration, CAST(scheduled_departure AS DATE) AS d,
-           date_diff('second', actual_departure, actual_arrival) AS fs,
-           date_diff('second', scheduled_departure, actual_departure) AS ds, cancelled
+-- Monthly summary per aircraft and month: flights, out-of-service events and
+-- logbook reports stacked as dated rows and reduced by one grouping.
+WITH activity AS (
+    SELECT aircraft_registration AS reg, CAST(scheduled_departure AS DATE) AS dated, 'flight' AS what, cancelled,
+           date_diff('second', actual_departure, actual_arrival) AS flown,
+           date_diff('second', scheduled_departure, actual_departure) AS late,
+           NULL AS planned, NULL AS unplanned, NULL AS class
     FROM flights
-), daily AS (
-    SELECT f.aircraft_registration, year(d) AS y, month(d) AS m, CAST(sum(fs) AS DOUBLE) / 3600 AS flight_hours,
-           count(CASE WHEN NOT cancelled THEN 1 END) AS ops, count(CASE WHEN cancelled THEN 1 END) AS cn,
-           count(CASE WHEN ds BETWEEN 900 AND 21600 THEN 1 END) AS dy,
-           CAST(coalesce(sum(CASE WHEN ds BETWEEN 900 AND 21600 THEN ds END), 0) AS DOUBLE) / 60 AS tdd
-    FROM f JOIN dim ON f.aircraft_registration = dim.aircraft_registration
-    GROUP BY f.aircraft_registration, d
-), fl AS (
-    SELECT aircraft_registration, y, m, sum(flight_hours) AS flight_hours, sum(ops) AS ops, sum(cn) AS cn,
-           sum(dy) AS dy, sum(tdd) AS tdd
-    FROM daily GROUP BY 1, 2, 3
-), ev AS (
-    SELECT aircraft_registration, start_time, duration_seconds, kind FROM maintenance_events
-    UNION ALL
-    SELECT aircraft_registration, start_time, duration_seconds, kind FROM operation_interruptions
-), ms AS (
-    SELECT e.aircraft_registration, year(start_time) AS y, month(start_time) AS m,
-           CAST(sum(CASE WHEN kind IN ('Maintenance', 'Revision') THEN duration_seconds ELSE 0 END) AS DOUBLE) / 86400 AS adoss,
-           CAST(sum(CASE WHEN kind IN ('Delay', 'Safety', 'AircraftOnGround') THEN duration_seconds ELSE 0 END) AS DOUBLE) / 86400 AS adosu
-    FROM ev e JOIN dim ON e.aircraft_registration = dim.aircraft_registration
+    UNION ALL BY NAME
+    SELECT aircraft_registration AS reg, CAST(start_time AS DATE) AS dated, 'event' AS what,
+           CASE WHEN kind IN ('Maintenance', 'Revision') THEN duration_seconds ELSE 0 END AS planned,
+           CASE WHEN kind IN ('Delay', 'Safety', 'AircraftOnGround') THEN duration_seconds ELSE 0 END AS unplanned
+    FROM (SELECT * FROM maintenance_events UNION ALL BY NAME SELECT * FROM operation_interruptions)
     WHERE start_time IS NOT NULL
-    GROUP BY 1, 2, 3
-), lb AS (
-    SELECT l.aircraft_registration, year(reporting_date) AS y, month(reporting_date) AS m, count(*) AS total,
-           count(CASE WHEN reporter_class = 'PIREP' THEN 1 END) AS pilot
-    FROM logbook_orders l JOIN dim ON l.aircraft_registration = dim.aircraft_registration
-    GROUP BY 1, 2, 3
-), keys AS (
-    SELECT aircraft_registration, y, m FROM fl UNION SELECT aircraft_registration, y, m FROM ms
-    UNION SELECT aircraft_registration, y, m FROM lb
+    UNION ALL BY NAME
+    SELECT aircraft_registration AS reg, reporting_date AS dated, 'report' AS what, reporter_class AS class
+    FROM logbook_orders
+), totals AS (
+    SELECT reg, date_trunc('month', dated) AS first_day, CAST(sum(flown) AS DOUBLE) / 3600 AS flight_hours,
+           count(*) FILTER (what = 'flight') AS flights, count(*) FILTER (NOT cancelled) AS operated,
+           count(*) FILTER (cancelled) AS cancelled, count(*) FILTER (late BETWEEN 900 AND 21600) AS delayed,
+           CAST(coalesce(sum(late) FILTER (late BETWEEN 900 AND 21600), 0) AS DOUBLE) / 60 AS minutes_late,
+           count(*) FILTER (what = 'event') AS events, CAST(sum(planned) AS DOUBLE) / 86400 AS adoss,
+           CAST(sum(unplanned) AS DOUBLE) / 86400 AS adosu, count(*) FILTER (what = 'report') AS reports,
+           count(*) FILTER (class = 'PIREP') AS pilot_reports
+    FROM activity GROUP BY ALL
 )
-SELECT k.aircraft_registration, dim.model, CAST(k.y AS SMALLINT) AS year, CAST(k.m AS SMALLINT) AS month,
-       fl.flight_hours, CAST(fl.ops AS BIGINT) AS total_operations, CAST(fl.cn AS BIGINT) AS cancellation_count,
-       CAST(fl.dy AS BIGINT) AS delay_count, fl.tdd AS total_delay_duration,
-       ms.adoss, ms.adosu, ms.adoss + ms.adosu AS ados,
-       CASE WHEN ms.aircraft_registration IS NOT NULL
-            THEN day(last_day(make_date(CAST(k.y AS INT), CAST(k.m AS INT), 1))) - coalesce(ms.adoss + ms.adosu, 0) END AS adis,
-       CAST(lb.total AS BIGINT) AS total_logbook_count, CAST(lb.pilot AS BIGINT) AS pilot_logbook_count
-FROM keys k
-JOIN dim ON k.aircraft_registration = dim.aircraft_registration
-LEFT JOIN fl ON fl.aircraft_registration = k.aircraft_registration AND fl.y = k.y AND fl.m = k.m
-LEFT JOIN ms ON ms.aircraft_registration = k.aircraft_registration AND ms.y = k.y AND ms.m = k.m
-LEFT JOIN lb ON lb.aircraft_registration = k.aircraft_registration AND lb.y = k.y AND lb.m = k.m
+SELECT reg AS aircraft_registration, model, CAST(year(first_day) AS SMALLINT) AS year, CAST(month(first_day) AS SMALLINT) AS month,
+       flight_hours, CASE WHEN flights > 0 THEN operated END AS total_operations,
+       CASE WHEN flights > 0 THEN cancelled END AS cancellation_count, CASE WHEN flights > 0 THEN delayed END AS delay_count,
+       CASE WHEN flights > 0 THEN minutes_late END AS total_delay_duration, adoss, adosu, adoss + adosu AS ados,
+       CASE WHEN events > 0 THEN day(last_day(first_day)) - coalesce(adoss + adosu, 0) END AS adis,
+       CASE WHEN reports > 0 THEN reports END AS total_logbook_count, CASE WHEN reports > 0 THEN pilot_reports END AS pilot_logbook_count
+FROM totals JOIN ({{dim_aircraft}}) AS aircraft ON reg = aircraft.aircraft_registration

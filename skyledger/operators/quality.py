@@ -56,7 +56,7 @@ REFERENCES: list[tuple[str, str, str, str]] = [
     ("forecasted_orders", "work_package", "work_packages", "work_package_id"),
 ]
 
-TWO_DIGITS = "^[0-9][0-9]$"
+TWO_DIGITS = r"^[0-9][0-9]\z"
 
 # (table, column, allowed values or a regular expression the value must match).
 DOMAINS: list[tuple[str, str, list[str] | str]] = [

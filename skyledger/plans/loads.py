@@ -54,10 +54,11 @@ def write_fact(df: DataFrame, path: str, batch: str | None = None) -> None:
         .withColumn("load_batch", F.lit(batch or FULL_LOAD))
         .sortWithinPartitions("year", "month", "time_id", "aircraft_registration")
     )
-    w = laid_out.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS, "load_batch")
-    if batch is not None:
-        w = w.option("partitionOverwriteMode", "dynamic")
-    w.parquet(path)
+    if batch is None:
+        write_table(laid_out, path, partition_by=[*PARTITION_COLUMNS, "load_batch"])
+        return
+    w = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    w.partitionBy(*PARTITION_COLUMNS, "load_batch").parquet(path)
 
 
 def range_laid_out(df: DataFrame, *cols: str) -> DataFrame:
@@ -198,7 +199,7 @@ def write_utilization(df: DataFrame, path: str) -> None:
     laid_out = (
         df.withColumn("part_month", month_id("date"))
         .repartitionByRange("date", "aircraft_registration")
-        .sortWithinPartitions("date", "aircraft_registration")
+        .sortWithinPartitions("part_month", "date", "aircraft_registration")
     )
     write_table(laid_out, path, partition_by=["part_month"])
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import cube, flight_id, quality, reconcile, star, summaries
 from skyledger.plans import loads, quality_jobs, refresh, upserts
-from skyledger.plans.storage import new_run_dir
+from skyledger.plans.storage import job_dir, new_run_dir, write_table
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources import scans
 from skyledger.sources.tables import LoadedBefore, LoadedSince, Sources
@@ -280,8 +280,10 @@ def run_densify_aircraft_months(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_change_base_to_serial(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly summary re-keyed to serial numbers, one-to-one pairs only."""
+    """Monthly summary re-keyed to serial numbers; pairs that are not one-to-one are stored as a report."""
     wh = _wh(spark, root)
+    report = job_dir(spark, "change_base_to_serial", root) + "/ambiguous_serial_pairs"
+    write_table(cube.ambiguous_serial_pairs(wh.src.fleet), report)
     return cube.change_base_to_serial(wh.monthly_summary, wh.src.fleet)
 
 
@@ -299,17 +301,17 @@ def run_star_snowflake_comparison(spark: SparkSession, root: str) -> DataFrame:
 # -- stored loads and refreshes -------------------------------------------------------
 def run_star_schema_load(spark: SparkSession, root: str) -> DataFrame:
     """Store the star dimensions and facts; return their row counts."""
-    return loads.load_star_schema(_wh(spark, root), new_run_dir(spark, "star_schema_load"))
+    return loads.load_star_schema(_wh(spark, root), job_dir(spark, "star_schema_load", root))
 
 
 def run_snowflake_schema_load(spark: SparkSession, root: str) -> DataFrame:
     """Store the snowflake dimensions and facts; return their row counts."""
-    return loads.load_snowflake_schema(_wh(spark, root), new_run_dir(spark, "snowflake_schema_load"))
+    return loads.load_snowflake_schema(_wh(spark, root), job_dir(spark, "snowflake_schema_load", root))
 
 
 def run_nightly_refresh_full(spark: SparkSession, root: str) -> DataFrame:
     """Load the star schema and rebuild the three stored summaries."""
-    return loads.nightly_refresh_full(_wh(spark, root), new_run_dir(spark, "nightly_refresh_full"))
+    return loads.nightly_refresh_full(_wh(spark, root), job_dir(spark, "nightly_refresh_full", root))
 
 
 def run_refresh_incremental(spark: SparkSession, root: str, cutoff: str = "2024-07-01 00:00:00") -> DataFrame:

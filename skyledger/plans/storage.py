@@ -16,6 +16,7 @@ that may be half replaced.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -49,6 +50,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The lasting folder of ``job`` over one source folder, which every rerun replaces."""
+    return f"{shared_root(spark)}/{job}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         _ = spark.read.parquet(path).schema
@@ -57,14 +63,27 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _declare(df: DataFrame, path: str) -> None:
+    """Store the schema of a partitioned table beside it, as a table without rows."""
+    df.limit(0).coalesce(1).write.mode("overwrite").parquet(f"{path}_schema")
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored rows with their declared types.
+
+    A partitioned table keeps its schema beside it: folder names would turn
+    text keys into numbers, and a table without rows has no file to ask.
+    """
+    if table_exists(spark, f"{path}_schema"):
+        return spark.read.schema(spark.read.parquet(f"{path}_schema").schema).parquet(path)
     return spark.read.parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df`` (a rerun replaces earlier output)."""
-    w = df.write.mode("overwrite")
+    """Replace the whole table at ``path`` with ``df`` (a rerun replaces earlier output)."""
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
+        _declare(df, path)
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
@@ -117,43 +136,42 @@ def replace_partitions(
 
     ``build(existing)`` receives the stored table (or ``None`` when it does not
     exist yet) and returns the complete new contents of every partition it
-    touches.  The result is staged, then swapped in with a dynamic partition
-    overwrite, then the batch is logged as committed; partitions not in the
-    result stay as they are.  The first write of a table needs no staging,
-    since its rows depend on no stored data.
+    touches.  The result is staged and logged as staged, then swapped in with a
+    dynamic partition overwrite and logged as committed; partitions not in the
+    result stay as they are.
 
     A batch already committed is skipped, so replaying it changes nothing.  A
-    batch staged but not committed (a stop during the swap) is swapped in again
-    from its staged copy, never rebuilt from a half-replaced table.
+    stop before the "staged" entry leaves the table untouched, and whatever was
+    staged is written anew.  A stop after it is mended by swapping in the staged
+    copy again, never by rebuilding from a half-replaced table.
     """
     log = CommitLog(spark, f"{table_path}_log")
-    if "committed" in log.states(batch_id):
+    states = log.states(batch_id)
+    if "committed" in states:
         return
     staged = f"{table_path}_staging/batch={batch_id}"
-    # A staged copy is readable only once its write job committed, so it is
-    # the record of the staged state; an interrupted staging write leaves
-    # nothing readable and is simply redone.
-    if not table_exists(spark, staged):
-        if not table_exists(spark, table_path):
-            # Nothing stored yet: the new rows depend on no stored data, so
-            # they go straight in; repeating this write gives the same table.
-            _overwrite_partitions(build(None), table_path, partition_cols)
-            log.record(batch_id, "committed")
-            return
-        write_table(build(read_table(spark, table_path)), staged)
+    if "staged" not in states:
+        existing = read_table(spark, table_path) if table_exists(spark, table_path) else None
+        write_table(build(existing), staged)
+        log.record(batch_id, "staged")
     swap_in(spark, staged, table_path, partition_cols)
     log.record(batch_id, "committed")
+    if "staged" not in states:
+        _remove(spark, staged)
 
 
-def _overwrite_partitions(df: DataFrame, table_path: str, partition_cols: list[str]) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(
-        table_path
-    )
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running call wrote itself."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
 
 
 def swap_in(spark: SparkSession, staged: str, table_path: str, partition_cols: list[str]) -> None:
     """Overwrite the partitions present in ``staged`` with its rows; others stay."""
-    _overwrite_partitions(read_table(spark, staged), table_path, partition_cols)
+    rows = read_table(spark, staged)
+    if not table_exists(spark, f"{table_path}_schema"):
+        _declare(rows, table_path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(table_path)
 
 
 def touched_partitions(df: DataFrame, partition_cols: list[str]) -> list[tuple]:

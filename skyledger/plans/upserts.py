@@ -11,7 +11,7 @@ staged copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.merge import merge_events, merge_latest
@@ -27,10 +27,10 @@ def flight_partition(df: DataFrame) -> DataFrame:
 
 
 def event_partition(df: DataFrame) -> DataFrame:
-    """Hash bucket of the event id; events without an id share bucket -1."""
+    """Hash bucket of the event id; events without an id go by the month they were loaded in (-yyyyMM)."""
     bucket = F.when(
         F.col("maintenance_id").isNotNull(), F.pmod(F.xxhash64("maintenance_id"), F.lit(EVENT_BUCKETS))
-    ).otherwise(F.lit(-1))
+    ).otherwise(-F.coalesce(F.date_format("loaded_at", "yyyyMM").cast("int"), F.lit(1)))
     return df.withColumn("bucket", bucket.cast("int"))
 
 
@@ -84,25 +84,31 @@ def current_events(spark: SparkSession, target: str) -> DataFrame:
     return read_table(spark, target).select(*CURRENT_EVENT_COLUMNS)
 
 
-def load_periods(df: DataFrame, fmt: str = "yyyy") -> list[str]:
-    """Distinct load periods of ``df`` in order: one short label per batch."""
-    return [r[0] for r in df.select(F.date_format("loaded_at", fmt).alias("p")).distinct().orderBy("p").collect()]
+def load_periods(df: DataFrame) -> list[int]:
+    """Distinct load years of ``df`` in order: one short label per batch."""
+    return [r[0] for r in df.select(F.year("loaded_at").alias("p")).distinct().orderBy("p").collect()]
 
 
-def merge_flights_in_load_order(spark: SparkSession, flights: DataFrame, target: str, fmt: str = "yyyy") -> DataFrame:
+def loaded_in(year: int) -> Column:
+    """Rows loaded in ``year``, as a range that the scan can use to skip data."""
+    first = lambda y: F.lit(f"{y}-01-01").cast("timestamp_ntz")
+    return (F.col("loaded_at") >= first(year)) & (F.col("loaded_at") < first(year + 1))
+
+
+def merge_flights_in_load_order(spark: SparkSession, flights: DataFrame, target: str) -> DataFrame:
     """Merge flight records batch by batch, one batch per load period, in order."""
-    for period in load_periods(flights, fmt):
-        batch = flights.where(F.date_format("loaded_at", fmt) == period)
+    for period in load_periods(flights):
+        batch = flights.where(loaded_in(period))
         upsert_flights(spark, target, batch, f"load-{period}")
     return current_flights(spark, target)
 
 
 def merge_events_in_load_order(
-    spark: SparkSession, maintenance_events: DataFrame, operation_interruptions: DataFrame, target: str, fmt: str = "yyyy"
+    spark: SparkSession, maintenance_events: DataFrame, operation_interruptions: DataFrame, target: str
 ) -> DataFrame:
     """Merge both event tables batch by batch, one batch per load period."""
     events = all_maintenance_events(maintenance_events, operation_interruptions)
-    for period in load_periods(events, fmt):
-        batch = events.where(F.date_format("loaded_at", fmt) == period)
+    for period in load_periods(events):
+        batch = events.where(loaded_in(period))
         upsert_events(spark, target, batch, f"load-{period}")
     return current_events(spark, target)
