@@ -39,13 +39,13 @@ def write_archives(pages: DataFrame, path: str) -> None:
     """Write (page_id, url, html) as compressed WARC files below ``path``.
 
     Of equal payloads of 100 bytes or more, that with the smallest page_id is
-    stored.  A NULL payload is empty.  Exactly repeated rows are one capture.
+    stored; a page without page_id is always stored.  A NULL payload is empty.  Exactly repeated rows are one capture.
     """
     url = F.regexp_replace(F.coalesce(F.col("url").cast("string"), F.lit("")), r"[\x00-\x20]", "%20")
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select("page_id", url.alias("url"), html.alias("html")).withColumn("digest", F.sha2("html", 256))
     rows = rows.withColumn("bytes", F.octet_length("html"))
-    originals = rows.where(F.col("bytes") >= REVISIT_BYTES).groupBy("digest").agg(
+    originals = rows.where((F.col("bytes") >= REVISIT_BYTES) & F.col("page_id").isNotNull()).groupBy("digest").agg(
         F.min(F.struct("page_id", "url")).alias("original"), F.max("page_id").alias("last")
     )
     originals = originals.where("original.page_id < last").drop("last")
