@@ -11,9 +11,8 @@ whole corpus, and two similar sets must share some of their rarest elements:
   small sets meet only if they share two rare elements;
 * a *large* set would have too many subsets, so its rarest elements are looked
   up in inverted lists;
-* the boundary between small and large is the size at which the subsets to
-  write and the list entries to read add up to the least work, both summed
-  over the whole corpus.
+* the boundary between small and large is the size at which subsets and list
+  entries add up to the fewest rows over the whole corpus.
 
 Elements that occur in one document only are dropped before anything is
 joined, which settles most documents.  Documents with equal sets are one
@@ -55,7 +54,7 @@ BLOCK_CODES = 4 << 20
 
 _SPREAD = "part int, chunk long, low binary, high binary, step binary, ids array<long>, sizes array<long>, digests array<long>"
 _SHARED = "chunk long, text binary, low binary, high binary, spread binary, ids array<long>, sizes array<long>, digests array<long>"
-_SETS = "doc_id long, n_shingles long, node long, rare int, scan_cost long, codes array<long>"
+_SETS = "doc_id long, n_shingles long, node long, rare int, codes array<long>"
 
 
 def shingle_codes(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -152,13 +151,10 @@ def _sets(table: pa.Table) -> pa.Table:
     shared = np.bincount(text, minlength=len(n))
     need = -(-SIMILARITY * n // 100)
     rare = np.where((n > 0) & (shared >= need), np.maximum(0, n - need + 1 - (n - shared)), 0)
-    edges = running(shared)
-    read = running(often)
-    scan = read[np.minimum(edges[:-1] + rare, len(often))] - read[edges[:-1]]
     keep = np.repeat(rare > 0, shared)
     lists = pa.ListArray.from_arrays(pa.array(running(np.where(rare > 0, shared, 0)), pa.int32()), pa.array(codes[keep]))
     return pa.table(
-        {"doc_id": ids, "n_shingles": sizes, "node": digests, "rare": pa.array(rare, pa.int32()), "scan_cost": scan, "codes": lists}
+        {"doc_id": ids, "n_shingles": sizes, "node": digests, "rare": pa.array(rare, pa.int32()), "codes": lists}
     )
 
 
@@ -168,18 +164,18 @@ def _parts(documents: DataFrame) -> int:
 
 
 def _boundary(sets: DataFrame) -> int:
-    """Largest size treated as small: the least subsets written plus list entries read."""
+    """Largest size treated as small: the least subsets written plus list entries written and read."""
     step = F.floor(F.log2("n_shingles") * 4)
-    subsets = F.col("rare").cast("long") * (F.col("rare") + 1) / 2
+    rare = F.col("rare").cast("long")
     steps = sets.groupBy(step.alias("step")).agg(
-        F.max("n_shingles").alias("top"), F.sum(subsets).alias("subsets"), F.sum("scan_cost").alias("scan")
+        F.max("n_shingles").alias("top"), F.sum(rare * (rare + 1) / 2).alias("subsets"), F.sum(rare).alias("entries")
     )
     rows = sorted(steps.collect(), key=lambda r: r["step"])
-    best, boundary = sum(r["scan"] for r in rows), 0
+    best, boundary = sum(r["entries"] for r in rows), 0
     for k, row in enumerate(rows):
-        read = sum(r["scan"] for r in rows if 100 * r["top"] >= SIMILARITY * row["top"])
-        cost = sum(r["subsets"] for r in rows[: k + 1]) + (read if k + 1 < len(rows) else 0)
-        if cost < best:
+        listed = sum(r["entries"] for r in rows if 100 * r["top"] > SIMILARITY * row["top"])
+        cost = sum(r["subsets"] for r in rows[: k + 1]) + (listed if k + 1 < len(rows) else 0)
+        if cost <= best:
             best, boundary = cost, row["top"]
     return boundary
 
