@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import blank_to_null, days_in_month, normalize_serial, positive_ratio, ratio
 from skyledger.operators.kpis import cancellation_rate, delay_rate, dispatch_reliability
+from skyledger.operators.snowflake import SNOWFLAKE_MEASURES
 
 ROLLUP_MEASURES = ["fh", "to", "cn", "dy", "tdd", "ados", "adis"]
 
@@ -77,6 +78,45 @@ def drill_across(cubes: list[DataFrame], keys: list[str]) -> DataFrame:
     return stacked.groupBy(*keys).agg(*[F.max(m).alias(m) for m in measures])
 
 
+def drill_across_monthly(monthly: DataFrame, snowflake_monthly: DataFrame, dim_aircraft: DataFrame) -> DataFrame:
+    """Star and snowflake measures of each aircraft-month side by side.
+
+    Cells of either cube are kept; a cube without the cell has only NULLs.
+    Snowflake measures carry the prefix ``snow_``.
+    """
+    key = ["aircraft_registration", "year", "month"]
+    measures = [c for c in snowflake_monthly.columns if c not in ("aircraft_registration", "month_id", "year")]
+    snow = snowflake_monthly.select(
+        "aircraft_registration",
+        F.substring("month_id", 1, 4).cast("smallint").alias("year"),
+        F.substring("month_id", 6, 2).cast("smallint").alias("month"),
+        *[F.col(c).alias(f"snow_{c}") for c in measures],
+    )
+    cells = drill_across([monthly.drop("model"), snow], key)
+    models = dim_aircraft.select("aircraft_registration", "model")
+    return cells.join(models, "aircraft_registration", "left").select(
+        "aircraft_registration", "model", "year", "month", *[c for c in cells.columns if c not in key]
+    )
+
+
+def rollup_by_model_year_snowflake(snowflake_monthly: DataFrame, dim_aircraft: DataFrame) -> DataFrame:
+    """Yearly utilization and reliability per model from the snowflake's aircraft-months."""
+    sums = [*SNOWFLAKE_MEASURES, "days_in_service"]
+    rows = snowflake_monthly.join(dim_aircraft.select("aircraft_registration", "model"), "aircraft_registration", "left")
+    totals = rows.groupBy("model", "year").agg(
+        F.count_distinct("aircraft_registration").alias("aircraft"), *[F.sum(m).alias(m) for m in sums]
+    )
+    cycles, delays, cancelled, days = (F.col(c) for c in ("flight_cycles", "delays", "cancellations", "days_in_service"))
+    return totals.select(
+        "*",
+        positive_ratio(F.col("flight_hours"), days).alias("du"),
+        positive_ratio(cycles, days).alias("dc"),
+        delay_rate(delays, cycles).alias("dyr"),
+        cancellation_rate(cancelled, cycles).alias("cnr"),
+        dispatch_reliability(delays, cancelled, cycles).alias("tdr"),
+    )
+
+
 AIRCRAFT_LEVELS = {
     "aircraft": ["manufacturer", "model", "aircraft_registration"],
     "model": ["manufacturer", "model"],

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import cube, flight_id, quality, reconcile, star, summaries
-from skyledger.plans import loads, quality_jobs, refresh, upserts
+from skyledger.operators import cube, defects, flight_id, planning, quality, reconcile, star, summaries
+from skyledger.plans import fleet_report, loads, quality_jobs, refresh, upserts
 from skyledger.plans.storage import job_dir, new_run_dir, write_table
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources import scans
@@ -298,6 +298,54 @@ def run_star_snowflake_comparison(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.star_snowflake_comparison(wh.monthly_summary, wh.snowflake_monthly_utilization)
 
 
+def run_drill_across_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Star and snowflake measures side by side per aircraft-month."""
+    wh = _wh(spark, root)
+    return cube.drill_across_monthly(wh.monthly_summary, wh.snowflake_monthly_utilization, wh.dim_aircraft)
+
+
+def run_rollup_by_model_year_snowflake(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly utilization and reliability per model from the snowflake daily fact."""
+    wh = _wh(spark, root)
+    return cube.rollup_by_model_year_snowflake(wh.snowflake_monthly_utilization, wh.dim_aircraft)
+
+
+# -- planning and defects ------------------------------------------------------------
+def run_slot_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Maintenance slots that overlap each other or a scheduled flight."""
+    s = Sources(spark, root)
+    return planning.slot_overlaps(s.maintenance_slots, s.flights)
+
+
+def run_planned_ground_time_use(spark: SparkSession, root: str) -> DataFrame:
+    """Planned maintenance time and how much of it was used, per aircraft-month."""
+    wh = _wh(spark, root)
+    return planning.planned_ground_time_use(wh.src.maintenance_slots, wh.events)
+
+
+def run_recurring_orders_due(spark: SparkSession, root: str, as_of: str = "2025-01-01") -> DataFrame:
+    """Recurring orders with the part of their interval used at ``as_of``."""
+    s = Sources(spark, root)
+    return planning.recurring_orders_due(s.forecasted_orders, s.flights, as_of)
+
+
+def run_deferred_defects_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Open and overdue deferred defects per aircraft and day."""
+    return defects.deferred_defects_by_day(Sources(spark, root).logbook_orders)
+
+
+def run_dispatch_losses_by_subsystem(spark: SparkSession, root: str) -> DataFrame:
+    """Dispatch reliability lost to technical interruptions per model and subsystem."""
+    wh = _wh(spark, root)
+    return defects.dispatch_losses_by_subsystem(wh.src.operation_interruptions, wh.src.flights, wh.dim_aircraft)
+
+
+def run_monthly_fleet_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly KPIs over validated, current rows; every step's tables are stored."""
+    out = job_dir(spark, "monthly_fleet_report", root)
+    return fleet_report.monthly_fleet_report(spark, Sources(spark, root), out)
+
+
 # -- stored loads and refreshes -------------------------------------------------------
 def run_star_schema_load(spark: SparkSession, root: str) -> DataFrame:
     """Store the star dimensions and facts; return their row counts."""
