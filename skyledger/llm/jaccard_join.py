@@ -52,8 +52,8 @@ CROWDED = 16
 #: Elements in one block of sets.
 BLOCK_CODES = 4 << 20
 
-_SPREAD = "part int, chunk long, low binary, high binary, step binary, ids array<long>, sizes array<long>, digests array<long>"
-_SHARED = "chunk long, text binary, low binary, high binary, spread binary, ids array<long>, sizes array<long>, digests array<long>"
+_SPREAD = "part int, chunk long, low binary, high binary, step binary, times binary, ids array<long>, sizes array<long>, digests array<long>, again array<long>"
+_SHARED = "chunk long, text binary, low binary, high binary, spread binary, ids array<long>, sizes array<long>, digests array<long>, again array<long>"
 _SETS = "doc_id long, n_shingles long, node long, rare int, codes array<long>"
 
 
@@ -73,7 +73,12 @@ def shingle_codes(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _spread(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """Deal every shingle of every text out by its code, a few bytes each."""
+    """Deal the distinct shingles of each chunk of texts out by their codes, a few bytes each.
+
+    Of the texts in a chunk that have the same shingle, one refers to it for
+    all; the others wait for the answer in the list ``again``.  So a shingle
+    that a large part of the corpus has costs one reference per chunk.
+    """
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
         for first, data, offsets in chunks(batch.column("text")):
@@ -83,9 +88,20 @@ def _spread(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Record
             edges = np.searchsorted(texts, np.arange(len(offsets)))
             mixed = running(mix(codes))
             digests = (mixed[edges[1:]] - mixed[edges[:-1]]).view(np.int64)
+            order = np.argsort(codes)
+            new = np.ones(len(order), bool)
+            new[1:] = codes[order[1:]] != codes[order[:-1]]
+            times = np.diff(np.append(np.flatnonzero(new), len(order)))
+            again = texts[order[~new]].astype(np.uint64) << np.uint64(CODE_BITS) | codes[order[~new]]
+            texts, codes = texts[order[new]], codes[order[new]]
             part, rest = (codes % np.uint64(parts)).astype(np.int64), codes // np.uint64(parts)
             blobs = parts_by_group(
-                part, parts, low=rest.astype(np.uint32), high=(rest >> np.uint64(32)).astype(np.uint8), step=texts.astype(np.uint16)
+                part,
+                parts,
+                low=rest.astype(np.uint32),
+                high=(rest >> np.uint64(32)).astype(np.uint8),
+                step=texts.astype(np.uint16),
+                times=times.astype(np.uint16),
             )
             rows = len(blobs["part"])
             yield columns_of(_SPREAD, rows, chunk=pa.array(np.full(rows, number)), **blobs)
@@ -97,6 +113,7 @@ def _spread(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Record
                 ids=one_list(batch.column("doc_id").slice(first, len(offsets) - 1), 1),
                 sizes=one_list(pa.array(np.diff(edges)), 1),
                 digests=one_list(pa.array(digests), 1),
+                again=one_list(pa.array(again.view(np.int64)), 1),
             )
 
 
@@ -104,7 +121,7 @@ def _shared(table: pa.Table, parts: int) -> pa.Table:
     """Of the shingles dealt to one part, those of two texts or more, sent back to their chunks."""
     listed = table.filter(table["ids"].is_valid())
     blobs = table.filter(table["low"].is_valid())
-    out = [columns_of(_SHARED, len(listed), chunk=listed["chunk"].combine_chunks(), **{n: listed[n].combine_chunks().cast(pa.list_(pa.int64())) for n in ("ids", "sizes", "digests")})]
+    out = [columns_of(_SHARED, len(listed), chunk=listed["chunk"].combine_chunks(), **{n: listed[n].combine_chunks().cast(pa.list_(pa.int64())) for n in ("ids", "sizes", "digests", "again")})]
     if len(blobs):
         low, high = joined(blobs["low"], "u4"), joined(blobs["high"], "u1")
         text = joined(blobs["step"], "u2")
@@ -113,8 +130,8 @@ def _shared(table: pa.Table, parts: int) -> pa.Table:
         codes = high.astype(np.uint64) << np.uint64(32) | low
         order = np.argsort(codes)
         starts = np.flatnonzero(np.concatenate([[True], np.diff(codes[order]) > 0]))
-        counts = np.diff(np.append(starts, len(order)))
-        often = np.repeat(counts, counts)
+        texts = np.add.reduceat(joined(blobs["times"], "u2")[order], starts, dtype=np.int64)
+        often = np.repeat(texts, np.diff(np.append(starts, len(order))))
         order, often = order[often > 1], often[often > 1]
         part = np.uint64(table["part"][0].as_py())
         whole = codes[order] * np.uint64(parts) + part
@@ -145,6 +162,12 @@ def _sets(table: pa.Table) -> pa.Table:
     text = joined(table["text"], "u2").astype(np.int64)
     codes = joined(table["high"], "u2").astype(np.int64) << 32 | joined(table["low"], "u4")
     often = joined(table["spread"], "u2").astype(np.int64)
+    again = listed["again"].combine_chunks().flatten().to_numpy().view(np.uint64)
+    same = (again & np.uint64((1 << CODE_BITS) - 1)).astype(np.int64)
+    order = np.argsort(codes)
+    often = np.concatenate([often, often[order[np.searchsorted(codes, same, sorter=order)]]])
+    text = np.concatenate([text, (again >> np.uint64(CODE_BITS)).astype(np.int64)])
+    codes = np.concatenate([codes, same])
     order = np.argsort(codes, kind="stable")
     order = order[np.argsort((text << 16 | often)[order], kind="stable")]
     text, codes, often = text[order], codes[order], often[order]

@@ -77,8 +77,24 @@ def plan_groups(counts: dict[int, int], limit: int = GROUP_SUFFIXES) -> tuple[np
     return first, split, int(group) + 1
 
 
+def _has_earlier(paths: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether each suffix has an equal one in a document with a smaller doc_id."""
+    later = np.zeros(len(paths), bool)
+    if len(paths):
+        leaves = np.argsort(paths)
+        nodes = np.flatnonzero(np.concatenate([[True], np.diff(paths[leaves]) > 0]))
+        earliest = np.repeat(np.minimum.reduceat(docs[leaves], nodes), np.diff(np.append(nodes, len(leaves))))
+        later[leaves] = docs[leaves] > earliest
+    return later
+
+
 def _deal(batches: Iterator[pa.RecordBatch], first_group: np.ndarray, split: np.ndarray, groups: int) -> Iterator[pa.RecordBatch]:
-    """Deal the suffixes out to their groups, a few bytes each, and each chunk's list of documents along."""
+    """Deal the suffixes out to their groups, a few bytes each, and each chunk's list of documents along.
+
+    Of equal suffixes in one chunk only the earliest document's go; the others
+    are settled here.  So a passage that a large part of the corpus has costs
+    one suffix per chunk.
+    """
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
         known = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
@@ -88,6 +104,10 @@ def _deal(batches: Iterator[pa.RecordBatch], first_group: np.ndarray, split: np.
             here = slice(first, first + len(words.count))
             named = known[here][words.text[at]]
             at, paths, slots = at[named], paths[named], slots[named]
+            docs = ids[here][words.text[at]]
+            later = _has_earlier(paths, docs)
+            settled = at[later]
+            at, paths, slots, docs = at[~later], paths[~later], slots[~later], docs[~later]
             part = first_group[slots] + (paths >> np.uint64(40)).astype(np.int64) % split[slots]
             blobs = parts_by_group(
                 part,
@@ -97,13 +117,14 @@ def _deal(batches: Iterator[pa.RecordBatch], first_group: np.ndarray, split: np.
                 high=(paths >> np.uint64(48)).astype(np.uint8),
                 at=at.astype(np.uint16),
                 block=(at >> 16).astype(np.uint16),
-                doc=ids[here][words.text[at]],
+                doc=docs,
             )
             rows = len(blobs["part"])
             yield columns_of(_SUFFIXES, rows, chunk=pa.array(np.full(rows, number)), **blobs)
             lists = {n: one_list(batch.column(c)[here], 1) for n, c in (("ids", "doc_id"), ("versions", "version"))}
-            firsts = one_list(pa.array(words.first[:-1].astype(np.int64)), 1)
-            yield columns_of(_SUFFIXES, 1, part=pa.array([number % groups], pa.int32()), chunk=pa.array([number]), firsts=firsts, **lists)
+            lists["firsts"] = one_list(pa.array(words.first[:-1].astype(np.int64)), 1)
+            lists["at"], lists["block"] = (pa.array([x.astype(np.uint16).tobytes()], pa.binary()) for x in (settled, settled >> 16))
+            yield columns_of(_SUFFIXES, 1, part=pa.array([number % groups], pa.int32()), chunk=pa.array([number]), **lists)
 
 
 def _later(group: pa.Table) -> pa.Table:
@@ -112,17 +133,15 @@ def _later(group: pa.Table) -> pa.Table:
     blobs = group.filter(group["low"].is_valid())
     as_list = pa.list_(pa.int64())
     lists = {n: listed[n].combine_chunks().cast(as_list) for n in ("ids", "versions", "firsts")}
-    out = [columns_of(_LATER, len(listed), chunk=listed["chunk"].combine_chunks(), **lists)]
+    settled = {n: listed[n].combine_chunks() for n in ("chunk", "at", "block")}
+    out = [columns_of(_LATER, len(listed), **settled, **lists)]
     if len(blobs):
         paths = joined(blobs["low"], "u4") | joined(blobs["mid"], "u2").astype(np.uint64) << np.uint64(32)
         paths |= joined(blobs["high"], "u1").astype(np.uint64) << np.uint64(48)
         docs = joined(blobs["doc"], "i8")
         lengths = np.array([len(x.as_buffer()) // 4 for c in blobs["low"].chunks for x in c])
         source = np.repeat(np.arange(len(lengths)), lengths)
-        leaves = np.argsort(paths)
-        nodes = np.flatnonzero(np.concatenate([[True], np.diff(paths[leaves]) > 0]))
-        earliest = np.repeat(np.minimum.reduceat(docs[leaves], nodes), np.diff(np.append(nodes, len(leaves))))
-        later = leaves[docs[leaves] > earliest]
+        later = np.flatnonzero(_has_earlier(paths, docs))
         at, block = joined(blobs["at"], "u2")[later], joined(blobs["block"], "u2")[later]
         back = parts_by_group(source[later], len(lengths), at=at, block=block)
         chunk = blobs["chunk"].to_numpy()[back.pop("part").to_numpy()]
