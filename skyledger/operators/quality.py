@@ -134,19 +134,14 @@ def check_primary_key(tables: dict[str, DataFrame], identifiers: dict[str, str]
     ``rows`` counts the rows holding the value; ``distinct_rows`` the distinct
     whole rows among them (NULLs equal), so 1 means exact repeats only.
     Repeated keys are found first with a key-only aggregation; only the rows
-    holding them (found by a join that is broadcast when the key set is
-    small) go through the whole-row count, so a table with few repeats never
-    shuffles its full rows.
+    holding them, found by a semi-join, and those without a key go through the
+    whole-row count.
     """
     frames = []
     for name, key in identifiers.items():
         df = tables[name]
-        repeated = (
-            df.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") >= 2).select(key, F.lit(True).alias("_rep"))
-        )
-        suspects = (
-            df.join(repeated, key, "left").where(F.col("_rep").isNotNull() | F.col(key).isNull()).select(*df.columns)
-        )
+        repeated = df.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") >= 2).select(key)
+        suspects = df.join(repeated, key, "left_semi").select(*df.columns).unionByName(df.where(F.col(key).isNull()))
         per_row = suspects.groupBy(*df.columns).agg(F.count("*").alias("_n"))
         per_key = per_row.groupBy(key).agg(F.sum("_n").alias("rows"), F.count("*").alias("distinct_rows"))
         frames.append(

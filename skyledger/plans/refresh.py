@@ -12,7 +12,11 @@ twice.  The result equals a full rebuild over all rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from datetime import date, timedelta
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import month_id, plus_seconds
@@ -52,6 +56,12 @@ def _replace_keys(
     replace_partitions(spark, path, step, build, loads.PARTITION_COLUMNS)
 
 
+def _keep_keys(spark: SparkSession, keys: DataFrame, path: str) -> DataFrame:
+    """Store the keys an increment touches, so that later steps don't derive them from its rows again."""
+    write_table(keys, path)
+    return read_table(spark, path)
+
+
 def refresh_incremental(spark: SparkSession, increment: Sources, out_dir: str, batch_id: str) -> DataFrame:
     """Apply an increment of new source rows to a warehouse built by the nightly refresh.
 
@@ -78,6 +88,7 @@ def refresh_incremental(spark: SparkSession, increment: Sources, out_dir: str, b
     affected = union_all(
         [loads.with_time_partitions(df).select(*KEY) for df in new_facts.values()]
     ).distinct()
+    affected = _keep_keys(spark, affected, f"{sums['monthly_summary']}_touched")
     parts = touched_partitions(affected, loads.PARTITION_COLUMNS)
     if not parts:
         return loads.stored_monthly(spark, out_dir)
@@ -127,14 +138,33 @@ def _extend_calendar(spark: SparkSession, path: str, new: Warehouse) -> None:
 UTILIZATION_KEY = ["aircraft_registration", "date"]
 
 
+def month_runs(months: list[str]) -> list[tuple[date, date]]:
+    """First day and end (exclusive) of each run of neighbouring months, given as yyyy-MM."""
+    runs: list[tuple[date, date]] = []
+    for month in sorted(months):
+        first = date.fromisoformat(f"{month}-01")
+        end = (first + timedelta(days=31)).replace(day=1)
+        if runs and runs[-1][1] == first:
+            runs[-1] = (runs[-1][0], end)
+        else:
+            runs.append((first, end))
+    return runs
+
+
+def _in_months(months: list[str], within: Callable[[Column, Column], Column]) -> Column:
+    """Whether ``within(start, end)`` holds for a run of the given months; plain ranges that a scan can use."""
+    as_time = lambda day: F.lit(day.isoformat()).cast("timestamp_ntz")
+    return reduce(lambda a, b: a | b, [within(as_time(lo), as_time(hi)) for lo, hi in month_runs(months)], F.lit(False))
+
+
 def refresh_utilization_incremental(
     spark: SparkSession, everything: Sources, increment: Sources, path: str, batch_id: str
 ) -> DataFrame:
     """Recompute the aircraft-days touched by an increment in the stored utilization fact.
 
     Touched days are the scheduled days of new flights and every day a new
-    event covers.  They are recomputed from all rows, restricted by literal
-    date bounds first so the flight scan prunes row groups, then swapped into
+    event covers.  They are recomputed from the rows of the touched months
+    only, so one late row does not reopen all months since, then swapped into
     their month partitions.  Returns the stored fact.
     """
     new = Warehouse(increment)
@@ -146,21 +176,17 @@ def refresh_utilization_incremental(
         .distinct()
         .withColumn("part_month", month_id("date"))
     )
+    touched = _keep_keys(spark, touched, f"{path}_touched")
     parts = touched_partitions(touched, ["part_month"])
     if not parts:
         return read_table(spark, path).select(*loads.UTILIZATION_COLUMNS)
-    months = sorted(p[0] for p in parts if p[0] is not None)
-    lo, hi = f"{months[0]}-01", f"{months[-1]}-01"
+    months = [p[0] for p in parts if p[0] is not None]
 
     full = Warehouse(everything)
-    start = F.lit(lo).cast("timestamp_ntz")
-    end = F.add_months(F.lit(hi).cast("date"), 1).cast("timestamp_ntz")
-    window = (F.col("scheduled_departure") >= start) & (F.col("scheduled_departure") < end)
-    flights = star.fact_flight(full.src.flights.where(window))
+    departure, event_end = F.col("scheduled_departure"), plus_seconds("start_time", "duration_seconds")
+    flights = star.fact_flight(full.src.flights.where(_in_months(months, lambda lo, hi: (departure >= lo) & (departure < hi))))
     # Only events overlapping the touched months can contribute to them.
-    overlapping = full.events.where(
-        (F.col("start_time") < end) & (plus_seconds("start_time", "duration_seconds") > start)
-    )
+    overlapping = full.events.where(_in_months(months, lambda lo, hi: (F.col("start_time") < hi) & (event_end > lo)))
     pieces = snowflake.out_of_service_by_day(overlapping)
     fresh = snowflake.fact_aircraft_utilization(flights, pieces, full.dim_aircraft).join(
         touched.select(*UTILIZATION_KEY), UTILIZATION_KEY, "left_semi"
