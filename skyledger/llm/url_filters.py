@@ -2,8 +2,8 @@
 
 List entries are dated: each adds or removes a domain, or a path below one.
 They become validity intervals, and every capture is judged by the entries that
-were active when it was fetched, for its host, the domains above it and the
-folders above its page.  Everything runs as built-in DataFrame functions.
+were active when it was fetched, for its host, the domains above it, the page and
+all folders above it.  Everything runs as built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -11,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Folders below the host that an entry may name.
-FOLDERS = 3
-
 
 def normalised(pattern: Column) -> Column:
     """Lower case, without scheme, user, port, "www.", query, fragment and final slash."""
@@ -37,12 +34,11 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 
 def _keys(address: Column) -> Column:
-    """The host, every domain above it, and the first folders below it."""
+    """The host, every domain above it, every folder above the page, and the page."""
     parts = F.split(address, "/")
     labels = F.split(parts[0], r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    deepest = F.least(F.size(parts), F.lit(FOLDERS + 1))
-    folders = F.transform(F.sequence(F.lit(1), deepest), lambda i: F.array_join(F.slice(parts, 1, i), "/"))
+    folders = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, 1, i), "/"))
     return F.array_distinct(F.concat(domains, folders))
 
 
