@@ -23,10 +23,10 @@ class Scratch:
         self.written += 1
         return f"{self.folder}/{self.written:03d}-{name}"
 
-    def store(self, df: DataFrame, name: str) -> DataFrame:
+    def store(self, df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
         """Write ``df`` as Parquet and return the stored rows."""
         path = self.path(name)
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
         stored = self.spark.read.schema(df.schema).parquet(path)
         stored.scratch_path = path
         return stored

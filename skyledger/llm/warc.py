@@ -17,16 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.scratch import Scratch
+
 #: Smaller payloads are always stored.
 REVISIT_BYTES = 100
 PAGES_PER_FILE = 1000
 _END = "\r\n"
 
 
-def _identifier(page_id: Column, url: Column) -> Column:
-    return F.concat(F.coalesce(page_id.cast("string"), F.lit("none")), F.lit("."), F.lower(F.hex(F.xxhash64(url))))
-
-
 def _record(kind: str | Column, name: Column, headers: dict[str, Column], block: Column) -> Column:
     """One WARC record without its terminator; headers that are NULL are left out."""
     kind = F.lit(kind) if isinstance(kind, str) else kind
@@ -39,19 +37,23 @@ def write_archives(pages: DataFrame, path: str) -> None:
     """Write (page_id, url, html) as compressed WARC files below ``path``.
 
     Of equal payloads of 100 bytes or more, that with the smallest page_id is
-    stored; a page without page_id is always stored.  A NULL payload is empty.  Exactly repeated rows are one capture.
+    stored; a page without page_id is always stored.  A NULL payload is empty.
+    Every row is a capture of its own, also where page_id and url repeat: its
+    identifier is drawn at random and stored before any record refers to it.
     """
     url = F.regexp_replace(F.coalesce(F.col("url").cast("string"), F.lit("")), r"[\x00-\x20]", "%20")
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select("page_id", url.alias("url"), html.alias("html")).withColumn("digest", F.sha2("html", 256))
-    rows = rows.withColumn("bytes", F.octet_length("html"))
+    identifier = F.concat(F.coalesce(F.col("page_id").cast("string"), F.lit("none")), F.lit("."), F.expr("uuid()"))
+    scratch = Scratch(pages.sparkSession, "warc")
+    rows = scratch.store(rows.withColumn("bytes", F.octet_length("html")).withColumn("capture", identifier), "pages", "zstd")
     originals = rows.where((F.col("bytes") >= REVISIT_BYTES) & F.col("page_id").isNotNull()).groupBy("digest").agg(
-        F.min(F.struct("page_id", "url")).alias("original"), F.max("page_id").alias("last")
+        F.min(F.struct("page_id", "capture")).alias("original"), F.max("page_id").alias("last")
     )
     originals = originals.where("original.page_id < last").drop("last")
     marked = rows.join(originals, "digest", "left").withColumn("again", F.coalesce(F.col("page_id") > F.col("original.page_id"), F.lit(False)))
 
-    name = lambda part, page="page_id", address="url": F.concat(F.lit("<urn:capture:"), _identifier(F.col(page), F.col(address)), F.lit(f":{part}>"))
+    name = lambda part, capture="capture": F.concat(F.lit("<urn:capture:"), F.col(capture), F.lit(f":{part}>"))
     when = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     common = {"WARC-Date": when, "WARC-Target-URI": F.col("url")}
     linked = common | {"WARC-Concurrent-To": name("response")}
@@ -63,7 +65,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         common
         | {
             "WARC-Payload-Digest": F.concat(F.lit("sha256:"), F.col("digest")),
-            "WARC-Refers-To": F.when(F.col("again"), name("response", "original.page_id", "original.url")),
+            "WARC-Refers-To": F.when(F.col("again"), name("response", "original.capture")),
             "WARC-Profile": F.when(F.col("again"), "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
             "Content-Type": F.lit("application/http; msgtype=response"),
         },
@@ -72,6 +74,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     metadata = _record("metadata", name("metadata"), linked | {"Content-Type": F.lit("application/warc-fields")}, F.concat(F.lit("pageId: "), F.coalesce(F.col("page_id").cast("string"), F.lit(""))))
     archive = marked.select(F.concat_ws(_END * 2, request, response, metadata).alias("value"))
     archive.write.option("lineSep", _END * 2).option("compression", "gzip").option("maxRecordsPerFile", PAGES_PER_FILE).text(path)
+    scratch.drop(rows)
 
 
 def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
