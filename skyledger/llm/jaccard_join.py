@@ -52,9 +52,9 @@ CROWDED = 16
 #: Elements in one block of sets.
 BLOCK_CODES = 4 << 20
 
-_SPREAD = "part int, chunk long, low binary, high binary, step binary, times binary, ids array<long>, sizes array<long>, digests array<long>, again array<long>"
-_SHARED = "chunk long, text binary, low binary, high binary, spread binary, ids array<long>, sizes array<long>, digests array<long>, again array<long>"
-_SETS = "doc_id long, n_shingles long, node long, rare int, codes array<long>"
+_SPREAD = "part int, chunk long, low binary, high binary, step binary, times binary, ids array<long>, versions array<long>, sizes array<long>, digests array<long>, again array<long>"
+_SHARED = "chunk long, text binary, low binary, high binary, spread binary, ids array<long>, versions array<long>, sizes array<long>, digests array<long>, again array<long>"
+_SETS = "doc_id long, version long, n_shingles long, node long, rare int, codes array<long>"
 
 
 def shingle_codes(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -111,6 +111,7 @@ def _spread(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Record
                 part=pa.array([number % parts], pa.int32()),
                 chunk=pa.array([number]),
                 ids=one_list(batch.column("doc_id").slice(first, len(offsets) - 1), 1),
+                versions=one_list(batch.column("version").slice(first, len(offsets) - 1), 1),
                 sizes=one_list(pa.array(np.diff(edges)), 1),
                 digests=one_list(pa.array(digests), 1),
                 again=one_list(pa.array(again.view(np.int64)), 1),
@@ -121,7 +122,7 @@ def _shared(table: pa.Table, parts: int) -> pa.Table:
     """Of the shingles dealt to one part, those of two texts or more, sent back to their chunks."""
     listed = table.filter(table["ids"].is_valid())
     blobs = table.filter(table["low"].is_valid())
-    out = [columns_of(_SHARED, len(listed), chunk=listed["chunk"].combine_chunks(), **{n: listed[n].combine_chunks().cast(pa.list_(pa.int64())) for n in ("ids", "sizes", "digests", "again")})]
+    out = [columns_of(_SHARED, len(listed), chunk=listed["chunk"].combine_chunks(), **{n: listed[n].combine_chunks().cast(pa.list_(pa.int64())) for n in ("ids", "versions", "sizes", "digests", "again")})]
     if len(blobs):
         low, high = joined(blobs["low"], "u4"), joined(blobs["high"], "u1")
         text = joined(blobs["step"], "u2")
@@ -157,7 +158,7 @@ def _sets(table: pa.Table) -> pa.Table:
     empty list.
     """
     listed = table.filter(table["ids"].is_valid())
-    ids, sizes, digests = (listed[n].combine_chunks().flatten() for n in ("ids", "sizes", "digests"))
+    ids, versions, sizes, digests = (listed[n].combine_chunks().flatten() for n in ("ids", "versions", "sizes", "digests"))
     n = sizes.to_numpy()
     text = joined(table["text"], "u2").astype(np.int64)
     codes = joined(table["high"], "u2").astype(np.int64) << 32 | joined(table["low"], "u4")
@@ -177,7 +178,7 @@ def _sets(table: pa.Table) -> pa.Table:
     keep = np.repeat(rare > 0, shared)
     lists = pa.ListArray.from_arrays(pa.array(running(np.where(rare > 0, shared, 0)), pa.int32()), pa.array(codes[keep]))
     return pa.table(
-        {"doc_id": ids, "n_shingles": sizes, "node": digests, "rare": pa.array(rare, pa.int32()), "codes": lists}
+        {"doc_id": ids, "version": versions, "n_shingles": sizes, "node": digests, "rare": pa.array(rare, pa.int32()), "codes": lists}
     )
 
 
@@ -337,17 +338,17 @@ def _groups(scratch: Scratch, signatures: DataFrame, sets: DataFrame) -> DataFra
     return merged
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every row of ``documents`` (doc_id, text, ...).
+def _version(text: Column) -> Column:
+    """A hash of the text, which tells rows that repeat a doc_id apart."""
+    return F.xxhash64(text.cast("string"))
 
-    ``component_id`` is the smallest doc_id of the row's group.  A NULL or
-    wordless text has no shingles, is linked with nothing and is its own
-    group.  Rows that repeat a doc_id are kept and judged by their own texts;
-    a NULL doc_id never names a group unless the whole group has none.  Other
-    columns are ignored.
-    """
+
+def _placed(documents: DataFrame) -> DataFrame:
+    """``near_duplicates`` with the ``version`` of each row's text."""
     scratch = Scratch(documents.sparkSession, "near-duplicates")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), _version(F.col("text")).alias("version")
+    )
     parts = _parts(texts)
     rows = scratch.store(
         texts.mapInArrow(lambda batches: _spread(batches, parts), _SPREAD)
@@ -363,11 +364,23 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     groups = _groups(scratch, signatures, sets)
     scratch.drop(signatures, sets)
 
-    placed = rows.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
+    placed = rows.select("doc_id", "version", "n_shingles", "node").join(groups, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     least = placed.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    filled = placed.where("n_shingles > 0").join(least, "component").select("doc_id", "n_shingles", "component_id")
-    return filled.union(placed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    filled = placed.where("n_shingles > 0").join(least, "component").select("doc_id", "version", "n_shingles", "component_id")
+    return filled.union(placed.where("n_shingles = 0").select("doc_id", "version", "n_shingles", F.col("doc_id").alias("component_id")))
+
+
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id) of every row of ``documents`` (doc_id, text, ...).
+
+    ``component_id`` is the smallest doc_id of the row's group.  A NULL or
+    wordless text has no shingles, is linked with nothing and is its own
+    group.  Rows that repeat a doc_id are kept and judged by their own texts;
+    a NULL doc_id never names a group unless the whole group has none.  Other
+    columns are ignored.
+    """
+    return _placed(documents).drop("version")
 
 
 def keep_one_per_group(documents: DataFrame) -> DataFrame:
@@ -375,7 +388,8 @@ def keep_one_per_group(documents: DataFrame) -> DataFrame:
 
     The document with the group's smallest doc_id stays.  Documents without
     words or without a doc_id stay; exactly repeated rows are one document.
+    Rows that share a doc_id but not their text are judged one by one.
     """
-    found = near_duplicates(documents)
-    dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(dropped.hint("merge"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    dropped = _placed(documents).where("doc_id <> component_id").select("doc_id", "version").distinct()
+    same = (documents["doc_id"] == dropped["doc_id"]) & (_version(documents["text"]) == dropped["version"])
+    return documents.join(dropped.hint("merge"), same, "left_anti").dropDuplicates(["doc_id", "text"])

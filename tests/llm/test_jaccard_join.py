@@ -76,6 +76,12 @@ def test_repeated_and_missing_ids(spark):
     assert sorted((r.doc_id, r.text) for r in kept.collect() if r.doc_id) == [(5, text), (8, None)]
 
 
+def test_only_the_copy_goes_where_an_id_names_two_texts(spark):
+    copy, other = "one two three four five six seven", "a text that is like no other text here"
+    df = spark.createDataFrame([(5, copy, "a", 1), (7, copy, "b", 2), (7, other, "c", 3)], SCHEMA)
+    assert sorted((r.doc_id, r.text) for r in keep_one_per_group(df).collect()) == [(5, copy), (7, other)]
+
+
 def test_no_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(empty).collect() == [] == keep_one_per_group(empty).collect()
