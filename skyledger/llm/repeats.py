@@ -1,14 +1,15 @@
-"""Passages that occur in several documents, found with partitioned suffix trees.
-
-Every word of the corpus starts a suffix, followed for 50 words.  Suffixes are
-split into groups that fit in memory by a prefix of variable length: those
-whose first two words are rare in the corpus go together by these two words;
-where a two-word prefix starts too many suffixes, they are split further by
-their longer prefixes.  Each group's suffixes are sorted into the leaves of
-its subtree.  An inner node 50 words deep stands for a passage that starts in
-several places, and the smallest doc_id under it keeps the passage.  Paths
-are compared by their hashes, since the words themselves stay with their
-documents.
+"""Passages that occur in several documents, found by hashed windows of 50 words.
+
+Every run of 50 words in the corpus is a window.  Where an earlier document has
+a longer passage, it has all windows of it, and each window is a passage itself.
+So equal windows are enough to find every word that such passages cover; the
+passages need not be known at their full length, and no suffix tree is built.
+
+Windows are split into groups that fit in memory by a hash of their first two
+words; where too many windows share one, they are split further by the hash of
+the whole window.  Within a group equal hashes are one passage, and the
+smallest doc_id among them keeps it.  Only hashes (``paths``) are dealt out,
+since the words themselves stay with their documents.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ _SPANS = "doc_id long, version long, spans array<long>"
 
 
 def _suffixes(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """(first text, words, first word, path hash and prefix slot of each full-length suffix) per chunk."""
+    """(first text, words, first word, hash and prefix slot of each 50-word window) per chunk."""
     for first, data, offsets in chunks(batch.column("text")):
         words = Words(data, offsets, SPACED)
         hashes = words.hashes()
@@ -60,7 +61,7 @@ def plan_groups(counts: dict[int, int], limit: int = GROUP_SUFFIXES) -> tuple[np
     """(first group, number of groups) of each prefix slot, and the number of groups in all.
 
     Small slots share a group; a slot beyond ``limit`` gets several of its own,
-    among which its suffixes are split by their whole paths.
+    among which its windows are split by the hashes of all their words.
     """
     first, split = np.zeros(PREFIX_SLOTS, np.int64), np.ones(PREFIX_SLOTS, np.int64)
     group, held = 0, 0
