@@ -3,8 +3,8 @@
 The training texts are cut into shards that fit in memory.  Each shard gets a
 suffix array over its words, and every suffix of every benchmark item is
 looked up in it by binary search, which yields all places where ten or more
-consecutive words of the item occur verbatim.  Neighbouring places merge into
-the longest matches.  Items travel to the shards in blocks of bounded size.
+consecutive words of the item occur verbatim.  Places that touch or overlap
+merge into one stretch, also if they belong to different items.  Items travel to the shards in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -131,7 +131,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, keep: list[str
     A passage is ten consecutive words of an item (item_id, text), or a shorter
     item as a whole; words are letters and digits, A-Z lower-cased.  Returns the
     columns ``keep`` as the struct ``row``, n_words, n_hit, ``spans`` (first word
-    and end of each longest match) and ``items`` (sorted item_ids as strings).
+    and end of each stretch that passages of any items cover) and ``items`` (sorted item_ids as strings).
     NULL and empty texts have no words and match nothing; an item without
     item_id marks words but is not listed; repeated items count once.
     """
