@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.llm import byte_bpe, decontaminate, jaccard_join, language_id, quality_classifier, quality_rules, repeats, secret_scan, warc
+from skyledger.llm import byte_bpe, decontaminate, jaccard_join, language_id, quality_classifier, quality_rules, repeats, resampling, secret_scan, token_counts, warc
 from skyledger.llm.scratch import Scratch
 
 
@@ -23,6 +23,11 @@ def rank_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def piece_file(folder: str | None = None) -> str:
+    """The sentencepiece BPE model in ``folder``, by default the one TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def run_secret_scan(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of each document, and how many look live or are widely copied examples."""
     return secret_scan.secret_report(table(spark, root, "documents"))
@@ -74,3 +79,13 @@ def run_warc_captures(spark: SparkSession, root: str) -> DataFrame:
 def run_token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of each document's token ids, and a digest of what they decode to."""
     return byte_bpe.encode_documents(table(spark, root, "documents"), rank_file(), with_ids=False)
+
+
+def run_resampling(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn in favour of those whose words are like the benchmark's."""
+    return resampling.resample(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def run_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and sentencepiece tokens of each document."""
+    return token_counts.token_counts(table(spark, root, "documents"), piece_file())
