@@ -23,6 +23,8 @@ SLOTS = 1 << 16
 #: Lowest mean log-likelihood ratio of a document that is kept.
 LEAST_RATIO = -0.1
 LEAST_WORDS = 50
+#: Trusted documents whose words are counted; their ids always fit into every task.
+TRUSTED_DOCUMENTS = 50_000
 
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _NOT_LINE_BREAK = ~byte_class((0x0A, 0x0A))
@@ -72,10 +74,15 @@ def _count(batch: pa.RecordBatch, totals) -> None:
         totals("trusted")[:] += np.bincount(slots[trusted[first + text]], minlength=SLOTS)
 
 
-def likelihood_ratios(documents: DataFrame, trusted: DataFrame) -> np.ndarray:
-    """Log-likelihood ratio of each slot between the trusted documents (doc_id) and all documents."""
-    marked = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    counts = tally(documents.select("doc_id", "text").join(marked, "doc_id", "left").select("text", "trusted"), _count, SLOTS)
+def likelihood_ratios(documents: DataFrame, trusted: DataFrame, sample: int = TRUSTED_DOCUMENTS) -> np.ndarray:
+    """Log-likelihood ratio of each slot between trusted documents (doc_id) and all documents.
+
+    Of more than ``sample`` trusted ids, those with the lowest hashes are used,
+    so that the texts stay where they are.  The corpus side counts every document.
+    """
+    ids = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    marked = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).withColumn("trusted", F.lit(True))
+    counts = tally(documents.select("doc_id", "text").join(F.broadcast(marked), "doc_id", "left").select("text", "trusted"), _count, SLOTS)
     shares = [np.log((counts.get(k, np.zeros(SLOTS)) + 1) / (counts.get(k, np.zeros(SLOTS)).sum() + SLOTS)) for k in ("trusted", "corpus")]
     return shares[0] - shares[1]
 
@@ -96,8 +103,9 @@ def _judge(batches: Iterator[pa.RecordBatch], ratios: np.ndarray) -> Iterator[pa
 def quality_rules(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     """Text statistics, base rules and final verdict for every document.
 
-    ``trusted`` lists the doc_ids of good documents.  ``base_failed`` marks fewer
-    than 50 words or more than half the words in repeated runs of three.
+    ``trusted`` lists the doc_ids of good documents, of which up to 50,000 are
+    used.  ``base_failed`` marks fewer than 50 words or more than half the words
+    in repeated runs of three.
     ``kept`` needs a passed base and a likelihood ratio of at least -0.1 per
     word or pair.  NULL and empty texts have no words, score 0 and fail; without
     trusted documents every ratio is near 0.  Repeated rows are judged alike.
