@@ -126,6 +126,16 @@ AIRCRAFT_LEVELS = {
 TIME_LEVELS = {"month": ["year", "month"], "year": ["year"], "all": []}
 
 
+ALL_LEVELS = [a + t for a in AIRCRAFT_LEVELS.values() for t in TIME_LEVELS.values()]
+LEVEL_COLUMNS = ["manufacturer", "model", "aircraft_registration", "year", "month"]
+
+
+def level_names() -> list:
+    """``level_aircraft`` and ``level_time`` of the rows of an aggregation over ``ALL_LEVELS``."""
+    finest = lambda levels: F.coalesce(*[F.when(F.grouping(cols[-1]) == 0, F.lit(name)) for name, cols in levels.items() if cols], F.lit("all"))
+    return [finest(AIRCRAFT_LEVELS).alias("level_aircraft"), finest(TIME_LEVELS).alias("level_time")]
+
+
 def rollup_all_levels(kpi_rows: DataFrame, dim_aircraft: DataFrame) -> DataFrame:
     """Summed measures at all twelve (aircraft level x time level) combinations.
 
@@ -133,30 +143,13 @@ def rollup_all_levels(kpi_rows: DataFrame, dim_aircraft: DataFrame) -> DataFrame
     and shuffle; ``grouping()`` tags each row with its level, so a NULL data
     value (a NULL model, say) stays distinct from a rolled-up column.
     """
-    sets = [a + t for a in AIRCRAFT_LEVELS.values() for t in TIME_LEVELS.values()]
-    cols = ["manufacturer", "model", "aircraft_registration", "year", "month"]
-    g = with_manufacturer(kpi_rows, dim_aircraft).groupingSets(sets, *cols).agg(
-        *_sums(),
-        F.grouping("aircraft_registration").alias("_g_reg"),
-        F.grouping("model").alias("_g_model"),
-        F.grouping("manufacturer").alias("_g_manu"),
-        F.grouping("year").alias("_g_year"),
-        F.grouping("month").alias("_g_month"),
-    )
-    level_aircraft = (
-        F.when(F.col("_g_reg") == 0, F.lit("aircraft"))
-        .when(F.col("_g_model") == 0, F.lit("model"))
-        .when(F.col("_g_manu") == 0, F.lit("manufacturer"))
-        .otherwise(F.lit("all"))
-    )
-    level_time = (
-        F.when(F.col("_g_month") == 0, F.lit("month")).when(F.col("_g_year") == 0, F.lit("year")).otherwise(F.lit("all"))
-    )
+    rows = with_manufacturer(kpi_rows, dim_aircraft)
+    g = rows.groupingSets(ALL_LEVELS, *LEVEL_COLUMNS).agg(*_sums(), *level_names())
     dy, cn, to = F.col("dy"), F.col("cn"), F.col("to")
     return g.select(
-        level_aircraft.alias("level_aircraft"),
-        level_time.alias("level_time"),
-        *cols,
+        "level_aircraft",
+        "level_time",
+        *LEVEL_COLUMNS,
         *ROLLUP_MEASURES,
         delay_rate(dy, to).alias("dyr"),
         dispatch_reliability(dy, cn, to).alias("tdr"),

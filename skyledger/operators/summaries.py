@@ -197,25 +197,23 @@ def lifetime_totals(daily: DataFrame) -> DataFrame:
     )
 
 
-def _with_marep_rates(df: DataFrame) -> DataFrame:
+def _with_rates(df: DataFrame) -> DataFrame:
     n = F.col("maintenance_logbook_count")
     return df.withColumn("mrrh", ratio(1000 * n, F.col("total_flight_hours"))).withColumn(
         "mrrc", ratio(100 * n, F.col("total_departures"))
     )
 
 
-def marep_rate_summary(fact_logbook: DataFrame, daily: DataFrame) -> DataFrame:
-    """Maintenance reports per airport and aircraft against lifetime hours and departures.
-
-    The per-aircraft denominators repeat on each airport row; they must never
-    be summed across airports.  A NULL airport is a group of its own, an
-    airport with only pilot reports counts 0, and aircraft without daily
-    summary rows drop out.
-    """
-    counts = fact_logbook.groupBy("airport_id", "aircraft_registration").agg(
+def maintenance_reports(fact_logbook: DataFrame) -> DataFrame:
+    """Number of maintenance reports per airport and aircraft, 0 where pilots alone reported."""
+    return fact_logbook.groupBy("airport_id", "aircraft_registration").agg(
         F.count_if(F.col("reporter_class") == "MAREP").alias("maintenance_logbook_count")
     )
-    return _with_marep_rates(counts.join(lifetime_totals(daily), "aircraft_registration")).select(
+
+
+def with_marep_rates(counts: DataFrame, lifetime: DataFrame) -> DataFrame:
+    """Report counts per airport beside the aircraft's lifetime totals, and their ratios."""
+    return _with_rates(counts.join(lifetime, "aircraft_registration")).select(
         "airport_id",
         "aircraft_registration",
         "model",
@@ -227,6 +225,17 @@ def marep_rate_summary(fact_logbook: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
+def marep_rate_summary(fact_logbook: DataFrame, daily: DataFrame) -> DataFrame:
+    """Maintenance reports per airport and aircraft against lifetime hours and departures.
+
+    The per-aircraft denominators repeat on each airport row; they must never
+    be summed across airports.  A NULL airport is a group of its own, an
+    airport with only pilot reports counts 0, and aircraft without daily
+    summary rows drop out.
+    """
+    return with_marep_rates(maintenance_reports(fact_logbook), lifetime_totals(daily))
+
+
 def marep_by_person(fact_logbook: DataFrame, daily: DataFrame) -> DataFrame:
     """Maintenance reports per reporter and aircraft against lifetime totals."""
     counts = (
@@ -234,7 +243,7 @@ def marep_by_person(fact_logbook: DataFrame, daily: DataFrame) -> DataFrame:
         .groupBy("reporter_id", "aircraft_registration")
         .agg(F.count("*").alias("maintenance_logbook_count"))
     )
-    return _with_marep_rates(counts.join(lifetime_totals(daily), "aircraft_registration")).select(
+    return _with_rates(counts.join(lifetime_totals(daily), "aircraft_registration")).select(
         "reporter_id",
         "aircraft_registration",
         "model",

@@ -16,13 +16,14 @@ the lineage between the stages of the nightly refresh.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import key_month, key_year, month_id
 from skyledger.operators import summaries
 from skyledger.operators.quality import union_all
-from skyledger.plans.storage import read_table, write_table
+from skyledger.plans.report_totals import FULL_LOAD, add_totals, marep_rates
+from skyledger.plans.storage import read_table, table_exists, write_table
 from skyledger.plans.warehouse import Warehouse
 
 PARTITION_COLUMNS = ["year", "month"]
@@ -32,9 +33,6 @@ def with_time_partitions(df: DataFrame, time_id: str = "time_id") -> DataFrame:
     return df.withColumn("year", key_year(time_id)).withColumn("month", key_month(time_id))
 
 
-FULL_LOAD = "full"
-
-
 def write_fact(df: DataFrame, path: str, batch: str | None = None) -> None:
     """Store a fact partitioned by year, month and load batch, each file sorted by day.
 
@@ -138,18 +136,30 @@ def store_marep_rate_summary(spark: SparkSession, marep: DataFrame, out_dir: str
 def refresh_summaries(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rebuild the three summaries from the stored star, in dependency order.
 
-    The daily summary is written first; the monthly and maintenance-report
-    summaries read the stored daily summary back.
+    The daily summary is written first, and the monthly summary reads it back.
+    The maintenance-report summary comes from lifetime totals, which are stored
+    so that increments can be added to them.
     """
     star = StoredStar(spark, out_dir)
+    withdraw_months(spark, out_dir)
     daily = store_daily_summary(spark, summaries.daily_summary(star.fact_flight, star.dim_aircraft), out_dir)
     store_monthly_summary(
         spark, summaries.monthly_summary(daily, star.fact_maintenance, star.fact_logbook, star.dim_aircraft), out_dir
     )
-    store_marep_rate_summary(spark, summaries.marep_rate_summary(star.fact_logbook, daily), out_dir)
+    record_months(spark, out_dir)
+    add_totals(out_dir, star.fact_logbook, star.fact_flight)
+    store_marep_rate_summary(spark, marep_rates(spark, out_dir, star.dim_aircraft), out_dir)
     return row_counts(spark, summary_paths(out_dir))
 
 
+def store_marep_rates(wh: Warehouse, out_dir: str) -> DataFrame:
+    """Store the aircraft dimension, the lifetime totals and the maintenance-report summary."""
+    spark = wh.src.spark
+    write_table(wh.dim_aircraft, star_paths(out_dir)["dim_aircraft"])
+    add_totals(out_dir, wh.fact_logbook, wh.fact_flight)
+    return store_marep_rate_summary(spark, marep_rates(spark, out_dir, StoredStar(spark, out_dir).dim_aircraft), out_dir)
+
+
 def store_fact(spark: SparkSession, fact: DataFrame, path: str) -> DataFrame:
     """Write a star fact by year and month; return its stored rows on its own columns."""
     write_fact(fact, path)
@@ -179,6 +189,31 @@ def stored_daily(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_time_partitioned(spark, summary_paths(out_dir)["daily_summary"], summaries.DAILY_COLUMNS)
 
 
+# -- list of complete months ------------------------------------------------------------
+
+
+def month_list_path(out_dir: str) -> str:
+    return f"{summary_paths(out_dir)['monthly_summary']}_months"
+
+
+def record_months(spark: SparkSession, out_dir: str) -> None:
+    """List the stored months as complete; the row without a month has the total."""
+    monthly = stored_monthly(spark, out_dir)
+    total = monthly.agg(F.count("*").alias("aircraft")).select(F.lit(None).cast("int").alias("month_number"), "aircraft")
+    per_month = monthly.groupBy(month_number().alias("month_number")).agg(F.count("*").alias("aircraft"))
+    write_table(total.unionByName(per_month).coalesce(1), month_list_path(out_dir))
+
+
+def withdraw_months(spark: SparkSession, out_dir: str) -> None:
+    """Take all months off the list, before a refresh changes any."""
+    if table_exists(spark, month_list_path(out_dir)):
+        write_table(spark.createDataFrame([], "month_number int, aircraft long"), month_list_path(out_dir))
+
+
+def month_number() -> Column:
+    return F.col("year").cast("int") * 12 + F.col("month") - 1
+
+
 # -- snowflake schema -----------------------------------------------------------------
 
 UTILIZATION_COLUMNS = [

@@ -23,6 +23,7 @@ from skyledger.functions import month_id, plus_seconds
 from skyledger.operators import snowflake, star, summaries
 from skyledger.operators.quality import union_all
 from skyledger.plans import loads
+from skyledger.plans.report_totals import add_totals, marep_rates
 from skyledger.plans.storage import (
     read_table,
     replace_partitions,
@@ -70,13 +71,14 @@ def refresh_incremental(spark: SparkSession, increment: Sources, out_dir: str, b
     2. Aircraft-months touched by any new fact row are recomputed from the
        stored facts (only those months are read) and swapped into the daily
        and monthly summaries.
-    3. The maintenance-report summary uses lifetime totals, so it is rebuilt
-       from the stored daily summary (an aggregate, far smaller than facts).
+    3. The maintenance-report summary uses lifetime totals, so the increment's
+       own totals are added to the stored ones and it is rebuilt from those.
     Returns the stored monthly summary.
     """
     new = Warehouse(increment)
     paths = loads.star_paths(out_dir)
     sums = loads.summary_paths(out_dir)
+    loads.withdraw_months(spark, out_dir)
     new_facts = {
         "fact_flight": new.fact_flight,
         "fact_maintenance": new.fact_maintenance,
@@ -91,6 +93,7 @@ def refresh_incremental(spark: SparkSession, increment: Sources, out_dir: str, b
     affected = _keep_keys(spark, affected, f"{sums['monthly_summary']}_touched")
     parts = touched_partitions(affected, loads.PARTITION_COLUMNS)
     if not parts:
+        loads.record_months(spark, out_dir)
         return loads.stored_monthly(spark, out_dir)
 
     stored = loads.StoredStar(spark, out_dir)
@@ -110,11 +113,22 @@ def refresh_incremental(spark: SparkSession, increment: Sources, out_dir: str, b
     )
     _replace_keys(spark, sums["monthly_summary"], monthly, affected, parts, f"monthly-{batch_id}")
 
-    write_table(summaries.marep_rate_summary(stored.fact_logbook, daily_now), sums["marep_rate_summary"])
+    refresh_marep_rates(new, out_dir, batch_id)
     _extend_calendar(spark, paths["dim_time"], new)
+    loads.record_months(spark, out_dir)
     return loads.stored_monthly(spark, out_dir)
 
 
+def refresh_marep_rates(new: Warehouse, out_dir: str, batch_id: str) -> DataFrame:
+    """Add the rows of ``new``, one load batch, to the lifetime totals and rebuild the rates from them.
+
+    Every step replaces what it writes, so after a stop the same call is made again.
+    """
+    spark = new.src.spark
+    add_totals(out_dir, new.fact_logbook, new.fact_flight, batch_id)
+    return loads.store_marep_rate_summary(spark, marep_rates(spark, out_dir, loads.StoredStar(spark, out_dir).dim_aircraft), out_dir)
+
+
 def _extend_calendar(spark: SparkSession, path: str, new: Warehouse) -> None:
     """Widen the stored calendar to cover the increment's activity days.
 

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import cube, defects, flight_id, planning, quality, reconcile, star, summaries
-from skyledger.plans import fleet_report, loads, quality_jobs, refresh, upserts
-from skyledger.plans.storage import job_dir, new_run_dir, write_table
+from skyledger.operators import accuracy, cube, defects, distinct_counts, event_history, flight_id, planning, quality, reconcile, star, summaries, trends
+from skyledger.plans import fleet_report, loads, monthly_reports, quality_jobs, refresh, upserts
+from skyledger.plans.storage import job_dir, new_run_dir, read_table, write_table
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources import scans
 from skyledger.sources.tables import LoadedBefore, LoadedSince, Sources
@@ -203,6 +203,12 @@ def run_accuracy_fleet_models(spark: SparkSession, root: str) -> DataFrame:
     return quality.accuracy_fleet_models(s.fleet, s.airframe_masters)
 
 
+def run_accuracy_of_plans(spark: SparkSession, root: str) -> DataFrame:
+    """Mean error of plans and earlier reports against what finally happened, per attribute."""
+    s = Sources(spark, root)
+    return accuracy.accuracy_of_plans(s.flights, s.forecasted_orders)
+
+
 def run_timeliness(spark: SparkSession, root: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
     """Freshness of each time-stamped table at ``as_of``: mean age, score, late rows."""
     return quality.timeliness(Sources(spark, root).all(), as_of)
@@ -310,6 +316,30 @@ def run_rollup_by_model_year_snowflake(spark: SparkSession, root: str) -> DataFr
     return cube.rollup_by_model_year_snowflake(wh.snowflake_monthly_utilization, wh.dim_aircraft)
 
 
+# -- reports from stored monthly figures ---------------------------------------------
+def run_quarters_year_on_year(spark: SparkSession, root: str) -> DataFrame:
+    """Quarters per model and manufacturer beside those of the year before, from stored months."""
+    out = job_dir(spark, "quarters_year_on_year", root)
+    monthly_reports.store_monthly_figures(_wh(spark, root), out)
+    months = monthly_reports.complete_months(spark, out)
+    return trends.quarters_year_on_year(months, loads.StoredStar(spark, out).dim_aircraft)
+
+
+def run_reliability_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly rates per model against the alert level of the twelve months before, from stored months."""
+    out = job_dir(spark, "reliability_alerts", root)
+    monthly_reports.store_monthly_figures(_wh(spark, root), out)
+    return trends.reliability_alerts(monthly_reports.complete_months(spark, out))
+
+
+def run_distinct_reporters_and_airports(spark: SparkSession, root: str) -> DataFrame:
+    """Different reporters and airports at every level, from stored sketches of each aircraft-month."""
+    wh, path = _wh(spark, root), job_dir(spark, "distinct_reporters_and_airports", root) + "/monthly_sketches"
+    sketches = distinct_counts.monthly_sketches(wh.src.logbook_orders, wh.src.flights, wh.dim_aircraft)
+    write_table(sketches, path, partition_by=loads.PARTITION_COLUMNS)
+    return distinct_counts.distinct_at_all_levels(loads.with_declared_partitions(read_table(spark, path)))
+
+
 # -- planning and defects ------------------------------------------------------------
 def run_slot_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """Maintenance slots that overlap each other or a scheduled flight."""
@@ -340,6 +370,18 @@ def run_dispatch_losses_by_subsystem(spark: SparkSession, root: str) -> DataFram
     return defects.dispatch_losses_by_subsystem(wh.src.operation_interruptions, wh.src.flights, wh.dim_aircraft)
 
 
+def run_event_case_files(spark: SparkSession, root: str) -> DataFrame:
+    """Each maintenance event's record, the flights it hit and its files."""
+    s = Sources(spark, root)
+    return event_history.event_case_files(s.maintenance_events, s.operation_interruptions, s.attachments)
+
+
+def run_hours_between_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Hours and cycles flown between failures of the same subsystem."""
+    wh = _wh(spark, root)
+    return event_history.hours_between_failures(wh.events, wh.src.flights)
+
+
 def run_monthly_fleet_report(spark: SparkSession, root: str) -> DataFrame:
     """Monthly KPIs over validated, current rows; every step's tables are stored."""
     out = job_dir(spark, "monthly_fleet_report", root)
@@ -369,6 +411,13 @@ def run_refresh_incremental(spark: SparkSession, root: str, cutoff: str = "2024-
     return refresh.refresh_incremental(spark, LoadedSince(spark, root, cutoff), out, f"since-{cutoff[:10]}")
 
 
+def run_refresh_marep_incremental(spark: SparkSession, root: str, cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Store the maintenance-report rates as of ``cutoff``, then add every row loaded since to their totals."""
+    out = new_run_dir(spark, "refresh_marep_incremental")
+    loads.store_marep_rates(Warehouse(LoadedBefore(spark, root, cutoff)), out)
+    return refresh.refresh_marep_rates(Warehouse(LoadedSince(spark, root, cutoff)), out, f"since-{cutoff[:10]}")
+
+
 def run_refresh_utilization_incremental(
     spark: SparkSession, root: str, cutoff: str = "2024-07-01 00:00:00"
 ) -> DataFrame:

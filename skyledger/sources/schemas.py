@@ -135,8 +135,8 @@ WORK_PACKAGES = _s(
     ("execution_place", S),
 )
 
-# Files attached to a maintenance event; declared by the maintenance system
-# but not part of the extracts this library reads.
+# Files attached to a maintenance event.  Only the events' case files read them,
+# so the table is not among those that the quality checks go through.
 ATTACHMENTS = _s(("file", S), ("event", S))
 
 SOURCE_SCHEMAS: dict[str, StructType] = {

@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.sources.schemas import SOURCE_SCHEMAS
+from skyledger.sources.schemas import ATTACHMENTS, SOURCE_SCHEMAS
 
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -21,7 +21,7 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Sources:
-    """The ten source tables of one extract folder, read lazily on first use."""
+    """The source tables of one extract folder, read lazily on first use."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -70,6 +70,10 @@ class Sources:
     def work_packages(self) -> DataFrame:
         return self.table("work_packages")
 
+    @cached_property
+    def attachments(self) -> DataFrame:
+        return self.spark.read.schema(ATTACHMENTS).parquet(f"{self.root.rstrip('/')}/attachments.parquet")
+
     def all(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in SOURCE_SCHEMAS}
 

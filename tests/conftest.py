@@ -15,6 +15,7 @@ SOURCE_TABLES = [
     "logbook_orders",
     "forecasted_orders",
     "work_packages",
+    "attachments",
 ]
 
 
