@@ -157,7 +157,7 @@ def rollup_all_levels(kpi_rows: DataFrame, dim_aircraft: DataFrame) -> DataFrame
 
 
 def densify_aircraft_months(
-    monthly: DataFrame, dim_aircraft: DataFrame, first_month: str, last_month: str
+    monthly: DataFrame, dim_aircraft: DataFrame, first_month: str | None, last_month: str | None
 ) -> DataFrame:
     """Every aircraft in every month from ``first_month`` to ``last_month``.
 
@@ -165,7 +165,7 @@ def densify_aircraft_months(
     narrow generator, no cartesian join); the monthly summary is then left
     joined on the key.  Missing measures become 0 and ADIS the whole month
     minus ADOS; ``phantom`` marks pairs the summary did not have.  Both ends
-    may be any day of their month.
+    may be any day of their month.  Without a range there are no rows.
     """
     month_of = lambda day: F.trunc(F.lit(day).cast("date"), "month")
     months = dim_aircraft.select(

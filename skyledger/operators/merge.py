@@ -28,28 +28,3 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, key: str, order: s
     """Merge ``batch`` into ``current`` keeping the latest version per key."""
     rows = batch if current is None else current.select(*batch.columns).unionByName(batch)
     return latest_by_key(rows, key, order)
-
-
-def _most_copies(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Rows without an id, each as often as the side that has it more often."""
-    unnamed = batch.where(F.col("maintenance_id").isNull())
-    if current is None:
-        return unnamed
-    side = lambda df, old: df.where(F.col("maintenance_id").isNull()).withColumn("_old", F.lit(old))
-    both = side(current, 1).unionByName(side(batch, 0))
-    copies = both.groupBy(*batch.columns).agg(F.sum("_old").alias("_had"), F.sum(1 - F.col("_old")).alias("_came"))
-    return copies.withColumn("_n", F.explode(F.sequence(F.lit(1), F.greatest("_had", "_came").cast("int")))).select(*batch.columns)
-
-
-def merge_events(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge maintenance events by ``maintenance_id``; open when no duration yet.
-
-    Rows without an id cannot be matched, so each occurrence is kept as is.  Of
-    identical ones, as many stay as either side has, so merging the same rows
-    again adds nothing.
-    """
-    cols = [c for c in batch.columns if c != "open"]
-    rows = batch.select(*cols) if current is None else current.select(*cols).unionByName(batch.select(*cols))
-    keyed = latest_by_key(rows.where(F.col("maintenance_id").isNotNull()), "maintenance_id")
-    merged = keyed.unionByName(_most_copies(None if current is None else current.select(*cols), batch.select(*cols)))
-    return merged.withColumn("open", F.col("duration_seconds").isNull())

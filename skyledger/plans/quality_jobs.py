@@ -2,15 +2,15 @@
 
 A validated load tags every row with the first declared rule it breaks and
 writes accepted and quarantined rows in one pass, partitioned by status, so
-the source is read once.  Counts read, accepted and rejected are recorded
-next to the tables.
+the source is read once.  Counts read, accepted and rejected are taken in the
+same pass and recorded next to the tables.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import quality
@@ -19,12 +19,19 @@ from skyledger.plans.warehouse import Warehouse
 from skyledger.sources.tables import Sources
 
 
-def store_checked(df: DataFrame, checks, path: str) -> None:
-    """Write ``df`` with its rejection reason, split into status partitions."""
+def store_checked(df: DataFrame, checks, path: str) -> dict[str, int]:
+    """Write ``df`` with its rejection reason, split into status partitions.
+
+    Returns the rows read, accepted and rejected, counted while they are written.
+    """
     tagged = quality.with_reason(df, checks).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
     )
-    write_table(tagged, path, partition_by=["status"])
+    counts = Observation()
+    rejected = F.col("reason").isNotNull()
+    figures = [F.count(F.lit(1)).alias("read"), F.count_if(~rejected).alias("accepted"), F.count_if(rejected).alias("rejected")]
+    write_table(tagged.observe(counts, *figures), path, partition_by=["status"])
+    return counts.get
 
 
 def accepted_rows(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -37,27 +44,18 @@ def rejected_rows(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     return read_table(spark, path).where(F.col("status") == "rejected").select(*columns, "reason")
 
 
-def record_counts(spark: SparkSession, tables: dict[str, str], path: str) -> DataFrame:
-    """Rows read, accepted and rejected per validated table, stored at ``path``."""
-    frames = [
-        read_table(spark, p)
-        .agg(
-            F.count("*").alias("read"),
-            F.count_if(F.col("status") == "accepted").alias("accepted"),
-            F.count_if(F.col("status") == "rejected").alias("rejected"),
-        )
-        .select(F.lit(name).alias("table_name"), "read", "accepted", "rejected")
-        for name, p in tables.items()
-    ]
-    write_table(quality.union_all(frames).coalesce(1), path)
+def record_counts(spark: SparkSession, counts: dict[str, dict[str, int]], path: str) -> DataFrame:
+    """Store the rows read, accepted and rejected of each validated table at ``path``."""
+    rows = [(name, c["read"], c["accepted"], c["rejected"]) for name, c in counts.items()]
+    write_table(spark.createDataFrame(rows, "table_name string, read long, accepted long, rejected long").coalesce(1), path)
     return read_table(spark, path)
 
 
 def load_flights_validated(spark: SparkSession, flights: DataFrame, out_dir: str) -> DataFrame:
     """Typed flight load: store checked rows and counts, return accepted rows."""
     path = f"{out_dir}/flights_checked"
-    store_checked(flights, quality.flight_checks(), path)
-    record_counts(spark, {"flights": path}, f"{out_dir}/load_counts")
+    counts = store_checked(flights, quality.flight_checks(), path)
+    record_counts(spark, {"flights": counts}, f"{out_dir}/load_counts")
     return accepted_rows(spark, path, flights.columns)
 
 
@@ -74,11 +72,9 @@ def load_maintenance_ops_validated(
         "operation_interruptions": (operation_interruptions, quality.event_checks(True), "maintenance_id"),
         "logbook_orders": (logbook_orders, quality.logbook_checks(), "work_order_id"),
     }
-    paths = {}
-    for name, (df, checks, _) in parts.items():
-        paths[name] = f"{out_dir}/{name}_checked"
-        store_checked(df, checks, paths[name])
-    record_counts(spark, paths, f"{out_dir}/load_counts")
+    paths = {name: f"{out_dir}/{name}_checked" for name in parts}
+    counts = {name: store_checked(df, checks, paths[name]) for name, (df, checks, _) in parts.items()}
+    record_counts(spark, counts, f"{out_dir}/load_counts")
     return quality.union_all(
         [
             read_table(spark, paths[name])

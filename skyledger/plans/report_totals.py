@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import summaries
-from skyledger.plans.storage import read_table, write_table
+from skyledger.plans.storage import LOAD_BATCH, add_batch, read_table, write_table
 
-BATCH, FULL_LOAD = "load_batch", "full"
+FULL_LOAD = "full"
 
 
 def _paths(out_dir: str) -> dict[str, str]:
@@ -23,11 +23,10 @@ def _paths(out_dir: str) -> dict[str, str]:
 
 
 def _write(totals: DataFrame, path: str, batch: str | None) -> None:
-    rows = totals.withColumn(BATCH, F.lit(batch or FULL_LOAD))
     if batch is None:
-        write_table(rows, path, partition_by=[BATCH])
+        write_table(totals.withColumn(LOAD_BATCH, F.lit(FULL_LOAD)), path, partition_by=[LOAD_BATCH])
     else:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
+        add_batch(totals, path, batch)
 
 
 def add_totals(out_dir: str, fact_logbook: DataFrame, fact_flight: DataFrame, batch: str | None = None) -> None:

@@ -282,7 +282,7 @@ def run_densify_aircraft_months(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     # The activity range is one aggregated row: two dates, not data.
     first, last = wh.activity_range.first()
-    return cube.densify_aircraft_months(wh.monthly_summary, wh.dim_aircraft, str(first), str(last))
+    return cube.densify_aircraft_months(wh.monthly_summary, wh.dim_aircraft, first and str(first), last and str(last))
 
 
 def run_change_base_to_serial(spark: SparkSession, root: str) -> DataFrame:

@@ -65,7 +65,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def _declare(df: DataFrame, path: str) -> None:
     """Store the schema of a partitioned table beside it, as a table without rows."""
-    df.limit(0).coalesce(1).write.mode("overwrite").parquet(f"{path}_schema")
+    df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.mode("overwrite").parquet(f"{path}_schema")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -120,6 +120,13 @@ class CommitLog:
         rows = self.spark.read.parquet(self.path).where(F.col("batch_id") == batch_id).select("state").collect()
         return {r.state for r in rows}
 
+    def unfinished(self) -> list[str]:
+        """Batches that were staged but not committed."""
+        if not table_exists(self.spark, self.path):
+            return []
+        ended = self.spark.read.parquet(self.path).groupBy("batch_id").agg(F.max(F.col("state") == "committed").alias("ended"))
+        return [r.batch_id for r in ended.where(~F.col("ended")).collect()]
+
     def record(self, batch_id: str, state: str) -> None:
         row = [(batch_id, state, datetime.now(timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(row, self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
@@ -131,6 +138,7 @@ def replace_partitions(
     batch_id: str,
     build,
     partition_cols: list[str],
+    whole: bool = False,
 ) -> None:
     """Rewrite the partitions of ``table_path`` produced by ``build`` for one batch.
 
@@ -138,7 +146,7 @@ def replace_partitions(
     exist yet) and returns the complete new contents of every partition it
     touches.  The result is staged and logged as staged, then swapped in with a
     dynamic partition overwrite and logged as committed; partitions not in the
-    result stay as they are.
+    result stay as they are, unless the ``whole`` table is to be replaced.
 
     A batch already committed is skipped, so replaying it changes nothing.  A
     stop before the "staged" entry leaves the table untouched, and whatever was
@@ -154,7 +162,7 @@ def replace_partitions(
         existing = read_table(spark, table_path) if table_exists(spark, table_path) else None
         write_table(build(existing), staged)
         log.record(batch_id, "staged")
-    swap_in(spark, staged, table_path, partition_cols)
+    swap_in(spark, staged, table_path, partition_cols, whole)
     log.record(batch_id, "committed")
     if "staged" not in states:
         _remove(spark, staged)
@@ -166,12 +174,25 @@ def _remove(spark: SparkSession, path: str) -> None:
     where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
 
 
-def swap_in(spark: SparkSession, staged: str, table_path: str, partition_cols: list[str]) -> None:
-    """Overwrite the partitions present in ``staged`` with its rows; others stay."""
+def swap_in(spark: SparkSession, staged: str, table_path: str, partition_cols: list[str], whole: bool = False) -> None:
+    """Overwrite the partitions present in ``staged`` with its rows; others stay, unless all are replaced."""
     rows = read_table(spark, staged)
     if not table_exists(spark, f"{table_path}_schema"):
         _declare(rows, table_path)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(table_path)
+    mode = "static" if whole else "dynamic"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*partition_cols).parquet(table_path)
+
+
+LOAD_BATCH = "load_batch"
+
+
+def add_batch(df: DataFrame, path: str, batch_id: str) -> None:
+    """Store ``df`` as the partition of its load batch, without touching others; doing so again replaces it."""
+    rows = df.withColumn(LOAD_BATCH, F.lit(batch_id))
+    if not table_exists(df.sparkSession, f"{path}_schema"):
+        write_table(rows, path, [LOAD_BATCH])
+    else:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_BATCH).parquet(path)
 
 
 def touched_partitions(df: DataFrame, partition_cols: list[str]) -> list[tuple]:

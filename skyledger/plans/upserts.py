@@ -1,12 +1,15 @@
 """Upserts of load batches into stored current-state tables.
 
-A current-state table is partitioned so that every version of a key lands in
-the same partition: flights by the scheduled month written in the flight id
-(``yyMM``), events by a hash bucket of the event id.  Merging a batch then
-rewrites only the partitions its keys live in, through
+Flights are partitioned by the scheduled month written in the flight id
+(``yyMM``), so every version of a flight lands in the same partition.  Merging a
+batch rewrites only the months its flights live in, through
 ``storage.replace_partitions``; a batch already committed is skipped, so a
 replayed batch changes nothing, and a stop during the swap resumes from the
 staged copy.
+
+Event ids say nothing about time, so a batch of events may touch any of them.
+Each batch is therefore stored as a partition of its own, and versions are
+merged when the table is read.  Once in a while the batches are merged into one.
 """
 
 from __future__ import annotations
@@ -14,26 +17,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.merge import merge_events, merge_latest
-from skyledger.plans.storage import read_table, replace_partitions, rows_in_partitions, touched_partitions
+from skyledger.operators.merge import latest_by_key, merge_latest
+from skyledger.plans.storage import (
+    LOAD_BATCH,
+    CommitLog,
+    add_batch,
+    read_table,
+    replace_partitions,
+    rows_in_partitions,
+    table_exists,
+    touched_partitions,
+)
 from skyledger.sources.schemas import FLIGHTS
 from skyledger.sources.scans import all_maintenance_events
 
-EVENT_BUCKETS = 64
+#: Batches of events that are kept apart before they are merged into one.
+EVENT_BATCHES = 16
 
 
 def flight_partition(df: DataFrame) -> DataFrame:
     return df.withColumn("id_month", F.substring("flight_id", 1, 4))
 
 
-def event_partition(df: DataFrame) -> DataFrame:
-    """Hash bucket of the event id; events without an id go by the month they were loaded in (-yyyyMM)."""
-    bucket = F.when(
-        F.col("maintenance_id").isNotNull(), F.pmod(F.xxhash64("maintenance_id"), F.lit(EVENT_BUCKETS))
-    ).otherwise(-F.coalesce(F.date_format("loaded_at", "yyyyMM").cast("int"), F.lit(1)))
-    return df.withColumn("bucket", bucket.cast("int"))
-
-
 def upsert_flights(spark: SparkSession, target: str, batch: DataFrame, batch_id: str) -> None:
     """Merge one batch of flight records into the current-state table at ``target``."""
     batch = flight_partition(batch.select(*FLIGHTS.fieldNames()))
@@ -49,17 +54,20 @@ def upsert_flights(spark: SparkSession, target: str, batch: DataFrame, batch_id:
 
 
 def upsert_events(spark: SparkSession, target: str, batch: DataFrame, batch_id: str) -> None:
-    """Merge one batch of events (``is_interruption`` flagged) into ``target``."""
-    batch = event_partition(batch)
-    parts = touched_partitions(batch, ["bucket"])
-    if not parts:
-        return
-
-    def build(existing: DataFrame | None) -> DataFrame:
-        current = None if existing is None else rows_in_partitions(existing, ["bucket"], parts)
-        return merge_events(current, batch)
-
-    replace_partitions(spark, target, batch_id, build, ["bucket"])
+    """Add one batch of events (``is_interruption`` flagged) to the tables under ``target``.
+
+    Events without an id cannot be matched, so all of them stay.  Storing a batch
+    again under its id replaces it, so a replay changes nothing.
+    """
+    named, path = F.col("maintenance_id").isNotNull(), f"{target}/named"
+    merged = lambda rows, name: latest_by_key(rows.drop(LOAD_BATCH), "maintenance_id").withColumn(LOAD_BATCH, F.lit(name))
+    for unfinished in CommitLog(spark, f"{path}_log").unfinished():
+        replace_partitions(spark, path, unfinished, None, [LOAD_BATCH], whole=True)
+    add_batch(latest_by_key(batch.where(named), "maintenance_id"), path, batch_id)
+    add_batch(batch.where(~named), f"{target}/unnamed", batch_id)
+    if len(touched_partitions(read_table(spark, path), [LOAD_BATCH])) > EVENT_BATCHES:
+        name = f"until-{batch_id}"
+        replace_partitions(spark, path, name, lambda rows: merged(rows, name), [LOAD_BATCH], whole=True)
 
 
 CURRENT_EVENT_COLUMNS = [
@@ -77,11 +85,16 @@ CURRENT_EVENT_COLUMNS = [
 
 
 def current_flights(spark: SparkSession, target: str) -> DataFrame:
-    return read_table(spark, target).select(*FLIGHTS.fieldNames())
+    """The stored flights; none before the first batch that has any."""
+    stored = read_table(spark, target) if table_exists(spark, target) else spark.createDataFrame([], FLIGHTS)
+    return stored.select(*FLIGHTS.fieldNames())
 
 
 def current_events(spark: SparkSession, target: str) -> DataFrame:
-    return read_table(spark, target).select(*CURRENT_EVENT_COLUMNS)
+    """The last loaded version of each event, and all events without an id; open when no duration yet."""
+    named, unnamed = (read_table(spark, f"{target}/{name}").drop(LOAD_BATCH) for name in ("named", "unnamed"))
+    events = latest_by_key(named, "maintenance_id").unionByName(unnamed)
+    return events.withColumn("open", F.col("duration_seconds").isNull()).select(*CURRENT_EVENT_COLUMNS)
 
 
 def load_periods(df: DataFrame) -> list[int]:
@@ -108,7 +121,9 @@ def merge_events_in_load_order(
 ) -> DataFrame:
     """Merge both event tables batch by batch, one batch per load period."""
     events = all_maintenance_events(maintenance_events, operation_interruptions)
-    for period in load_periods(events):
-        batch = events.where(loaded_in(period))
-        upsert_events(spark, target, batch, f"load-{period}")
+    periods = load_periods(events)
+    for period in periods:
+        upsert_events(spark, target, events.where(loaded_in(period)), f"load-{period}")
+    if not periods:
+        upsert_events(spark, target, events, "load")
     return current_events(spark, target)

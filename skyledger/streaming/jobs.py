@@ -34,7 +34,7 @@ from skyledger.operators import star
 from skyledger.operators.star import DELAY_MAX_SECONDS, DELAY_MIN_SECONDS
 from skyledger.plans import upserts
 from skyledger.plans.loads import with_declared_partitions
-from skyledger.plans.storage import read_table, replace_partitions, rows_in_partitions, touched_partitions
+from skyledger.plans.storage import read_table, replace_partitions, rows_in_partitions, table_exists, touched_partitions, write_table
 from skyledger.sources.schemas import FLIGHTS, LOGBOOK_ORDERS, MAINTENANCE_EVENTS, OPERATION_INTERRUPTIONS
 from skyledger.sources.scans import all_maintenance_events
 
@@ -79,6 +79,8 @@ def _add_into(
     """
     parts = touched_partitions(delta, parts_cols)
     if not parts:
+        if not table_exists(spark, target):
+            write_table(delta.select(*keys, *sums), target, parts_cols)
         return
 
     def build(existing: DataFrame | None) -> DataFrame:

@@ -1,10 +1,11 @@
 """Stored tables survive a stop at any point, keep their types and are replaced by reruns."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import cube, quality
-from skyledger.operators.merge import merge_events
 from skyledger.plans import storage, upserts
 
 
@@ -65,10 +66,29 @@ def test_flight_months_with_a_leading_zero_stay_text(spark, scratch, sf001):
     assert upserts.current_flights(spark, f"{scratch}/f").count() == flights.select("flight_id").distinct().count()
 
 
-def test_merging_the_same_events_again_adds_nothing(spark):
-    rows = spark.sql("select * from values (null, 5L, timestamp_ntz'2024-01-01'), (null, 5L, timestamp_ntz'2024-01-01'), ('x', null, timestamp_ntz'2024-01-02') as t(maintenance_id, duration_seconds, loaded_at)")
-    once = merge_events(None, rows)
-    assert merge_events(once, rows).count() == once.count() == 3
+def test_events_without_id_stay_and_replays_add_nothing(spark, scratch, monkeypatch):
+    monkeypatch.setattr(upserts, "EVENT_BATCHES", 2)
+    columns = "maintenance_id string, duration_seconds long, loaded_at timestamp_ntz, aircraft_registration string, airport string, subsystem string, start_time timestamp_ntz, kind string, is_interruption boolean"
+    rest = ("QK-AAA", "AAA", "2100", None, "Delay", False)
+    batch = lambda *rows: spark.createDataFrame([(*r, *rest) for r in rows], columns)
+    on = lambda day: datetime(2024, 1, day)
+    unnamed = (None, 5, on(1))
+    batches = [batch(unnamed, unnamed, ("x", None, on(1))), batch(unnamed, ("x", 7, on(3))), batch(("y", 1, on(2)), ("x", 6, on(2))), batch(unnamed)]
+    swap = storage.swap_in
+
+    def stopped(*args, **kwargs):
+        monkeypatch.setattr(storage, "swap_in", swap)
+        raise RuntimeError("stopped")
+
+    # The third batch makes the stored ones merge, and that is stopped half-way.
+    monkeypatch.setattr(storage, "swap_in", stopped)
+    for number in (0, 1, 2, 2, 0, 3, 3):
+        try:
+            upserts.upsert_events(spark, f"{scratch}/e", batches[number], f"b{number}")
+        except RuntimeError:
+            assert number == 2
+    found = sorted((str(r.maintenance_id), r.duration_seconds, r.open) for r in upserts.current_events(spark, f"{scratch}/e").collect())
+    assert found == [("None", 5, False)] * 4 + [("x", 7, False), ("y", 1, False)]
 
 
 def test_months_of_a_range_that_starts_late_in_its_month(spark):
