@@ -4,8 +4,9 @@ Trusted good documents are the positives; the rest of the corpus is an
 unlabelled mix of good and bad.  With the share of good documents known, the
 risk on the bad ones follows from the other two, and is kept from turning
 negative (non-negative positive-unlabelled learning; Kiryo et al., 2017).
-The model is a logistic function of text statistics and byte frequencies.  It
-is fitted on bounded samples and then scores every document.
+The model is a logistic function of text statistics and byte frequencies.  A
+first fit on bounded samples gives its starting point.  From there it is fitted
+to the unlabelled text of the whole corpus, so that rare kinds of bad text count.
 """
 
 from __future__ import annotations
@@ -19,10 +20,16 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.language_id import held_out
 from skyledger.llm.quality_rules import text_statistics
-from skyledger.llm.words import SPACED, Words, chunks
-
-#: Documents in each of the two samples that the model is fitted on.
-SAMPLE = 8000
+from skyledger.llm.scratch import Scratch
+from skyledger.llm.tallies import tally
+from skyledger.llm.words import SPACED, Words, chunks, joined
+
+#: Good documents that the model is fitted on, and unlabelled ones that its first fit sees.
+SAMPLE, START = 8000, 8000
+#: Steps of the fit over the whole corpus, each one pass over the stored features.
+FULL_STEPS = 5
+#: Sums over the corpus are whole numbers of this size, and so the same in any order.
+UNIT = 2.0**-20
 PREDICT_FROM = 0.3
 STEPS = 1500
 STEP_SIZE = 0.03
@@ -66,26 +73,65 @@ def fit(good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
     return weights
 
 
+def corpus_sums(rows: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Mean over all ``rows`` (x, their features) of the loss as bad ones, its gradient and its curvature."""
+    size = len(weights)
+
+    def count(batch: pa.RecordBatch, totals) -> None:
+        x = joined(pa.chunked_array([batch.column("x")]), "f4").reshape(-1, size).astype(np.float64)
+        score = np.clip(x @ weights, -30, 30)
+        good = 1 / (1 + np.exp(-score))
+        sums = [[len(x), np.logaddexp(0, score).sum()], good @ x, ((good * (1 - good))[:, None] * x).T @ x]
+        totals("sums")[:] += np.rint(np.concatenate([np.ravel(s) for s in sums]) / UNIT).astype(np.int64)
+
+    sums = tally(rows, count, 2 + size + size * size)["sums"] * UNIT
+    return sums[1] / sums[0], sums[2 : 2 + size] / sums[0], sums[2 + size :].reshape(size, size) / sums[0]
+
+
+def fit_to_corpus(rows: DataFrame, good: np.ndarray, prior: float, weights: np.ndarray) -> np.ndarray:
+    """Newton steps from ``weights`` towards the lowest risk over all unlabelled ``rows``.
+
+    With the logistic loss the risk is convex.  A step is halved if it does not
+    lower the risk, or turns the part of the bad documents negative.
+    """
+    best, lowest, step = weights, np.inf, np.zeros_like(weights)
+    for _ in range(FULL_STEPS):
+        loss, slope, curve = corpus_sums(rows, weights)
+        scores = good @ weights
+        negative = loss < prior * np.logaddexp(0, scores).mean()
+        risk = loss - prior * scores.mean() + WEIGHT_DECAY / 2 * weights @ weights
+        if lowest == np.inf or (risk < lowest and not negative):
+            best, lowest = weights, risk
+            slope = slope - prior * good.mean(axis=0) + WEIGHT_DECAY * weights
+            step = np.linalg.solve(curve + WEIGHT_DECAY * np.eye(len(weights)), slope)
+        else:
+            step = step / 2
+        weights = best - step
+    return best
+
+
 def learn_quality(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     """Weights of the model from the texts of ``documents`` and the good ones in ``labels`` (doc_id, quality).
 
     Held-out documents are never used.  The share of good documents is that
-    among the labels; both samples hold at most ``SAMPLE`` documents, chosen by
-    a hash of their ids.
+    among the labels.  Of the good documents up to ``SAMPLE`` are used, chosen by
+    a hash of their ids; the unlabelled side is every document that is not held out.
     """
     known = labels.where(~held_out() & F.col("quality").isNotNull())
     prior = known.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
     texts = documents.select("doc_id", "text").where(~held_out())
-    draw = lambda df: df.select("doc_id").distinct().orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(SAMPLE)
+    draw = lambda df, size: df.select("doc_id").distinct().orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(size)
 
     def sample(ids: DataFrame) -> np.ndarray:
         chosen = texts.join(F.broadcast(ids), "doc_id").select("text").mapInArrow(_rows, "x binary").toPandas()["x"]
         return np.array([np.frombuffer(x, np.float32) for x in chosen], np.float64)
 
-    good, mixed = sample(draw(known.where("quality = 1"))), sample(draw(texts))
+    good, mixed = sample(draw(known.where("quality = 1"), SAMPLE)), sample(draw(texts, START))
     if not len(good) or not len(mixed):
         return np.zeros(features(np.zeros(0, np.uint8), np.zeros(2, np.int64)).shape[1])
-    return fit(good, mixed, min(max(prior, 0.01), 0.99))
+    prior = min(max(prior, 0.01), 0.99)
+    rows = Scratch(documents.sparkSession, "quality").store(texts.select("text").mapInArrow(_rows, "x binary"), "features")
+    return fit_to_corpus(rows, good, prior, fit(good, mixed, prior))
 
 
 def _score(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
