@@ -3,8 +3,9 @@
 Alternates two steps that re-hang every node under the smallest node it can
 see (large-star and small-star; Kiveris et al., "Connected Components in
 MapReduce and Beyond"), until nothing changes.  The graph never leaves the
-executors and every step is a grouped minimum and a join, so a node with very
-many neighbours is combined before the shuffle and split by the skew join.
+executors and every step is a grouped minimum and a join.  The minima are stored
+before they are joined, because Spark splits a node with very many neighbours
+only if neither side of the join is an aggregation.
 """
 
 from __future__ import annotations
@@ -19,17 +20,17 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(scratch: Scratch, edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours under the smallest node around it."""
     around = _both_ways(edges)
-    least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    least = scratch.store(around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "least")
     return around.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(scratch: Scratch, edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours under the smallest of them."""
     down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = down.groupBy("a").agg(F.min("b").alias("m"))
+    least = scratch.store(down.groupBy("a").agg(F.min("b").alias("m")), "least")
     moved = down.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
 
@@ -46,8 +47,9 @@ def connected_components(scratch: Scratch, edges: DataFrame) -> DataFrame:
     now = scratch.store(edges.where("a <> b").select("a", "b").distinct(), "edges")
     state = _state(now)
     while True:
-        following = scratch.store(_small_star(_large_star(now)), "edges")
-        scratch.drop(now)
+        hung = scratch.store(_large_star(scratch, now), "edges")
+        following = scratch.store(_small_star(scratch, hung), "edges")
+        scratch.drop(now, hung)
         now, before, state = following, state, _state(following)
         if state == before:
             break

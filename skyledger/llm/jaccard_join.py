@@ -365,8 +365,9 @@ def _placed(documents: DataFrame) -> DataFrame:
     scratch.drop(signatures, sets)
 
     placed = rows.select("doc_id", "version", "n_shingles", "node").join(groups, "node", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "node"))
-    least = placed.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    placed = scratch.store(placed.withColumn("component", F.coalesce("component", "node")), "placed")
+    # Stored first, so that Spark can split a group that holds very many documents.
+    least = scratch.store(placed.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id")), "least")
     filled = placed.where("n_shingles > 0").join(least, "component").select("doc_id", "version", "n_shingles", "component_id")
     return filled.union(placed.where("n_shingles = 0").select("doc_id", "version", "n_shingles", F.col("doc_id").alias("component_id")))
 

@@ -85,7 +85,9 @@ def scan_secrets(documents: DataFrame, repository: str = "source") -> DataFrame:
         "found",
     )
     each = found.select("number", F.explode("secrets.value").alias("value")).withColumn("secret", F.sha2("value", 256))
-    known = each.join(ownership(found), "secret").withColumn("live", F.col("owners") < EXAMPLE_OWNERS)
+    # Stored first, so that Spark can split a secret that very many documents have.
+    owned = scratch.store(ownership(found), "owned")
+    known = each.join(owned, "secret").withColumn("live", F.col("owners") < EXAMPLE_OWNERS)
     shared = known.groupBy("number").agg(F.collect_list(F.struct("secret", "value", "repositories", "owners", "live")).alias("shared"))
     return found.drop("repository", "owner").join(shared, "number", "left")
 
@@ -106,8 +108,11 @@ def mask_live_secrets(documents: DataFrame) -> DataFrame:
     live = scan_secrets(documents).select("doc_id", "version", F.explode("shared").alias("s")).where("s.live")
     values = live.groupBy("doc_id", "version").agg(F.collect_set("s.value").alias("values"))
     longest = F.sort_array(F.transform("values", lambda v: F.struct(F.length(v).alias("n"), v.alias("v"))), asc=False)
-    values = values.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), longest.alias("_secrets"))
-    met = documents.join(values.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left")
-    masked = F.aggregate("_secrets", F.col("text"), lambda text, s: F.replace(text, s["v"], F.lit(MASK)))
-    text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked)
-    return met.select(*[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns])
+    values = values.select("doc_id", "version", longest.alias("secrets"))
+    # The row travels as one column, so its columns may have any names.
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+    text = F.col("row.text")
+    met = rows.join(values.hint("merge"), F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64(text) == F.col("version")), "left")
+    masked = F.aggregate("secrets", text, lambda text, s: F.replace(text, s["v"], F.lit(MASK)))
+    text = F.when(F.col("secrets").isNull(), text).otherwise(masked)
+    return met.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns])
