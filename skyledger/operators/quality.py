@@ -477,6 +477,28 @@ def check_containment(first: DataFrame, second: DataFrame) -> DataFrame:
     )
 
 
+def changed_groups(first: DataFrame, second: DataFrame, by: str) -> list:
+    """Values of ``by`` whose rows differ between two results, as bags, from one fingerprint per value.
+
+    A fingerprint is the number of rows and two combinations of their hashes that
+    do not depend on the rows' order.  Only fingerprints are compared.
+    """
+    row = F.xxhash64(*first.columns)
+    prints = [F.count("*").alias("rows"), F.bit_xor(row).alias("mixed"), F.sum(F.shiftright(row, 32)).alias("total")]
+    sides = [df.select(*first.columns).groupBy(by).agg(*prints) for df in (first, second)]
+    same = (F.count("*") == 2) & (F.count_distinct("rows", "mixed", "total") == 1)
+    return [r[0] for r in sides[0].unionByName(sides[1]).groupBy(by).agg(same.alias("same")).where("not same").collect()]
+
+
+def changed_rows(first: DataFrame, second: DataFrame, by: str) -> DataFrame:
+    """As ``check_containment``, comparing row by row only where fingerprints per ``by`` differ."""
+    values = changed_groups(first, second, by)
+    there = F.col(by).isin([v for v in values if v is not None])
+    if None in values:
+        there = there | F.col(by).isNull()
+    return check_containment(first.where(there), second.where(there))
+
+
 def validation_reason(checks: list[tuple[str, Column]]) -> Column:
     """The first failed rule's name, or NULL when a row passes every rule."""
     reason = F.lit(None).cast("string")

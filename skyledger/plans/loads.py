@@ -23,7 +23,7 @@ from skyledger.functions import key_month, key_year, month_id
 from skyledger.operators import summaries
 from skyledger.operators.quality import union_all
 from skyledger.plans.report_totals import FULL_LOAD, add_totals, marep_rates
-from skyledger.plans.storage import read_table, table_exists, write_table
+from skyledger.plans.storage import at_once, read_table, table_exists, write_table
 from skyledger.plans.warehouse import Warehouse
 
 PARTITION_COLUMNS = ["year", "month"]
@@ -83,11 +83,13 @@ def load_star_schema(wh: Warehouse, out_dir: str) -> DataFrame:
     """Store both star dimensions and the three facts; return their row counts."""
     spark = wh.src.spark
     paths = star_paths(out_dir)
-    write_table(wh.dim_aircraft, paths["dim_aircraft"])
-    write_table(wh.dim_time.coalesce(1), paths["dim_time"])
-    write_fact(wh.fact_flight, paths["fact_flight"])
-    write_fact(wh.fact_logbook, paths["fact_logbook"])
-    write_fact(wh.fact_maintenance, paths["fact_maintenance"])
+    at_once(
+        lambda: write_fact(wh.fact_flight, paths["fact_flight"]),
+        lambda: write_fact(wh.fact_logbook, paths["fact_logbook"]),
+        lambda: write_fact(wh.fact_maintenance, paths["fact_maintenance"]),
+        lambda: write_table(wh.dim_aircraft, paths["dim_aircraft"]),
+        lambda: write_table(wh.dim_time.coalesce(1), paths["dim_time"]),
+    )
     return row_counts(spark, paths)
 
 
@@ -143,12 +145,17 @@ def refresh_summaries(spark: SparkSession, out_dir: str) -> DataFrame:
     star = StoredStar(spark, out_dir)
     withdraw_months(spark, out_dir)
     daily = store_daily_summary(spark, summaries.daily_summary(star.fact_flight, star.dim_aircraft), out_dir)
-    store_monthly_summary(
-        spark, summaries.monthly_summary(daily, star.fact_maintenance, star.fact_logbook, star.dim_aircraft), out_dir
-    )
-    record_months(spark, out_dir)
-    add_totals(out_dir, star.fact_logbook, star.fact_flight)
-    store_marep_rate_summary(spark, marep_rates(spark, out_dir, star.dim_aircraft), out_dir)
+    monthly = summaries.monthly_summary(daily, star.fact_maintenance, star.fact_logbook, star.dim_aircraft)
+
+    def store_monthly() -> None:
+        store_monthly_summary(spark, monthly, out_dir)
+        record_months(spark, out_dir)
+
+    def store_rates() -> None:
+        add_totals(out_dir, star.fact_logbook, star.fact_flight)
+        store_marep_rate_summary(spark, marep_rates(spark, out_dir, star.dim_aircraft), out_dir)
+
+    at_once(store_monthly, store_rates)
     return row_counts(spark, summary_paths(out_dir))
 
 
@@ -255,10 +262,12 @@ def snowflake_paths(out_dir: str) -> dict[str, str]:
 def store_utilization_with_dimensions(wh: Warehouse, out_dir: str) -> DataFrame:
     """Write the daily utilization fact with its day, month and aircraft dimensions."""
     spark, paths = wh.src.spark, snowflake_paths(out_dir)
-    write_table(wh.dim_day.coalesce(1), paths["dim_day"])
-    write_table(wh.dim_month.coalesce(1), paths["dim_month"])
-    write_table(wh.dim_aircraft, paths["dim_aircraft"])
-    write_utilization(wh.fact_aircraft_utilization, paths["fact_aircraft_utilization"])
+    at_once(
+        lambda: write_utilization(wh.fact_aircraft_utilization, paths["fact_aircraft_utilization"]),
+        lambda: write_table(wh.dim_day.coalesce(1), paths["dim_day"]),
+        lambda: write_table(wh.dim_month.coalesce(1), paths["dim_month"]),
+        lambda: write_table(wh.dim_aircraft, paths["dim_aircraft"]),
+    )
     return read_table(spark, paths["fact_aircraft_utilization"]).select(*UTILIZATION_COLUMNS)
 
 
@@ -284,10 +293,12 @@ def load_snowflake_schema(wh: Warehouse, out_dir: str) -> DataFrame:
             "fact_logbook_reporting",
         ]
     }
-    write_table(wh.dim_month.coalesce(1), paths["dim_month"])
-    write_table(wh.dim_day.coalesce(1), paths["dim_day"])
-    write_table(wh.dim_aircraft_from_masters, paths["dim_aircraft_from_masters"])
-    write_table(wh.dim_people, paths["dim_people"])
-    write_utilization(wh.fact_aircraft_utilization, paths["fact_aircraft_utilization"])
-    write_table(wh.fact_logbook_reporting, paths["fact_logbook_reporting"])
+    at_once(
+        lambda: write_utilization(wh.fact_aircraft_utilization, paths["fact_aircraft_utilization"]),
+        lambda: write_table(wh.fact_logbook_reporting, paths["fact_logbook_reporting"]),
+        lambda: write_table(wh.dim_month.coalesce(1), paths["dim_month"]),
+        lambda: write_table(wh.dim_day.coalesce(1), paths["dim_day"]),
+        lambda: write_table(wh.dim_aircraft_from_masters, paths["dim_aircraft_from_masters"]),
+        lambda: write_table(wh.dim_people, paths["dim_people"]),
+    )
     return row_counts(spark, paths)

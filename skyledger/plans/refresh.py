@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from skyledger.operators.quality import union_all
 from skyledger.plans import loads
 from skyledger.plans.report_totals import add_totals, marep_rates
 from skyledger.plans.storage import (
+    at_once,
     read_table,
     replace_partitions,
     rows_in_partitions,
@@ -84,8 +85,7 @@ def refresh_incremental(spark: SparkSession, increment: Sources, out_dir: str, b
         "fact_maintenance": new.fact_maintenance,
         "fact_logbook": new.fact_logbook,
     }
-    for name, rows in new_facts.items():
-        _append_fact(paths[name], rows, batch_id)
+    at_once(*[partial(_append_fact, paths[name], rows, batch_id) for name, rows in new_facts.items()])
 
     affected = union_all(
         [loads.with_time_partitions(df).select(*KEY) for df in new_facts.values()]
@@ -113,9 +113,11 @@ def refresh_incremental(spark: SparkSession, increment: Sources, out_dir: str, b
     )
     _replace_keys(spark, sums["monthly_summary"], monthly, affected, parts, f"monthly-{batch_id}")
 
-    refresh_marep_rates(new, out_dir, batch_id)
-    _extend_calendar(spark, paths["dim_time"], new)
-    loads.record_months(spark, out_dir)
+    at_once(
+        lambda: refresh_marep_rates(new, out_dir, batch_id),
+        lambda: _extend_calendar(spark, paths["dim_time"], new),
+        lambda: loads.record_months(spark, out_dir),
+    )
     return loads.stored_monthly(spark, out_dir)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import summaries
-from skyledger.plans.storage import LOAD_BATCH, add_batch, read_table, write_table
+from skyledger.plans.storage import LOAD_BATCH, add_batch, at_once, read_table, write_table
 
 FULL_LOAD = "full"
 
@@ -32,9 +32,11 @@ def _write(totals: DataFrame, path: str, batch: str | None) -> None:
 def add_totals(out_dir: str, fact_logbook: DataFrame, fact_flight: DataFrame, batch: str | None = None) -> None:
     """Store the totals of one batch of facts; without ``batch``, of a full load that replaces all."""
     paths = _paths(out_dir)
-    _write(summaries.maintenance_reports(fact_logbook), paths["report_totals"], batch)
     flown = fact_flight.groupBy("aircraft_registration").agg(F.sum("flight_seconds").alias("flight_seconds"), F.count_if(~F.col("cancelled")).alias("departures"))
-    _write(flown, paths["flight_totals"], batch)
+    at_once(
+        lambda: _write(summaries.maintenance_reports(fact_logbook), paths["report_totals"], batch),
+        lambda: _write(flown, paths["flight_totals"], batch),
+    )
 
 
 def marep_rates(spark: SparkSession, out_dir: str, dim_aircraft: DataFrame) -> DataFrame:

@@ -8,12 +8,15 @@ and return what the stored tables hold.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import accuracy, cube, defects, distinct_counts, event_history, flight_id, planning, quality, reconcile, star, summaries, trends
+from skyledger.functions import interval_seconds
+from skyledger.operators import accuracy, cube, defects, distinct_counts, event_history, flight_id, planning, quality, reconcile, snowflake, star, summaries, trends
 from skyledger.plans import fleet_report, loads, monthly_reports, quality_jobs, refresh, upserts
-from skyledger.plans.storage import job_dir, new_run_dir, read_table, write_table
+from skyledger.plans.storage import at_once, job_dir, new_run_dir, read_table, write_table
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources import scans
 from skyledger.sources.tables import LoadedBefore, LoadedSince, Sources
@@ -460,6 +463,18 @@ def run_impute_missing_durations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_check_containment(spark: SparkSession, root: str, cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
-    """Logbook-reporting counts stored at ``cutoff`` against a rebuild from all rows."""
-    stored = Warehouse(LoadedBefore(spark, root, cutoff)).fact_logbook_reporting
-    return quality.check_containment(stored, _wh(spark, root).fact_logbook_reporting)
+    """Logbook-reporting counts stored at ``cutoff`` against a rebuild; only months that changed are compared by row."""
+    out = job_dir(spark, "check_containment", root)
+    facts = {"stored": Warehouse(LoadedBefore(spark, root, cutoff)).fact_logbook_reporting, "rebuilt": _wh(spark, root).fact_logbook_reporting}
+    at_once(*[partial(write_table, df, f"{out}/{name}", ["month_id"]) for name, df in facts.items()])
+    stored, rebuilt = (read_table(spark, f"{out}/{name}").select(*df.columns) for name, df in facts.items())
+    return quality.changed_rows(stored, rebuilt, "month_id")
+
+
+def run_out_of_service_from_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-service seconds per day from events stored with their duration as an interval."""
+    path = job_dir(spark, "out_of_service_from_periods", root) + "/event_periods"
+    period = F.make_dt_interval(secs=F.col("duration_seconds").cast("decimal(18,6)"))
+    write_table(_wh(spark, root).events.withColumn("period", period).drop("duration_seconds"), path)
+    events = read_table(spark, path).withColumn("duration_seconds", interval_seconds("period"))
+    return snowflake.out_of_service_by_day(events)

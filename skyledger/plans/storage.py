@@ -19,6 +19,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -88,6 +90,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
+def at_once(*steps: Callable[[], object]) -> None:
+    """Run independent steps, such as writes of several tables, at the same time.
+
+    Spark then fills the cores that one table's last tasks leave idle.  The first
+    failure is raised once all steps have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(step) for step in steps]
+    for step in running:
+        step.result()
+
+
 def _partition_filter(values: list[tuple], cols: list[str]) -> Column:
     """Predicate selecting the listed partitions (NULL values included)."""
     cond = F.lit(False)

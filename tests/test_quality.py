@@ -71,3 +71,14 @@ def test_neighbouring_months_form_one_range():
     assert month_runs(["2023-12", "2024-02", "2024-01", "2022-04"]) == [
         (date(2022, 4, 1), date(2022, 5, 1)), (date(2023, 12, 1), date(2024, 3, 1)),
     ]
+
+
+def test_only_changed_months_are_compared(spark):
+    schema = "month string, n int"
+    old = [("01", 1), ("01", 2), ("02", 1), ("02", 1), ("03", 5), (None, 1), ("05", 7)]
+    new = [("01", 2), ("01", 1), ("02", 1), ("03", 5), (None, 2), ("04", 9), ("05", 7)]
+    first, second = spark.createDataFrame(old, schema), spark.createDataFrame(new, schema)
+    assert sorted(quality.changed_groups(first, second, "month"), key=str) == ["02", "04", None]
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert rows(quality.changed_rows(first, second, "month")) == rows(quality.check_containment(first, second))
+    assert rows(quality.changed_rows(first, first, "month")) == []

@@ -35,11 +35,11 @@ def test_incremental_resumes_after_a_stop(spark, odd, scratch, monkeypatch):
     original = storage.swap_in
     stopped = []
 
-    def stop_before_swap(spark_, staged, table_path, cols):
-        if "daily_summary" in table_path and not stopped:
-            stopped.append(staged)
+    def stop_before_swap(*args):
+        if "daily_summary" in args[2] and not stopped:
+            stopped.append(args[1])
             raise RuntimeError("stopped between staging and swap")
-        original(spark_, staged, table_path, cols)
+        original(*args)
 
     monkeypatch.setattr(storage, "swap_in", stop_before_swap)
     with pytest.raises(RuntimeError):
