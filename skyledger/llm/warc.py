@@ -3,15 +3,15 @@
 Each page becomes three records: the request, the response and its metadata,
 tied together by their concurrent-to identifiers.  A page whose payload an
 earlier one already has is written as a revisit without payload.  Archives are
-plain text to Spark's writer, with the record terminator as line separator, so
-tasks write and read them on any storage.
+plain text to Spark's writer and reader, with the record terminator as line
+separator, so tasks write and read them on any storage and hold one record at a
+time, however large the archive.
 """
 
 from __future__ import annotations
 
 import hashlib
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +22,11 @@ from skyledger.llm.scratch import Scratch
 #: Smaller payloads are always stored.
 REVISIT_BYTES = 100
 PAGES_PER_FILE = 1000
+#: Most records, and about the most characters, that a task returns at once.
+BATCH_RECORDS, BATCH_CHARACTERS = 4096, 16 << 20
 _END = "\r\n"
+#: The end of a record and the start of the next.
+_NEXT = b"\r\n\r\nWARC/"
 
 
 def _record(kind: str | Column, name: Column, headers: dict[str, Column], block: Column) -> Column:
@@ -47,11 +51,13 @@ def write_archives(pages: DataFrame, path: str) -> None:
     identifier = F.concat(F.coalesce(F.col("page_id").cast("string"), F.lit("none")), F.lit("."), F.expr("uuid()"))
     scratch = Scratch(pages.sparkSession, "warc")
     rows = scratch.store(rows.withColumn("bytes", F.octet_length("html")).withColumn("capture", identifier), "pages", "zstd")
-    originals = rows.where((F.col("bytes") >= REVISIT_BYTES) & F.col("page_id").isNotNull()).groupBy("digest").agg(
-        F.min(F.struct("page_id", "capture")).alias("original"), F.max("page_id").alias("last")
-    )
-    originals = originals.where("original.page_id < last").drop("last")
-    marked = rows.join(originals, "digest", "left").withColumn("again", F.coalesce(F.col("page_id") > F.col("original.page_id"), F.lit(False)))
+    # Digests are compared without the pages, and the originals are stored first,
+    # so that a payload which very many pages have is split over tasks.
+    large = rows.where((F.col("bytes") >= REVISIT_BYTES) & F.col("page_id").isNotNull()).select("capture", "page_id", "digest")
+    originals = large.groupBy("digest").agg(F.min(F.struct("page_id", "capture")).alias("original"), F.max("page_id").alias("last"))
+    originals = scratch.store(originals.where("original.page_id < last").drop("last"), "originals")
+    revisits = large.join(originals, "digest").where("page_id > original.page_id").select("capture", "original")
+    marked = rows.join(revisits, "capture", "left").withColumn("again", F.col("original").isNotNull())
 
     name = lambda part, capture="capture": F.concat(F.lit("<urn:capture:"), F.col(capture), F.lit(f":{part}>"))
     when = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
@@ -74,53 +80,80 @@ def write_archives(pages: DataFrame, path: str) -> None:
     metadata = _record("metadata", name("metadata"), linked | {"Content-Type": F.lit("application/warc-fields")}, F.concat(F.lit("pageId: "), F.coalesce(F.col("page_id").cast("string"), F.lit(""))))
     archive = marked.select(F.concat_ws(_END * 2, request, response, metadata).alias("value"))
     archive.write.option("lineSep", _END * 2).option("compression", "gzip").option("maxRecordsPerFile", PAGES_PER_FILE).text(path)
-    scratch.drop(rows)
-
-
-def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(headers in lower case, block) of each record of one file, plain or gzipped in any number of members."""
-    if content[:2] == b"\x1f\x8b":
-        parts = []
-        while content:
-            member = zlib.decompressobj(31)
-            parts += [member.decompress(content), member.flush()]
-            content = member.unused_data
-        content = b"".join(parts)
-    at = 0
-    while (at := content.find(b"WARC/", at)) >= 0:
-        end = content.index(b"\r\n\r\n", at)
-        lines = content[at:end].decode("utf-8", "replace").split("\r\n")[1:]
-        headers = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        at = end + 4 + int(headers["content-length"])
-        yield headers, content[end + 4 : at]
+    scratch.drop(rows, originals)
+
+
+def parse_records(parts: Iterable[tuple[str, bytes]]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """(headers in lower case, block) of each record.
+
+    ``parts`` are (file, bytes) in the order of the file, cut wherever a record
+    seems to begin.  A block may hold such a place too, so parts are put together
+    until a record has its stated length.  A record that its file cuts short is
+    left out.
+    """
+    file, held, missing, headers = None, [], 0, {}
+    for source, part in parts:
+        if source == file and held:
+            held += [_NEXT, part]
+            missing -= len(_NEXT) + len(part)
+        else:
+            file, held = source, []
+        while not held or missing <= 0:
+            if held:
+                whole = b"".join(held)
+                size = len(whole) + missing
+                yield headers, whole[:size]
+                held = []
+                if not whole.startswith(_NEXT, size):
+                    break
+                part = whole[size + len(_NEXT) :]
+            head, _, block = part.partition(b"\r\n\r\n")
+            lines = head.decode("utf-8", "replace").split("\r\n")[1:]
+            headers = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+            if "content-length" not in headers:
+                break
+            held, missing = [block], int(headers["content-length"]) - len(block)
 
 
 def _read(batches: Iterator[pa.RecordBatch], with_payload: bool) -> Iterator[pa.RecordBatch]:
     names = ["record_id", "concurrent_to", "record_type", "target_uri", "refers_to", "payload_bytes", "payload_digest", "content"]
     kinds = [pa.string()] * 5 + [pa.int64(), pa.string(), pa.string()]
-    for batch in batches:
-        for content in batch.column("content"):
-            rows = []
-            for headers, block in parse_archive(content.as_py()):
-                kind, size, digest, text = headers["warc-type"], None, None, block
-                if kind in ("response", "revisit"):
-                    http, _, text = block.partition(b"\r\n\r\n")
-                    size, digest = len(text), hashlib.sha256(text).hexdigest()
-                    if kind == "revisit":
-                        size = int(http.lower().partition(b"content-length:")[2].split()[0])
-                        digest = headers["warc-payload-digest"].removeprefix("sha256:")
-                text = text.decode("utf-8", "replace") if with_payload or kind == "metadata" else None
-                links = (headers.get(f"warc-{x}") for x in ("target-uri", "refers-to"))
-                rows.append((headers["warc-record-id"], headers.get("warc-concurrent-to"), kind, *links, size, digest, text))
-            columns = zip(*rows) if rows else [[]] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+    rows, held = [], 0
+
+    def batch_of(rows: list) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [[]] * len(names)
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+    parts = ((file.as_py(), part.as_py()) for batch in batches for file, part in zip(batch.column("file"), batch.column("part")))
+    for headers, block in parse_records(parts):
+        kind, size, digest, text = headers["warc-type"], None, None, block
+        if kind in ("response", "revisit"):
+            http, _, text = block.partition(b"\r\n\r\n")
+            size, digest = len(text), hashlib.sha256(text).hexdigest()
+            if kind == "revisit":
+                size = int(http.lower().partition(b"content-length:")[2].split()[0])
+                digest = headers["warc-payload-digest"].removeprefix("sha256:")
+        text = text.decode("utf-8", "replace") if with_payload or kind == "metadata" else None
+        links = (headers.get(f"warc-{x}") for x in ("target-uri", "refers-to"))
+        rows.append((headers["warc-record-id"], headers.get("warc-concurrent-to"), kind, *links, size, digest, text))
+        held += len(text or "")
+        if held > BATCH_CHARACTERS or len(rows) == BATCH_RECORDS:
+            yield batch_of(rows)
+            rows, held = [], 0
+    yield batch_of(rows)
 
 
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
-    """All records of the WARC files below ``path``, one row each."""
+    """All records of the WARC files below ``path``, one row each.
+
+    Files are gzipped, as a whole or record by record.  Plain ones are read
+    too, but Spark may cut a large one where a payload only looks like the
+    start of a record.
+    """
     schema = "record_id string, concurrent_to string, record_type string, target_uri string, refers_to string, payload_bytes long, payload_digest string, content string"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("content")
-    return files.mapInArrow(lambda batches: _read(batches, with_payload), schema)
+    files = spark.read.option("recursiveFileLookup", True).option("lineSep", _NEXT.decode()).text(path)
+    parts = files.select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("part"))
+    return parts.mapInArrow(lambda batches: _read(batches, with_payload), schema)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
