@@ -391,5 +391,7 @@ def keep_one_per_group(documents: DataFrame) -> DataFrame:
     Rows that share a doc_id but not their text are judged one by one.
     """
     dropped = _placed(documents).where("doc_id <> component_id").select("doc_id", "version").distinct()
-    same = (documents["doc_id"] == dropped["doc_id"]) & (_version(documents["text"]) == dropped["version"])
-    return documents.join(dropped.hint("merge"), same, "left_anti").dropDuplicates(["doc_id", "text"])
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), _version(F.col("text")).alias("version"))
+    # Repeated rows are found on the keys of the join, so texts are shuffled and sorted once.
+    kept = rows.join(dropped.hint("merge"), ["doc_id", "version"], "left_anti").dropDuplicates(["doc_id", "version"])
+    return kept.select("row.*")
