@@ -3,8 +3,9 @@
 Alternates two steps that re-hang every node under the smallest node it can
 see (large-star and small-star; Kiveris et al., "Connected Components in
 MapReduce and Beyond"), until nothing changes.  The graph never leaves the
-executors and every step is a grouped minimum and a join, so a node with very
-many neighbours is combined before the shuffle and split by the skew join.
+executors and every step is a grouped minimum and a join.  The minimum is
+combined before the shuffle; in the join, all edges of one node, a few bytes
+each, meet in one task.
 """
 
 from __future__ import annotations
