@@ -1,15 +1,21 @@
-"""Passages that occur in several documents, found by hashed windows of 50 words.
-
-Every run of 50 words in the corpus is a window.  Where an earlier document has
-a longer passage, it has all windows of it, and each window is a passage itself.
-So equal windows are enough to find every word that such passages cover; the
-passages need not be known at their full length, and no suffix tree is built.
-
-Windows are split into groups that fit in memory by a hash of their first two
-words; where too many windows share one, they are split further by the hash of
-the whole window.  Within a group equal hashes are one passage, and the
-smallest doc_id among them keeps it.  Only hashes (``paths``) are dealt out,
-since the words themselves stay with their documents.
+"""Passages that occur in several documents, found with suffix trees over parts of the corpus.
+
+A passage is a run of 50 words or more.  Trees over every suffix of a large
+corpus would be many times its size, so only the suffixes at *anchors* are
+kept: of each 50-word window, the place whose next eight words have the
+smallest hash.  Equal windows have their anchor at the same place, so no
+repeat is missed.
+
+1. The eight-word prefixes of all anchors are counted.  Those that occur once
+   cannot lie in a repeat and go no further.
+2. The others are dealt out by prefix, each with the words of its windows, into
+   groups that fit in memory.  A prefix too common for one group is made longer:
+   its windows are dealt out one by one, by all their words.
+3. Each group sorts its suffixes and finds the words that neighbours have in
+   common, which gives the nodes of the subtree, and likewise for the words
+   before the anchors, read backwards.  A node of each, 50 words deep together,
+   is a passage; the widest stretch around an anchor that an earlier document
+   also has is a maximal repeat.
 """
 
 from __future__ import annotations
@@ -19,174 +25,270 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.scratch import Scratch
 from skyledger.llm.words import SPACED, Words, chunks, columns_of, joined, one_list, parts_by_group, running
 
 WINDOW_WORDS = 50
-PREFIX_WORDS = 2
-PREFIX_SLOTS = 4096
-#: Suffixes that one group holds.
-GROUP_SUFFIXES = 3 << 19
-
-_SUFFIXES = "part int, chunk long, low binary, mid binary, high binary, at binary, block binary, doc binary, ids array<long>, versions array<long>, firsts array<long>"
-_LATER = "chunk long, at binary, block binary, ids array<long>, versions array<long>, firsts array<long>"
-_SPANS = "doc_id long, version long, spans array<long>"
-
+PREFIX_WORDS = 8
+#: Most words of a window that lie before its anchor.
+BEFORE = WINDOW_WORDS - PREFIX_WORDS
+#: Text bytes whose suffixes one group holds, and the least number of groups.
+GROUP_BYTES = 16 << 20
+LEAST_GROUPS = 128
+#: Suffixes with one prefix from which the prefix is made longer.
+COMMON = 1 << 17
+#: Suffixes that leave a task at once.
+BATCH_SUFFIXES = 1 << 17
+
+_PREFIXES = "part int, chunk long, code binary, times binary, which binary, ids array<long>, versions array<long>, anchors array<long>"
+_SEEN = "chunk long, part int, seen binary, which binary, ids array<long>, versions array<long>, anchors array<long>"
+_SHARED = "doc_id long, version long, seen binary"
+_SUFFIXES = "part int, words binary, length binary, before binary, at binary, doc binary, version binary, settled boolean"
+_REPEATS = "doc_id long, version long, first long, last long"
+
+
+def anchors(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(word, hash of its prefix, first window, last window) of each anchor, in order of text."""
+    starts, _ = words.windows(WINDOW_WORDS, hashes)
+    at, prefixes = words.windows(PREFIX_WORDS, hashes)
+    # The upper half is the hash, the lower the place: of equal prefixes in a window the first counts.
+    least = np.full(len(words.start) + WINDOW_WORDS, np.iinfo(np.uint64).max)
+    least[at] = prefixes >> np.uint64(32) << np.uint64(32) | at.astype(np.uint64)
+    covered = 1
+    while covered < BEFORE + 1:
+        step = min(covered, BEFORE + 1 - covered)
+        least[:-step] = np.minimum(least[:-step], least[step:])
+        covered += step
+    owner = (least[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    anchor, first, windows = np.unique(owner, return_index=True, return_counts=True)
+    return anchor, prefixes[np.searchsorted(at, anchor)], starts[first], starts[first + windows - 1] if len(first) else first
+
+
+def _prefixes(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
+    """Deal the distinct prefixes of each chunk of texts out, a few bytes each.
+
+    The list of the chunk's texts goes along, with the place of each anchor's
+    prefix among the answers (``which``).
+    """
+    number = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for first, data, offsets in chunks(batch.column("text")):
+            number += 1
+            words = Words(data, offsets, SPACED)
+            anchor, prefixes, *_ = anchors(words, words.hashes())
+            distinct, which, times = np.unique(prefixes, return_inverse=True, return_counts=True)
+            part = (distinct % np.uint64(groups)).astype(np.int64)
+            place = np.empty(len(part), np.uint32)
+            place[np.argsort(part, kind="stable")] = np.arange(len(part))
+            code = (distinct // np.uint64(groups)).astype(np.uint32)
+            blobs = parts_by_group(part, groups, code=code, times=np.minimum(times, 65535).astype(np.uint16))
+            rows = len(blobs["part"])
+            yield columns_of(_PREFIXES, rows, chunk=pa.array(np.full(rows, number)), **blobs)
+            texts = len(offsets) - 1
+            yield columns_of(
+                _PREFIXES,
+                1,
+                part=pa.array([number % groups], pa.int32()),
+                chunk=pa.array([number]),
+                which=pa.array([place[which].tobytes()], pa.binary()),
+                ids=one_list(batch.column("doc_id").slice(first, texts), 1),
+                versions=one_list(batch.column("version").slice(first, texts), 1),
+                anchors=one_list(pa.array(np.bincount(words.text[anchor], minlength=texts)), 1),
+            )
 
-def _suffixes(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """(first text, words, first word, hash and prefix slot of each 50-word window) per chunk."""
-    for first, data, offsets in chunks(batch.column("text")):
-        words = Words(data, offsets, SPACED)
-        hashes = words.hashes()
-        at, paths = words.windows(WINDOW_WORDS, hashes)
-        starts, prefixes = words.windows(PREFIX_WORDS, hashes)
-        slots = prefixes[np.searchsorted(starts, at)] % np.uint64(PREFIX_SLOTS)
-        yield first, words, at, paths, slots.astype(np.int64)
 
+def _seen(group: pa.Table, common: int) -> pa.Table:
+    """For each prefix dealt to a group: 0 if it occurs once, 1 if more often, 2 if it is too common."""
+    listed = group.filter(group["ids"].is_valid())
+    blobs = group.filter(group["code"].is_valid())
+    lists = {n: listed[n].combine_chunks().cast(pa.list_(pa.int64())) for n in ("ids", "versions", "anchors")}
+    out = [columns_of(_SEEN, len(listed), chunk=listed["chunk"].combine_chunks(), which=listed["which"].combine_chunks(), **lists)]
+    if len(blobs):
+        _, prefix = np.unique(joined(blobs["code"], "u4"), return_inverse=True)
+        times = np.bincount(prefix, joined(blobs["times"], "u2"))[prefix]
+        seen = (times > 1).astype(np.uint8) + (times > common)
+        ends = running(np.array([len(x.as_buffer()) // 4 for c in blobs["code"].chunks for x in c], np.int32))
+        answers = pa.Array.from_buffers(pa.binary(), len(blobs), [None, pa.py_buffer(ends), pa.py_buffer(seen.astype(np.uint8))])
+        out.append(columns_of(_SEEN, len(blobs), chunk=blobs["chunk"].combine_chunks(), part=blobs["part"].combine_chunks(), seen=answers))
+    return pa.Table.from_batches(out)
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(PREFIX_SLOTS, np.int64)
-    for batch in batches:
-        for *_, slots in _suffixes(batch):
-            total += np.bincount(slots, minlength=PREFIX_SLOTS)
-    slots = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "suffixes"])
 
+def _shared(chunk: pa.Table) -> pa.Table:
+    """The texts of a chunk with a prefix that occurs elsewhere, and the answer for each of their anchors."""
+    listed = chunk.filter(chunk["ids"].is_valid())
+    seen = joined(chunk.filter(chunk["part"].is_valid()).sort_by("part")["seen"], "u1")[joined(listed["which"], "u4")]
+    ids, versions, counts = (listed[n].combine_chunks().flatten() for n in ("ids", "versions", "anchors"))
+    ends = running(counts.to_numpy())
+    some = np.diff(running((seen > 0).astype(np.int64))[ends]) > 0
+    answers = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(seen)])
+    return pa.table({"doc_id": ids, "version": versions, "seen": answers}).filter(pa.array(some))
+
+
+def _has_earlier(passages: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether a document with a smaller doc_id has the same passage."""
+    later = np.zeros(len(passages), bool)
+    if len(passages):
+        order = np.argsort(passages)
+        nodes = np.flatnonzero(np.concatenate([[True], np.diff(passages[order]) > 0]))
+        earliest = np.repeat(np.minimum.reduceat(docs[order], nodes), np.diff(np.append(nodes, len(order))))
+        later[order] = docs[order] > earliest
+    return later
 
-def plan_groups(counts: dict[int, int], limit: int = GROUP_SUFFIXES) -> tuple[np.ndarray, np.ndarray, int]:
-    """(first group, number of groups) of each prefix slot, and the number of groups in all.
 
-    Small slots share a group; a slot beyond ``limit`` gets several of its own,
-    among which its windows are split by the hashes of all their words.
-    """
-    first, split = np.zeros(PREFIX_SLOTS, np.int64), np.ones(PREFIX_SLOTS, np.int64)
-    group, held = 0, 0
-    for slot in sorted(counts, key=lambda s: (-counts[s], s)):
-        if counts[slot] > limit:
-            split[slot] = -(-counts[slot] // limit)
-            first[slot] = group
-            group += split[slot]
-            continue
-        if held + counts[slot] > limit:
-            group, held = group + 1, 0
-        first[slot] = group
-        held += counts[slot]
-    return first, split, int(group) + 1
-
-
-def _has_earlier(paths: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """Whether each suffix has an equal one in a document with a smaller doc_id."""
-    later = np.zeros(len(paths), bool)
-    if len(paths):
-        leaves = np.argsort(paths)
-        nodes = np.flatnonzero(np.concatenate([[True], np.diff(paths[leaves]) > 0]))
-        earliest = np.repeat(np.minimum.reduceat(docs[leaves], nodes), np.diff(np.append(nodes, len(leaves))))
-        later[leaves] = docs[leaves] > earliest
-    return later
+def _stretches(first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The numbers first, first + 1, ... of each stretch, one after another."""
+    return np.arange(length.sum()) + np.repeat(first - running(length)[:-1], length)
 
 
-def _deal(batches: Iterator[pa.RecordBatch], first_group: np.ndarray, split: np.ndarray, groups: int) -> Iterator[pa.RecordBatch]:
-    """Deal the suffixes out to their groups, a few bytes each, and each chunk's list of documents along.
+def _suffixes(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
+    """Deal the suffixes at shared anchors out by prefix, with the words of their windows.
 
-    Of equal suffixes in one chunk only the earliest document's go; the others
-    are settled here.  So a passage that a large part of the corpus has costs
-    one suffix per chunk.
+    Of equal stretches in one chunk only the earliest document's goes; the
+    others are settled here.
     """
-    number = TaskContext.get().partitionId() << 32
     for batch in batches:
-        known = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
-        ids = batch.column("doc_id").fill_null(0).to_numpy()
-        for first, words, at, paths, slots in _suffixes(batch):
-            number += 1
-            here = slice(first, first + len(words.count))
-            named = known[here][words.text[at]]
-            at, paths, slots = at[named], paths[named], slots[named]
-            docs = ids[here][words.text[at]]
-            later = _has_earlier(paths, docs)
-            settled = at[later]
-            at, paths, slots, docs = at[~later], paths[~later], slots[~later], docs[~later]
-            part = first_group[slots] + (paths >> np.uint64(40)).astype(np.int64) % split[slots]
-            blobs = parts_by_group(
-                part,
-                groups,
-                low=paths.astype(np.uint32),
-                mid=(paths >> np.uint64(32)).astype(np.uint16),
-                high=(paths >> np.uint64(48)).astype(np.uint8),
-                at=at.astype(np.uint16),
-                block=(at >> 16).astype(np.uint16),
-                doc=docs,
-            )
-            rows = len(blobs["part"])
-            yield columns_of(_SUFFIXES, rows, chunk=pa.array(np.full(rows, number)), **blobs)
-            lists = {n: one_list(batch.column(c)[here], 1) for n, c in (("ids", "doc_id"), ("versions", "version"))}
-            lists["firsts"] = one_list(pa.array(words.first[:-1].astype(np.int64)), 1)
-            lists["at"], lists["block"] = (pa.array([x.astype(np.uint16).tobytes()], pa.binary()) for x in (settled, settled >> 16))
-            yield columns_of(_SUFFIXES, 1, part=pa.array([number % groups], pa.int32()), chunk=pa.array([number]), **lists)
+        ids, versions = batch.column("doc_id").to_numpy(), batch.column("version").to_numpy()
+        for start, data, offsets in chunks(batch.column("text")):
+            words = Words(data, offsets, SPACED)
+            hashes = words.hashes()
+            at, prefixes, first, last = anchors(words, hashes)
+            seen = joined(pa.chunked_array([batch.column("seen").slice(start, len(offsets) - 1)]), "u1")
+            windows = np.where(seen == 2, last - first + 1, seen)
+            common = np.repeat(seen == 2, windows)
+            begin = _stretches(first, windows)
+            at, prefixes, last = (np.repeat(x, windows) for x in (at, prefixes, last))
+            end = np.where(common, begin, last) + WINDOW_WORDS
+            passages = words.spans(begin, end)
+            part = (np.where(common, passages, prefixes) % np.uint64(groups)).astype(np.int64)
+            text = words.text[at]
+            docs = ids[start:][text]
+            settled = _has_earlier(passages ^ (at - begin).astype(np.uint64), docs)
+            codes = (hashes >> np.uint64(32)).astype(np.uint32)
+            for done in (True, False):
+                chosen = np.flatnonzero(settled == done)
+                for low in range(0, len(chosen), BATCH_SUFFIXES):
+                    rows = chosen[low : low + BATCH_SUFFIXES]
+                    length = end[rows] - begin[rows]
+                    blobs = parts_by_group(
+                        part[rows],
+                        groups,
+                        length=length.astype(np.uint8),
+                        before=(at - begin)[rows].astype(np.uint8),
+                        at=(at - words.first[text])[rows].astype(np.uint32),
+                        doc=docs[rows],
+                        version=versions[start:][text[rows]],
+                    )
+                    if not done:
+                        blobs["words"] = parts_by_group(np.repeat(part[rows], length), groups, w=codes[_stretches(begin[rows], length)])["w"]
+                    count = len(blobs["part"])
+                    yield columns_of(_SUFFIXES, count, settled=pa.array(np.full(count, done)), **blobs)
+
+
+def _tree(words: np.ndarray, first: np.ndarray, length: np.ndarray, step: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted suffixes, and how many words each has in common with the one before.
+
+    Each suffix is read from ``first`` in steps of 1 or -1, down to ``depth`` words.
+    """
+    column = np.arange(depth)
+    inside = column < length[:, None]
+    read = np.where(inside, words[np.where(inside, first[:, None] + step * column, 0)], 0).astype(">u4")
+    order = np.argsort(read.view(f"S{4 * depth}").ravel(), kind="stable")
+    read = read[order]
+    differs = np.ones((len(read), depth + 1), bool)
+    differs[1:, :depth] = read[1:] != read[:-1]
+    return order, differs.argmax(axis=1)
 
 
-def _later(group: pa.Table) -> pa.Table:
-    """The suffixes of one group that a document with a smaller doc_id also has, back to their chunks."""
-    listed = group.filter(group["ids"].is_valid())
-    blobs = group.filter(group["low"].is_valid())
-    as_list = pa.list_(pa.int64())
-    lists = {n: listed[n].combine_chunks().cast(as_list) for n in ("ids", "versions", "firsts")}
-    settled = {n: listed[n].combine_chunks() for n in ("chunk", "at", "block")}
-    out = [columns_of(_LATER, len(listed), **settled, **lists)]
-    if len(blobs):
-        paths = joined(blobs["low"], "u4") | joined(blobs["mid"], "u2").astype(np.uint64) << np.uint64(32)
-        paths |= joined(blobs["high"], "u1").astype(np.uint64) << np.uint64(48)
-        docs = joined(blobs["doc"], "i8")
-        lengths = np.array([len(x.as_buffer()) // 4 for c in blobs["low"].chunks for x in c])
-        source = np.repeat(np.arange(len(lengths)), lengths)
-        later = np.flatnonzero(_has_earlier(paths, docs))
-        at, block = joined(blobs["at"], "u2")[later], joined(blobs["block"], "u2")[later]
-        back = parts_by_group(source[later], len(lengths), at=at, block=block)
-        chunk = blobs["chunk"].to_numpy()[back.pop("part").to_numpy()]
-        out.append(columns_of(_LATER, len(chunk), chunk=pa.array(chunk), **back))
-    return pa.Table.from_batches(out)
+def _nodes(order: np.ndarray, common: np.ndarray, depth: int) -> np.ndarray:
+    """The node at ``depth`` words above each suffix."""
+    node = np.empty(len(order), np.int64)
+    node[order] = np.cumsum(common < depth)
+    return node
 
 
-def _spans(chunk: pa.Table) -> pa.Table:
-    """Word spans [start, end, start, end, ...] to remove from each affected text of a chunk."""
-    listed = chunk.filter(chunk["ids"].is_valid())
-    ids, versions, firsts = (listed[n].combine_chunks().flatten() for n in ("ids", "versions", "firsts"))
-    at = np.sort(joined(chunk["block"], "u2").astype(np.int64) << 16 | joined(chunk["at"], "u2"))
-    firsts = firsts.to_numpy()
-    text = np.searchsorted(firsts, at, side="right") - 1
-    new = np.concatenate([[True], (np.diff(at) > WINDOW_WORDS) | (np.diff(text) > 0)])[: len(at)]
-    starts = np.flatnonzero(new)
-    ends = np.append(starts[1:], len(at))[: len(starts)] - 1
-    owner = text[starts]
-    pairs = np.stack([at[starts] - firsts[owner], at[ends] + WINDOW_WORDS - firsts[owner]], axis=1).ravel()
-    hit, counts = np.unique(owner, return_counts=True)
-    spans = pa.ListArray.from_arrays(pa.array(running(2 * counts), pa.int32()), pa.array(pairs))
-    return pa.table({"doc_id": ids.take(pa.array(hit)), "version": versions.take(pa.array(hit)), "spans": spans})
-
-
-def repeated_spans(documents: DataFrame) -> DataFrame:
-    """(doc_id, version, spans): the words of each document covered by passages of earlier ones.
+def maximal_repeats(words: np.ndarray, length: np.ndarray, before: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(words before the anchor, words from it on) of the widest repeat around each anchor.
 
-    A passage is 50 words or longer and belongs to the smallest doc_id it
-    occurs in.  ``spans`` lists first word and end (exclusive) of each stretch;
-    ``version`` is a hash of the text, which tells rows that repeat a doc_id
-    apart.  Documents without a doc_id neither lose nor claim a passage.
+    Anchor i has ``length[i]`` of the ``words``, ``before[i]`` of them in front.
+    Only repeats of an earlier document's passages of 50 words or more count;
+    where there is none both numbers are 0.
     """
+    anchor = running(length)[:-1] + before
+    after = length - before
+    down = _tree(words, anchor, after, 1, WINDOW_WORDS)
+    back = _tree(words, anchor - 1, before, -1, BEFORE)
+    left, right = np.zeros(len(length), np.int64), np.zeros(len(length), np.int64)
+    for n in range(BEFORE + 1):
+        inside = np.flatnonzero((before >= n) & (after >= WINDOW_WORDS - n))
+        passages = _nodes(*down, WINDOW_WORDS - n)[inside] * (len(length) + 1) + _nodes(*back, n)[inside]
+        later = inside[_has_earlier(passages, docs[inside])]
+        left[later] = n
+        right[later] = np.maximum(right[later], WINDOW_WORDS - n)
+    return left, right
+
+
+def _repeats(group: pa.Table) -> pa.Table:
+    """The maximal repeats of one group, as word spans of their documents."""
+    out = []
+    for done in (True, False):
+        rows = group.filter(pc.equal(group["settled"], done))
+        length, before = (joined(rows[n], "u1").astype(np.int64) for n in ("length", "before"))
+        at, docs, versions = joined(rows["at"], "u4").astype(np.int64), joined(rows["doc"], "i8"), joined(rows["version"], "i8")
+        left, right = (before, length - before) if done else maximal_repeats(joined(rows["words"], "u4"), length, before, docs)
+        hit = right > 0
+        out.append(pa.table({"doc_id": docs[hit], "version": versions[hit], "first": (at - left)[hit], "last": (at + right)[hit]}))
+    return pa.concat_tables(out)
+
+
+def _row_key() -> Column:
+    """Names a text of a document; never NULL, so that both joins read one shuffle of the texts."""
+    return F.concat_ws(":", "doc_id", "version")
+
+
+def _texts(documents: DataFrame) -> DataFrame:
     texts = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("version")
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.xxhash64(F.col("text").cast("string")).alias("version")
     )
-    counted = texts.select("text").mapInArrow(_count, "slot long, suffixes long").groupBy("slot").agg(F.sum("suffixes").alias("n"))
-    first, split, groups = plan_groups({r["slot"]: r["n"] for r in counted.collect()})
-    return (
-        texts.mapInArrow(lambda batches: _deal(batches, first, split, groups), _SUFFIXES)
+    return texts.withColumn("key", _row_key())
+
+
+def repeated_spans(documents: DataFrame, common: int = COMMON) -> DataFrame:
+    """(key, spans): the words of each document covered by passages of earlier ones.
+
+    A passage is 50 words or longer and belongs to the smallest doc_id it
+    occurs in.  ``spans`` lists first word and end (exclusive) of each repeat;
+    they may overlap.  ``key`` joins the doc_id and a hash of the text, which
+    tells rows that repeat a doc_id apart.  Documents without a doc_id neither
+    lose nor claim a passage.  Prefixes of more than ``common`` suffixes are made
+    longer.
+    """
+    texts = _texts(documents)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = max(LEAST_GROUPS, -(-size // GROUP_BYTES))
+    shared = (
+        texts.where("doc_id is not null")
+        .select("doc_id", "text", "version")
+        .mapInArrow(lambda batches: _prefixes(batches, groups), _PREFIXES)
         .groupBy("part")
-        .applyInArrow(_later, _LATER)
+        .applyInArrow(lambda group: _seen(group, common), _SEEN)
         .groupBy("chunk")
-        .applyInArrow(_spans, _SPANS)
+        .applyInArrow(_shared, _SHARED)
+        .withColumn("key", _row_key())
+        .dropDuplicates(["key"])
+        .select("key", "seen")
+    )
+    repeats = (
+        texts.join(shared.hint("merge"), "key")
+        .select("doc_id", "text", "version", "seen")
+        .mapInArrow(lambda batches: _suffixes(batches, groups), _SUFFIXES)
+        .groupBy("part")
+        .applyInArrow(_repeats, _REPEATS)
     )
+    return repeats.groupBy(_row_key().alias("key")).agg(F.flatten(F.collect_list(F.array("first", "last"))).alias("spans"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,12 +334,8 @@ def without_repeats(documents: DataFrame, with_text: bool = True) -> DataFrame:
     counts as empty.  Rows that repeat a doc_id are judged one by one and never
     against each other.  Other columns are ignored.
     """
-    scratch = Scratch(documents.sparkSession, "repeats")
-    spans = scratch.store(repeated_spans(documents), "spans").dropDuplicates(["doc_id", "version"])
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    joined_up = texts.withColumn("version", F.xxhash64("text")).join(spans.hint("merge"), ["doc_id", "version"], "left")
+    rows = _texts(documents).join(repeated_spans(documents).hint("merge"), "key", "left").select("doc_id", "text", "version", "spans")
     columns = "doc_id long, n_words long, n_removed long, kept_sha256 string"
-    cut = joined_up.select("doc_id", "text", "spans").mapInArrow(_cut, f"{columns}, kept_text string")
     if with_text:
-        return cut
-    return joined_up.select("doc_id", "text", "spans").mapInArrow(lambda bs: (b.select([0, 1, 2, 3]) for b in _cut(bs)), columns)
+        return rows.mapInArrow(_cut, f"{columns}, kept_text string")
+    return rows.mapInArrow(lambda batches: (b.select([0, 1, 2, 3]) for b in _cut(batches)), columns)

@@ -134,6 +134,10 @@ class Words:
         """A hash of each text's whole word sequence."""
         return self._between(self._running(hashes), self.first[:-1], self.first[1:])
 
+    def spans(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A hash of the words from ``first`` up to ``end`` (exclusive), once other windows were hashed."""
+        return self._between(self._running(None), first, end)
+
     def _running(self, hashes: np.ndarray | None) -> np.ndarray:
         if self._sums is None:
             values = self.hashes() if hashes is None else hashes
@@ -193,6 +197,6 @@ def one_list(values: np.ndarray, rows: int) -> pa.Array:
 
 def columns_of(schema: str, rows: int, **given: pa.Array) -> pa.RecordBatch:
     """A record batch of ``schema``; columns not given are NULL."""
-    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "boolean": pa.bool_(), "array<long>": pa.list_(pa.int64())}
     fields = [f.strip().split(" ") for f in schema.split(",")]
     return pa.RecordBatch.from_arrays([given.get(n, pa.nulls(rows, kinds[k])) for n, k in fields], [n for n, _ in fields])

@@ -4,7 +4,9 @@ import hashlib
 import random
 import re
 
-from skyledger.llm.repeats import plan_groups, without_repeats
+import numpy as np
+
+from skyledger.llm.repeats import maximal_repeats, repeated_spans, without_repeats
 
 SCHEMA = "doc_id long, text string, spans string, version int"
 
@@ -47,8 +49,26 @@ def test_repeated_and_missing_ids(spark):
     assert without_repeats(df.limit(0)).collect() == []
 
 
-def test_large_prefixes_are_split():
-    first, split, groups = plan_groups({7: 25, 9: 4, 11: 5, 12: 3}, limit=10)
-    assert (split[7], split[9]) == (3, 1)
-    assert first[11] == first[9] != first[7]
-    assert groups == 5
+def test_common_prefixes_are_made_longer(spark, monkeypatch):
+    """A passage that most texts have, with other words around it, and whole copies."""
+    r = random.Random(5)
+    write = lambda n: " ".join(f"w{r.randrange(300)}" for _ in range(n))
+    passage = write(90)
+    rows = [(i, " ".join([write(r.randint(0, 60)), passage, write(r.randint(0, 60))])) for i in range(40)]
+    rows += [(i + 100, text) for i, text in rows[:5]]
+    df = spark.createDataFrame([(i, t, "", 1) for i, t in rows], SCHEMA).repartition(4)
+
+    def removed(common):
+        spans = {x.key.split(":")[0]: x.spans for x in repeated_spans(df, common).collect()}
+        return {int(i): len({w for a, b in zip(s[::2], s[1::2]) for w in range(a, b)}) for i, s in spans.items()}
+
+    plain = {i: x[1] for i, x in expected(rows).items() if x[1]}
+    assert removed(3) == plain == removed(1000)
+
+
+def test_maximal_repeats_around_an_anchor():
+    """Of 70 words, a later document has 60, from five before the anchor on."""
+    first = np.arange(1, 71, dtype=np.uint32)
+    second = np.concatenate([np.arange(900, 905), first[5:65], np.arange(800, 805)]).astype(np.uint32)
+    left, right = maximal_repeats(np.concatenate([first, second]), np.array([70, 70]), np.array([10, 10]), np.array([1, 2]))
+    assert (left.tolist(), right.tolist()) == ([0, 5], [0, 50])
