@@ -8,7 +8,7 @@ aggregated summaries are range-partitioned on (year, month, day, aircraft)
 before writing, so every task writes one contiguous stretch of time and a
 busy month is spread over many tasks instead of landing whole in one.
 
-Each job writes its tables with overwrite semantics, so a rerun over the
+Each job writes a new version of its tables, so a rerun over the
 same sources replaces earlier output and returns the same counts.  Summaries
 are computed from the stored star tables, not from the sources, which cuts
 the lineage between the stages of the nightly refresh.
@@ -23,7 +23,7 @@ from skyledger.functions import key_month, key_year, month_id
 from skyledger.operators import summaries
 from skyledger.operators.quality import union_all
 from skyledger.plans.report_totals import FULL_LOAD, add_totals, marep_rates
-from skyledger.plans.storage import at_once, read_table, table_exists, write_table
+from skyledger.plans.storage import at_once, overwrite_partitions, read_table, table_exists, write_table
 from skyledger.plans.warehouse import Warehouse
 
 PARTITION_COLUMNS = ["year", "month"]
@@ -52,11 +52,8 @@ def write_fact(df: DataFrame, path: str, batch: str | None = None) -> None:
         .withColumn("load_batch", F.lit(batch or FULL_LOAD))
         .sortWithinPartitions("year", "month", "time_id", "aircraft_registration")
     )
-    if batch is None:
-        write_table(laid_out, path, partition_by=[*PARTITION_COLUMNS, "load_batch"])
-        return
-    w = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    w.partitionBy(*PARTITION_COLUMNS, "load_batch").parquet(path)
+    store = write_table if batch is None else overwrite_partitions
+    store(laid_out, path, [*PARTITION_COLUMNS, "load_batch"])
 
 
 def range_laid_out(df: DataFrame, *cols: str) -> DataFrame:

@@ -29,7 +29,6 @@ from skyledger.plans.storage import (
     read_table,
     replace_partitions,
     rows_in_partitions,
-    table_exists,
     touched_partitions,
     write_table,
 )
@@ -135,18 +134,13 @@ def _extend_calendar(spark: SparkSession, path: str, new: Warehouse) -> None:
     """Widen the stored calendar to cover the increment's activity days.
 
     The new range is two dates from a one-row aggregate; the calendar is
-    rebuilt from them, written to a staged copy and then over the stored one.
-    A stop during the final overwrite leaves the staged copy, which a rerun
-    reads in place of the missing calendar.
+    rebuilt from them.
     """
-    staged = f"{path}_next"
-    current = path if table_exists(spark, path) else staged
-    old = read_table(spark, current).select(F.to_date(F.col("time_id").cast("string"), "yyyyMMdd").alias("date"))
+    old = read_table(spark, path).select(F.to_date(F.col("time_id").cast("string"), "yyyyMMdd").alias("date"))
     both = old.unionByName(star.activity_dates(new.src.flights, new.src.logbook_orders, new.events))
     lo, hi = both.agg(F.min("date"), F.max("date")).first()
     days = spark.range(1).select(F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("date"))
-    write_table(star.dim_time(days).coalesce(1), staged)
-    write_table(read_table(spark, staged), path)
+    write_table(star.dim_time(days).coalesce(1), path)
 
 
 # -- snowflake daily utilization ----------------------------------------------------------

@@ -7,7 +7,8 @@ lineage cuts).  Only a local session without either gets a fresh scratch
 folder of its own; on a cluster a missing setting is an error, because a
 machine-local folder would not survive the loss of an executor.
 
-Partitioned tables are updated by rewriting only the partitions a change
+A full write stores a new version of its table beside the earlier one and
+takes effect once it is complete.  Partitioned tables are updated by rewriting only the partitions a change
 touches (dynamic partition overwrite).  The new partition contents are first
 written to a staging folder and recorded in a commit log, so a job stopped
 part-way resumes from the staged copy instead of recomputing from a table
@@ -23,7 +24,6 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -57,37 +57,64 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{shared_root(spark)}/{job}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        _ = spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+#: Marks a version of a table whose files are all written.
+_COMPLETE = "_complete"
+
+
+def _hadoop(spark: SparkSession, path: str) -> tuple:
+    """(file system, path) to handle ``path`` on whatever storage it lies."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
 
 
-def _declare(df: DataFrame, path: str) -> None:
-    """Store the schema of a partitioned table beside it, as a table without rows."""
-    df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.mode("overwrite").parquet(f"{path}_schema")
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the complete versions of a table, oldest first; the last one is in use.
+
+    Earlier ones stay for readers that began before it.  They may be deleted
+    once nobody reads them; the library does not do so.
+    """
+    fs, table = _hadoop(spark, path)
+    found = [f"{path}/{entry.getPath().getName()}" for entry in fs.listStatus(table)] if fs.exists(table) else []
+    return sorted(v for v in found if fs.exists(_hadoop(spark, f"{v}/{_COMPLETE}")[1]))
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return bool(versions(spark, path))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rows with their declared types.
+    """The stored rows of the last complete version, with their declared types.
 
-    A partitioned table keeps its schema beside it: folder names would turn
-    text keys into numbers, and a table without rows has no file to ask.
+    A version keeps its schema beside it: folder names would turn text keys into
+    numbers, and a table without rows has no file to ask.
     """
-    if table_exists(spark, f"{path}_schema"):
-        return spark.read.schema(spark.read.parquet(f"{path}_schema").schema).parquet(path)
-    return spark.read.parquet(path)
+    stored = versions(spark, path)
+    if not stored:
+        raise FileNotFoundError(f"no complete table at {path}")
+    return spark.read.schema(spark.read.parquet(f"{stored[-1]}_schema").schema).parquet(stored[-1])
+
 
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Replace the whole table at ``path`` with ``df``; returns the folder of the rows.
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the whole table at ``path`` with ``df`` (a rerun replaces earlier output)."""
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        _declare(df, path)
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    The rows become a new version, which readers see once it is complete.  A stop
+    before that leaves the earlier version in use, and ``df`` may read it.
+    """
+    version = f"{path}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.parquet(f"{version}_schema")
+    df.write.parquet(version, partitionBy=partition_by)
+    fs, mark = _hadoop(df.sparkSession, f"{version}/{_COMPLETE}")
+    fs.create(mark).close()
+    return version
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace the partitions that ``df`` has rows for; others stay as they are."""
+    stored = versions(df.sparkSession, path)
+    if not stored:
+        write_table(df, path, partition_by)
+        return
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(stored[-1])
 
 
 def at_once(*steps: Callable[[], object]) -> None:
@@ -128,17 +155,16 @@ class CommitLog:
         self.spark = spark
         self.path = path
 
+    def _entries(self) -> DataFrame:
+        fs, log = _hadoop(self.spark, self.path)
+        return self.spark.read.schema(self.SCHEMA).parquet(self.path) if fs.exists(log) else self.spark.createDataFrame([], self.SCHEMA)
+
     def states(self, batch_id: str) -> set[str]:
-        if not table_exists(self.spark, self.path):
-            return set()
-        rows = self.spark.read.parquet(self.path).where(F.col("batch_id") == batch_id).select("state").collect()
-        return {r.state for r in rows}
+        return {r.state for r in self._entries().where(F.col("batch_id") == batch_id).select("state").collect()}
 
     def unfinished(self) -> list[str]:
         """Batches that were staged but not committed."""
-        if not table_exists(self.spark, self.path):
-            return []
-        ended = self.spark.read.parquet(self.path).groupBy("batch_id").agg(F.max(F.col("state") == "committed").alias("ended"))
+        ended = self._entries().groupBy("batch_id").agg(F.max(F.col("state") == "committed").alias("ended"))
         return [r.batch_id for r in ended.where(~F.col("ended")).collect()]
 
     def record(self, batch_id: str, state: str) -> None:
@@ -172,29 +198,28 @@ def replace_partitions(
     if "committed" in states:
         return
     staged = f"{table_path}_staging/batch={batch_id}"
+    written = None
     if "staged" not in states:
         existing = read_table(spark, table_path) if table_exists(spark, table_path) else None
-        write_table(build(existing), staged)
+        written = write_table(build(existing), staged)
         log.record(batch_id, "staged")
     swap_in(spark, staged, table_path, partition_cols, whole)
     log.record(batch_id, "committed")
-    if "staged" not in states:
-        _remove(spark, staged)
+    if written:
+        _remove(spark, written, f"{written}_schema")
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the running call wrote itself."""
-    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+def _remove(spark: SparkSession, *paths: str) -> None:
+    """Delete folders that the running call wrote itself."""
+    for path in paths:
+        fs, folder = _hadoop(spark, path)
+        fs.delete(folder, True)
 
 
 def swap_in(spark: SparkSession, staged: str, table_path: str, partition_cols: list[str], whole: bool = False) -> None:
     """Overwrite the partitions present in ``staged`` with its rows; others stay, unless all are replaced."""
-    rows = read_table(spark, staged)
-    if not table_exists(spark, f"{table_path}_schema"):
-        _declare(rows, table_path)
-    mode = "static" if whole else "dynamic"
-    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*partition_cols).parquet(table_path)
+    store = write_table if whole else overwrite_partitions
+    store(read_table(spark, staged), table_path, partition_cols)
 
 
 LOAD_BATCH = "load_batch"
@@ -202,11 +227,7 @@ LOAD_BATCH = "load_batch"
 
 def add_batch(df: DataFrame, path: str, batch_id: str) -> None:
     """Store ``df`` as the partition of its load batch, without touching others; doing so again replaces it."""
-    rows = df.withColumn(LOAD_BATCH, F.lit(batch_id))
-    if not table_exists(df.sparkSession, f"{path}_schema"):
-        write_table(rows, path, [LOAD_BATCH])
-    else:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_BATCH).parquet(path)
+    overwrite_partitions(df.withColumn(LOAD_BATCH, F.lit(batch_id)), path, [LOAD_BATCH])
 
 
 def touched_partitions(df: DataFrame, partition_cols: list[str]) -> list[tuple]:

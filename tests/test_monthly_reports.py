@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from skyledger.operators import cube, kpis, trends
-from skyledger.plans import loads, monthly_reports, refresh, runs
+from skyledger.plans import loads, monthly_reports, refresh, runs, storage
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources.tables import LoadedBefore, LoadedSince
 from tests.compare import assert_same_rows, rows_of_spark
@@ -53,7 +53,7 @@ def test_no_answer_from_incomplete_months(spark, scratch):
     src = FrameSources(spark, {"fleet": FLEET, "flights": flights({(2024, 1): 1, (2024, 2): 3})})
     monthly_reports.store_monthly_figures(Warehouse(src), scratch)
     # A month written over by a table with fewer rows.
-    path = loads.summary_paths(scratch)["monthly_summary"]
+    path = storage.versions(spark, loads.summary_paths(scratch)["monthly_summary"])[-1]
     spark.read.parquet(path).where("month = 2").limit(0).write.mode("overwrite").parquet(f"{path}/year=2024/month=2")
     assert monthly_reports.complete_months(spark, scratch, last="2024-01").count() == 1
     with pytest.raises(monthly_reports.IncompleteMonths, match="2024-02"):

@@ -23,7 +23,7 @@ def test_incremental_equals_full_and_repeats_harmlessly(spark, odd, scratch):
     full = Warehouse(Sources(spark, odd))
     _assert_frames(loads.stored_monthly(spark, scratch), full.monthly_summary.select(*MONTHLY_COLUMNS))
     _assert_frames(loads.stored_daily(spark, scratch), full.daily_summary.select(*DAILY_COLUMNS))
-    stored_calendar = spark.read.parquet(loads.star_paths(scratch)["dim_time"])
+    stored_calendar = storage.read_table(spark, loads.star_paths(scratch)["dim_time"])
     _assert_frames(stored_calendar, full.dim_time)
     before = rows_of_spark(loads.stored_monthly(spark, scratch))
     refresh.refresh_incremental(spark, LoadedSince(spark, odd, CUTOFF), scratch, "b1")

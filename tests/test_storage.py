@@ -56,6 +56,21 @@ def test_full_writes_replace_everything_and_may_be_empty(spark, scratch):
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
 
 
+def test_a_stopped_full_write_leaves_the_table_in_use(spark, scratch):
+    path, rows = f"{scratch}/t", spark.createDataFrame([("a", 1), ("b", 2)], "part string, n int")
+    storage.write_table(rows, path, ["part"])
+    reader = storage.read_table(spark, path)
+    failing = rows.withColumn("n", F.when(F.col("n") == 2, F.raise_error(F.lit("stopped")).cast("int")).otherwise(9))
+    with pytest.raises(Exception, match="stopped"):
+        storage.write_table(failing.coalesce(1), path, ["part"])
+    assert sorted(r.n for r in storage.read_table(spark, path).collect()) == [1, 2]
+    # A table may be rebuilt from its own rows, and earlier readers go on.
+    storage.write_table(storage.read_table(spark, path).withColumn("n", F.col("n") + 1), path, ["part"])
+    assert sorted(r.n for r in storage.read_table(spark, path).collect()) == [2, 3]
+    assert sorted(r.n for r in reader.collect()) == [1, 2]
+    assert len(storage.versions(spark, path)) == 2
+
+
 def test_flight_months_with_a_leading_zero_stay_text(spark, scratch, sf001):
     from skyledger.sources.tables import Sources
 
