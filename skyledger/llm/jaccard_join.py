@@ -49,6 +49,8 @@ LEAST_PARTS = 256
 LEADERS = 3
 #: Open pairs per member from which a list is compared in blocks.
 CROWDED = 16
+#: At most this many groups are large, each with more than its share of all documents.
+LARGE_GROUPS = 1000
 #: Elements in one block of sets.
 BLOCK_CODES = 4 << 20
 
@@ -343,6 +345,23 @@ def _version(text: Column) -> Column:
     return F.xxhash64(text.cast("string"))
 
 
+def _with_least(scratch: Scratch, placed: DataFrame) -> DataFrame:
+    """Rows with ``component_id``, the smallest doc_id of their component.
+
+    The rows of one component would meet in one task.  Those of large components,
+    which can only be few, get theirs from a broadcast list instead and are
+    spread evenly over the join of the others.
+    """
+    least = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("members"))
+    least = scratch.store(least, "components")
+    rows = least.agg(F.sum("members")).first()[0] or 0
+    large = least.where(F.col("members") * LARGE_GROUPS > rows).select("component", F.struct("component_id").alias("large"))
+    marked = placed.join(F.broadcast(large), "component", "left")
+    marked = marked.withColumn("component", F.when(F.col("large").isNull(), F.col("component")).otherwise(F.xxhash64("doc_id", "version")))
+    found = F.when(F.col("large").isNull(), F.col("component_id")).otherwise(F.col("large.component_id"))
+    return marked.join(least, "component", "left").withColumn("component_id", found)
+
+
 def _placed(documents: DataFrame) -> DataFrame:
     """``near_duplicates`` with the ``version`` of each row's text."""
     scratch = Scratch(documents.sparkSession, "near-duplicates")
@@ -366,8 +385,7 @@ def _placed(documents: DataFrame) -> DataFrame:
 
     placed = rows.select("doc_id", "version", "n_shingles", "node").join(groups, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
-    least = placed.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    filled = placed.where("n_shingles > 0").join(least, "component").select("doc_id", "version", "n_shingles", "component_id")
+    filled = _with_least(scratch, placed.where("n_shingles > 0")).select("doc_id", "version", "n_shingles", "component_id")
     return filled.union(placed.where("n_shingles = 0").select("doc_id", "version", "n_shingles", F.col("doc_id").alias("component_id")))
 
 

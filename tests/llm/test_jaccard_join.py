@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from skyledger.llm import jaccard_join
 from skyledger.llm.jaccard_join import keep_one_per_group, near_duplicates
 
 SCHEMA = "doc_id long, text string, component string, codes int"
@@ -48,7 +49,8 @@ def varied_texts(seed):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_groups_match_a_comparison_of_all_pairs(spark, seed):
+def test_groups_match_a_comparison_of_all_pairs(spark, monkeypatch, seed):
+    monkeypatch.setattr(jaccard_join, "LARGE_GROUPS", 10 * seed)
     rows = varied_texts(seed)
     df = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA).repartition(3)
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(df).collect()}
