@@ -22,9 +22,3 @@ def latest_by_key(df: DataFrame, key: str, order: str = "loaded_at") -> DataFram
     rest = [c for c in df.columns if c not in (key, order)]
     best = df.groupBy(key).agg(F.max(F.struct(order, *rest)).alias("_v"))
     return best.select(key, *[F.col(f"_v.{c}").alias(c) for c in [order, *rest]]).select(*df.columns)
-
-
-def merge_latest(current: DataFrame | None, batch: DataFrame, key: str, order: str = "loaded_at") -> DataFrame:
-    """Merge ``batch`` into ``current`` keeping the latest version per key."""
-    rows = batch if current is None else current.select(*batch.columns).unionByName(batch)
-    return latest_by_key(rows, key, order)

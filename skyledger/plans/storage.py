@@ -61,7 +61,7 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
 _COMPLETE = "_complete"
 
 
-def _hadoop(spark: SparkSession, path: str) -> tuple:
+def hadoop(spark: SparkSession, path: str) -> tuple:
     """(file system, path) to handle ``path`` on whatever storage it lies."""
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
@@ -73,9 +73,9 @@ def versions(spark: SparkSession, path: str) -> list[str]:
     Earlier ones stay for readers that began before it.  They may be deleted
     once nobody reads them; the library does not do so.
     """
-    fs, table = _hadoop(spark, path)
+    fs, table = hadoop(spark, path)
     found = [f"{path}/{entry.getPath().getName()}" for entry in fs.listStatus(table)] if fs.exists(table) else []
-    return sorted(v for v in found if fs.exists(_hadoop(spark, f"{v}/{_COMPLETE}")[1]))
+    return sorted(v for v in found if fs.exists(hadoop(spark, f"{v}/{_COMPLETE}")[1]))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -103,7 +103,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     version = f"{path}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.parquet(f"{version}_schema")
     df.write.parquet(version, partitionBy=partition_by)
-    fs, mark = _hadoop(df.sparkSession, f"{version}/{_COMPLETE}")
+    fs, mark = hadoop(df.sparkSession, f"{version}/{_COMPLETE}")
     fs.create(mark).close()
     return version
 
@@ -156,17 +156,12 @@ class CommitLog:
         self.path = path
 
     def _entries(self) -> DataFrame:
-        fs, log = _hadoop(self.spark, self.path)
+        fs, log = hadoop(self.spark, self.path)
         return self.spark.read.schema(self.SCHEMA).parquet(self.path) if fs.exists(log) else self.spark.createDataFrame([], self.SCHEMA)
 
     def states(self, batch_id: str) -> set[str]:
         return {r.state for r in self._entries().where(F.col("batch_id") == batch_id).select("state").collect()}
 
-    def unfinished(self) -> list[str]:
-        """Batches that were staged but not committed."""
-        ended = self._entries().groupBy("batch_id").agg(F.max(F.col("state") == "committed").alias("ended"))
-        return [r.batch_id for r in ended.where(~F.col("ended")).collect()]
-
     def record(self, batch_id: str, state: str) -> None:
         row = [(batch_id, state, datetime.now(timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(row, self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
@@ -178,7 +173,6 @@ def replace_partitions(
     batch_id: str,
     build,
     partition_cols: list[str],
-    whole: bool = False,
 ) -> None:
     """Rewrite the partitions of ``table_path`` produced by ``build`` for one batch.
 
@@ -186,7 +180,7 @@ def replace_partitions(
     exist yet) and returns the complete new contents of every partition it
     touches.  The result is staged and logged as staged, then swapped in with a
     dynamic partition overwrite and logged as committed; partitions not in the
-    result stay as they are, unless the ``whole`` table is to be replaced.
+    result stay as they are.
 
     A batch already committed is skipped, so replaying it changes nothing.  A
     stop before the "staged" entry leaves the table untouched, and whatever was
@@ -203,33 +197,68 @@ def replace_partitions(
         existing = read_table(spark, table_path) if table_exists(spark, table_path) else None
         written = write_table(build(existing), staged)
         log.record(batch_id, "staged")
-    swap_in(spark, staged, table_path, partition_cols, whole)
+    swap_in(spark, staged, table_path, partition_cols)
     log.record(batch_id, "committed")
     if written:
-        _remove(spark, written, f"{written}_schema")
+        remove(spark, written, f"{written}_schema")
 
 
-def _remove(spark: SparkSession, *paths: str) -> None:
-    """Delete folders that the running call wrote itself."""
+def remove(spark: SparkSession, *paths: str) -> None:
+    """Delete folders; only for those that the running call wrote itself."""
     for path in paths:
-        fs, folder = _hadoop(spark, path)
+        fs, folder = hadoop(spark, path)
         fs.delete(folder, True)
 
 
-def swap_in(spark: SparkSession, staged: str, table_path: str, partition_cols: list[str], whole: bool = False) -> None:
-    """Overwrite the partitions present in ``staged`` with its rows; others stay, unless all are replaced."""
-    store = write_table if whole else overwrite_partitions
-    store(read_table(spark, staged), table_path, partition_cols)
+def swap_in(spark: SparkSession, staged: str, table_path: str, partition_cols: list[str]) -> None:
+    """Overwrite the partitions present in ``staged`` with its rows; others stay."""
+    overwrite_partitions(read_table(spark, staged), table_path, partition_cols)
 
 
 LOAD_BATCH = "load_batch"
 
+#: Batches of a table that are kept apart before they are merged into one.
+BATCHES_APART = 16
+
+#: Load batch of the rows that were merged.
+_MERGED = "merged"
+
 
 def add_batch(df: DataFrame, path: str, batch_id: str) -> None:
     """Store ``df`` as the partition of its load batch, without touching others; doing so again replaces it."""
     overwrite_partitions(df.withColumn(LOAD_BATCH, F.lit(batch_id)), path, [LOAD_BATCH])
 
 
+def merge_batches(
+    spark: SparkSession,
+    path: str,
+    merge: Callable[[DataFrame], DataFrame],
+    next_batch: str,
+    apart: int = BATCHES_APART,
+) -> None:
+    """Merge the load batches stored at ``path`` into one when enough were added since the last time.
+
+    To be called before ``next_batch`` is added.  Batches are merged once they take
+    up as much room as the rows merged before, so all merges together write at
+    most twice what was added, however many batches there are.  If ``next_batch``
+    is stored already, it is about to be replaced and so left out: no total holds
+    a replayed batch twice.
+    """
+    stored = versions(spark, path)
+    if not stored:
+        return
+    fs, table = hadoop(spark, stored[-1])
+    folders = {entry.getPath().getName(): entry.getPath() for entry in fs.listStatus(table) if entry.isDirectory()}
+    merged = folders.pop(f"{LOAD_BATCH}={_MERGED}", None)
+    folders.pop(f"{LOAD_BATCH}={next_batch}", None)
+    if not folders or len(folders) % apart:
+        return
+    size = lambda folder: fs.getContentSummary(folder).getLength()
+    if merged is None or sum(map(size, folders.values())) >= size(merged):
+        rows = read_table(spark, path).where(F.col(LOAD_BATCH) != next_batch).drop(LOAD_BATCH)
+        write_table(merge(rows).withColumn(LOAD_BATCH, F.lit(_MERGED)), path, [LOAD_BATCH])
+
+
 def touched_partitions(df: DataFrame, partition_cols: list[str]) -> list[tuple]:
     """Distinct partition values of ``df``: one small row per partition, never data rows."""
     return [tuple(r) for r in df.select(*partition_cols).distinct().collect()]

@@ -1,15 +1,10 @@
 """Upserts of load batches into stored current-state tables.
 
-Flights are partitioned by the scheduled month written in the flight id
-(``yyMM``), so every version of a flight lands in the same partition.  Merging a
-batch rewrites only the months its flights live in, through
-``storage.replace_partitions``; a batch already committed is skipped, so a
-replayed batch changes nothing, and a stop during the swap resumes from the
-staged copy.
-
-Event ids say nothing about time, so a batch of events may touch any of them.
-Each batch is therefore stored as a partition of its own, and versions are
-merged when the table is read.  Once in a while the batches are merged into one.
+A new version of a flight or an event may belong to any row stored before, so
+merging each batch into all of them would cost more with every batch.  Each
+batch is therefore stored as a partition of its own, and versions are merged
+when the table is read.  Once enough batches have gathered they are merged into
+one.  Storing a batch again replaces it, so a replay changes nothing.
 """
 
 from __future__ import annotations
@@ -17,57 +12,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.merge import latest_by_key, merge_latest
-from skyledger.plans.storage import (
-    LOAD_BATCH,
-    CommitLog,
-    add_batch,
-    read_table,
-    replace_partitions,
-    rows_in_partitions,
-    table_exists,
-    touched_partitions,
-)
+from skyledger.operators.merge import latest_by_key
+from skyledger.plans.storage import BATCHES_APART, LOAD_BATCH, add_batch, merge_batches, read_table, table_exists
 from skyledger.sources.schemas import FLIGHTS
 from skyledger.sources.scans import all_maintenance_events
 
-#: Batches of events that are kept apart before they are merged into one.
-EVENT_BATCHES = 16
+#: Batches that are kept apart before they are merged into one.
+EVENT_BATCHES = BATCHES_APART
 
 
-def flight_partition(df: DataFrame) -> DataFrame:
-    return df.withColumn("id_month", F.substring("flight_id", 1, 4))
+def _add_versions(spark: SparkSession, path: str, rows: DataFrame, key: str, batch_id: str) -> None:
+    """Store a batch of row versions, after merging earlier batches if that is due."""
+    merge_batches(spark, path, lambda stored: latest_by_key(stored, key), batch_id, EVENT_BATCHES)
+    add_batch(rows, path, batch_id)
 
 
 def upsert_flights(spark: SparkSession, target: str, batch: DataFrame, batch_id: str) -> None:
     """Merge one batch of flight records into the current-state table at ``target``."""
-    batch = flight_partition(batch.select(*FLIGHTS.fieldNames()))
-    parts = touched_partitions(batch, ["id_month"])
-    if not parts:
-        return
-
-    def build(existing: DataFrame | None) -> DataFrame:
-        current = None if existing is None else rows_in_partitions(existing, ["id_month"], parts)
-        return merge_latest(current, batch, "flight_id")
-
-    replace_partitions(spark, target, batch_id, build, ["id_month"])
+    _add_versions(spark, target, batch.select(*FLIGHTS.fieldNames()), "flight_id", batch_id)
 
 
 def upsert_events(spark: SparkSession, target: str, batch: DataFrame, batch_id: str) -> None:
     """Add one batch of events (``is_interruption`` flagged) to the tables under ``target``.
 
-    Events without an id cannot be matched, so all of them stay.  Storing a batch
-    again under its id replaces it, so a replay changes nothing.
+    Events without an id cannot be matched, so all of them stay.
     """
-    named, path = F.col("maintenance_id").isNotNull(), f"{target}/named"
-    merged = lambda rows, name: latest_by_key(rows.drop(LOAD_BATCH), "maintenance_id").withColumn(LOAD_BATCH, F.lit(name))
-    for unfinished in CommitLog(spark, f"{path}_log").unfinished():
-        replace_partitions(spark, path, unfinished, None, [LOAD_BATCH], whole=True)
-    add_batch(latest_by_key(batch.where(named), "maintenance_id"), path, batch_id)
+    named = F.col("maintenance_id").isNotNull()
+    _add_versions(spark, f"{target}/named", batch.where(named), "maintenance_id", batch_id)
     add_batch(batch.where(~named), f"{target}/unnamed", batch_id)
-    if len(touched_partitions(read_table(spark, path), [LOAD_BATCH])) > EVENT_BATCHES:
-        name = f"until-{batch_id}"
-        replace_partitions(spark, path, name, lambda rows: merged(rows, name), [LOAD_BATCH], whole=True)
 
 
 CURRENT_EVENT_COLUMNS = [
@@ -85,9 +57,9 @@ CURRENT_EVENT_COLUMNS = [
 
 
 def current_flights(spark: SparkSession, target: str) -> DataFrame:
-    """The stored flights; none before the first batch that has any."""
+    """The last loaded version of each flight; none before the first batch."""
     stored = read_table(spark, target) if table_exists(spark, target) else spark.createDataFrame([], FLIGHTS)
-    return stored.select(*FLIGHTS.fieldNames())
+    return latest_by_key(stored.select(*FLIGHTS.fieldNames()), "flight_id")
 
 
 def current_events(spark: SparkSession, target: str) -> DataFrame:

@@ -179,9 +179,7 @@ def stream_flight_upsert(
     flights = read_landing(spark, landing, FLIGHTS, files_per_batch)
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        rows = batch.persist()
-        upserts.upsert_flights(spark, target, rows, _batch_tag(checkpoint, epoch))
-        rows.unpersist()
+        upserts.upsert_flights(spark, target, batch, _batch_tag(checkpoint, epoch))
 
     _run(flights, checkpoint, sink, "append")
     return upserts.current_flights(spark, target)

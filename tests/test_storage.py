@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import cube, quality
 from skyledger.plans import storage, upserts
+from skyledger.sources.schemas import FLIGHTS
 
 
 def _add(spark, path, batch, value):
@@ -106,6 +107,48 @@ def test_events_without_id_stay_and_replays_add_nothing(spark, scratch, monkeypa
     assert found == [("None", 5, False)] * 4 + [("x", 7, False), ("y", 1, False)]
 
 
+def _flight(spark, number, day, passengers):
+    """One invented flight, loaded on ``day``."""
+    at = datetime(2024, 1, day)
+    row = (f"240105-AAA-BBB-{number:04}-QK-AAA", "QK-AAA", at, at, "Flight", "AAA", "BBB", None, None, None, None, passengers, 5, 2, at)
+    return spark.createDataFrame([row], FLIGHTS)
+
+
+def test_a_batch_of_flights_leaves_stored_ones_of_its_month_alone(spark, scratch):
+    path, files = f"{scratch}/f", []
+    for number in range(3):
+        upserts.upsert_flights(spark, path, _flight(spark, number, 5, 100), f"b{number}")
+        files.append(set(storage.read_table(spark, path).inputFiles()))
+    assert files[0] < files[1] < files[2]
+
+
+def test_merging_batches_writes_little_more_than_was_added(spark, scratch):
+    path, size, batches = f"{scratch}/t", 2000, 13
+    for number in range(batches):
+        rows = spark.range(number * size, (number + 1) * size, 1, 1).selectExpr("id", "sha2(string(id), 256) as filler")
+        # Every batch is replayed, also those before which the stored ones are merged.
+        for _ in range(2):
+            storage.merge_batches(spark, path, lambda stored: stored.coalesce(1), f"b{number}", apart=2)
+            storage.add_batch(rows, path, f"b{number}")
+    merged = [spark.read.parquet(v).where("load_batch = 'merged'").count() for v in storage.versions(spark, path)]
+    assert max(merged) >= batches * size // 2 and sum(merged) <= 2 * batches * size
+    assert sorted(r.id for r in storage.read_table(spark, path).select("id").collect()) == list(range(batches * size))
+
+
+def test_a_stopped_merge_leaves_the_batches_in_use(spark, scratch, monkeypatch):
+    monkeypatch.setattr(upserts, "EVENT_BATCHES", 2)
+    path, batches = f"{scratch}/f", [_flight(spark, n, 5, n) for n in range(3)]
+    for number in range(2):
+        upserts.upsert_flights(spark, path, batches[number], f"b{number}")
+    with monkeypatch.context() as m:
+        m.setattr(upserts, "latest_by_key", lambda rows, key: rows.withColumn("kind", F.raise_error(F.lit("stopped")).cast("string")))
+        with pytest.raises(Exception, match="stopped"):
+            upserts.upsert_flights(spark, path, batches[2], "b2")
+    assert upserts.current_flights(spark, path).count() == 2
+    upserts.upsert_flights(spark, path, batches[2], "b2")
+    assert upserts.current_flights(spark, path).count() == 3
+
+
 def test_months_of_a_range_that_starts_late_in_its_month(spark):
     aircraft = spark.createDataFrame([("QK-AAA",)], "aircraft_registration string")
     kinds = {"flight_hours": "double", "total_operations": "long", "cancellation_count": "long", "delay_count": "long"}
