@@ -2,22 +2,21 @@
 
 Each job reads a landing folder of Parquet files as a Structured Streaming
 file source (new files are picked up in arrival order) and writes through
-``foreachBatch`` into a stored table, rewriting only the partitions a
-micro-batch touches.
+``foreachBatch`` into a stored table, where each micro-batch is a partition
+of its own.
 
 Aggregating streams keep no state store.  Each micro-batch is aggregated on
-its own and its totals are added into the stored table, partition by
-partition, so the stored table is the running state and its size is not
-bounded by executor memory.  Totals are kept as exact integers (seconds,
-counts); hours and minutes are derived when the table is read, so the
-result does not depend on the order in which rows arrive.
+its own and its totals are stored beside those of earlier ones; they are added
+up when the table is read, and now and then in the table itself.  The stored
+table is the running state and its size is not bounded by executor memory.
+Totals are kept as exact integers (seconds, counts); hours and minutes are
+derived when the table is read, so the result does not depend on the order
+in which rows arrive.
 
 Durability comes from two places.  The query's checkpoint records which
-files each micro-batch read; the target's commit log records which
-micro-batches were applied, and each merged partition is staged before it
-is swapped in.  A restart from the checkpoint re-runs at most the last
-unfinished micro-batch: if it was committed it is skipped, if it was staged
-its staged copy is swapped in again, so no row is lost or counted twice.
+files each micro-batch read, and a micro-batch's partition is named after it.
+A restart from the checkpoint re-runs at most the last unfinished micro-batch,
+which replaces whatever it had stored, so no row is lost or counted twice.
 No watermark is set: late rows are never dropped, they update the day or
 month they belong to.
 """
@@ -33,8 +32,7 @@ from skyledger.functions import key_day, key_month, key_year, month_id, person_i
 from skyledger.operators import star
 from skyledger.operators.star import DELAY_MAX_SECONDS, DELAY_MIN_SECONDS
 from skyledger.plans import upserts
-from skyledger.plans.loads import with_declared_partitions
-from skyledger.plans.storage import read_table, replace_partitions, rows_in_partitions, table_exists, touched_partitions, write_table
+from skyledger.plans.storage import add_batch, merge_batches, read_table
 from skyledger.sources.schemas import FLIGHTS, LOGBOOK_ORDERS, MAINTENANCE_EVENTS, OPERATION_INTERRUPTIONS
 from skyledger.sources.scans import all_maintenance_events
 
@@ -63,31 +61,19 @@ def _run(stream: DataFrame, checkpoint: str, sink, output_mode: str) -> None:
         raise q.exception()
 
 
-def _add_into(
-    spark: SparkSession,
-    target: str,
-    delta: DataFrame,
-    keys: list[str],
-    sums: list[str],
-    parts_cols: list[str],
-    tag: str,
-) -> None:
-    """Add a micro-batch's totals into their partitions of ``target``.
+def _added_up(totals: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
+    """One row per key with its totals.
 
     A sum of NULL terms stays NULL, so a total is NULL only if every row that
     ever contributed to it was NULL.
     """
-    parts = touched_partitions(delta, parts_cols)
-    if not parts:
-        if not table_exists(spark, target):
-            write_table(delta.select(*keys, *sums), target, parts_cols)
-        return
+    return totals.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
 
-    def build(existing: DataFrame | None) -> DataFrame:
-        rows = delta if existing is None else rows_in_partitions(existing, parts_cols, parts).unionByName(delta)
-        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
 
-    replace_partitions(spark, target, tag, build, parts_cols)
+def _add_into(spark: SparkSession, target: str, delta: DataFrame, keys: list[str], sums: list[str], tag: str) -> None:
+    """Add a micro-batch's totals to those stored at ``target``."""
+    merge_batches(spark, target, lambda stored: _added_up(stored, keys, sums), tag)
+    add_batch(delta.select(*keys, *sums), target, tag)
 
 
 DAILY_KEYS = ["aircraft_registration", "model", "year", "month", "day"]
@@ -116,7 +102,7 @@ def daily_totals(fact_flight: DataFrame, dim: DataFrame) -> DataFrame:
 
 def daily_summary_from_totals(totals: DataFrame) -> DataFrame:
     """The daily summary's columns from stored additive totals."""
-    return with_declared_partitions(totals).select(
+    return _added_up(totals, DAILY_KEYS, DAILY_TOTALS).select(
         *DAILY_KEYS,
         (F.col("flight_seconds") / 3600).alias("flight_hours"),
         "total_operations",
@@ -132,15 +118,14 @@ def stream_daily_summary(
     """Keep the daily summary current from a stream of flight records.
 
     Each micro-batch's flights are reduced to per aircraft-day totals, which
-    are added into the stored totals of the months they touch.
+    are added to the stored ones.
     """
     flights = read_landing(spark, landing, FLIGHTS, files_per_batch)
     dim = star.dim_aircraft(fleet).select("aircraft_registration", "model")
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        delta = daily_totals(star.fact_flight(batch), dim).persist()
-        _add_into(spark, target, delta, DAILY_KEYS, DAILY_TOTALS, ["year", "month"], _batch_tag(checkpoint, epoch))
-        delta.unpersist()
+        delta = daily_totals(star.fact_flight(batch), dim)
+        _add_into(spark, target, delta, DAILY_KEYS, DAILY_TOTALS, _batch_tag(checkpoint, epoch))
 
     _run(flights, checkpoint, sink, "append")
     return daily_summary_from_totals(read_table(spark, target))
@@ -163,13 +148,11 @@ def stream_logbook_reporting(
             )
             .agg(F.count("*").alias("counter"))
             .join(known, "aircraft_registration", "left_semi")
-            .persist()
         )
-        _add_into(spark, target, delta, keys, ["counter"], ["month_id"], _batch_tag(checkpoint, epoch))
-        delta.unpersist()
+        _add_into(spark, target, delta, keys, ["counter"], _batch_tag(checkpoint, epoch))
 
     _run(reports, checkpoint, sink, "append")
-    return read_table(spark, target).select(*keys, "counter")
+    return _added_up(read_table(spark, target), keys, ["counter"])
 
 
 def stream_flight_upsert(

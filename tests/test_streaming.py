@@ -1,8 +1,10 @@
 """Streaming jobs reach the batch result, also across a restart from their checkpoint."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from skyledger.plans import upserts
+from skyledger.plans.storage import read_table
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources.tables import Sources
 from skyledger.streaming import jobs
@@ -56,3 +58,30 @@ def test_event_merge_stream_equals_batch(spark, sf001, scratch):
     got = jobs.stream_maintenance_events_merge(spark, f"{scratch}/ev", f"{scratch}/oi", f"{scratch}/cur", f"{scratch}/ck")
     batch = upserts.merge_events_in_load_order(spark, s.maintenance_events, s.operation_interruptions, f"{scratch}/b")
     _assert_frames(got, batch)
+
+
+def _assert_stored_beside_earlier_ones(spark, monkeypatch, rows, landing, target, stream, expected):
+    """Later micro-batches leave stored totals alone, and one stopped after it was stored counts once."""
+    _land(rows, landing, [2022, 2023])
+    stream()
+    before = set(read_table(spark, target).inputFiles())
+    _land(rows, landing, [2024, 2025])
+    store = jobs.add_batch
+
+    def store_and_stop(*args):
+        store(*args)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "add_batch", store_and_stop)
+        with pytest.raises(Exception, match="stopped"):
+            stream()
+    _assert_frames(stream(), expected)
+    assert before < set(read_table(spark, target).inputFiles())
+
+
+def test_daily_totals_are_stored_beside_earlier_ones(spark, sf001, scratch, monkeypatch):
+    s = Sources(spark, sf001)
+    landing, target = f"{scratch}/in", f"{scratch}/daily"
+    stream = lambda: jobs.stream_daily_summary(spark, landing, s.fleet, target, f"{scratch}/ckpt")
+    _assert_stored_beside_earlier_ones(spark, monkeypatch, s.flights, landing, target, stream, Warehouse(s).daily_summary)
