@@ -85,3 +85,11 @@ def test_daily_totals_are_stored_beside_earlier_ones(spark, sf001, scratch, monk
     landing, target = f"{scratch}/in", f"{scratch}/daily"
     stream = lambda: jobs.stream_daily_summary(spark, landing, s.fleet, target, f"{scratch}/ckpt")
     _assert_stored_beside_earlier_ones(spark, monkeypatch, s.flights, landing, target, stream, Warehouse(s).daily_summary)
+
+
+def test_report_counts_are_stored_beside_earlier_ones(spark, sf001, scratch, monkeypatch):
+    s = Sources(spark, sf001)
+    landing, target = f"{scratch}/in", f"{scratch}/reports"
+    stream = lambda: jobs.stream_logbook_reporting(spark, landing, s.fleet, target, f"{scratch}/ckpt")
+    expected = Warehouse(s).fact_logbook_reporting
+    _assert_stored_beside_earlier_ones(spark, monkeypatch, s.logbook_orders, landing, target, stream, expected)
