@@ -17,7 +17,8 @@ from skyledger.sources.schemas import ATTACHMENTS, SOURCE_SCHEMAS
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read source table ``name`` stored as Parquet at ``{root}/{name}.parquet``."""
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    schema = ATTACHMENTS if name == "attachments" else SOURCE_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 class Sources:
@@ -72,7 +73,7 @@ class Sources:
 
     @cached_property
     def attachments(self) -> DataFrame:
-        return self.spark.read.schema(ATTACHMENTS).parquet(f"{self.root.rstrip('/')}/attachments.parquet")
+        return self.table("attachments")
 
     def all(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in SOURCE_SCHEMAS}
